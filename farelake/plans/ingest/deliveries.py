@@ -1,0 +1,86 @@
+"""What a load found: which periods were delivered, and whether their files could be accepted."""
+
+import logging
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from farelake.feeds import ZONES, Feed
+from farelake.months import Month, MonthRange
+from farelake.sources.tables import table_path
+
+log = logging.getLogger(__name__)
+
+LATEST = "latest"
+"""The only period of the zone lookup, which is published as a whole."""
+
+
+class Delivery(NamedTuple):
+    """The files of one dataset and period."""
+
+    dataset: str
+    period: str
+    files_found: int = 0
+    files_refused: int = 0
+
+    @property
+    def status(self) -> str:
+        if self.files_found == 0:
+            return "missing"
+        return "landed" if self.loadable else "failed"
+
+    @property
+    def loadable(self) -> bool:
+        return self.files_found > self.files_refused
+
+    @property
+    def complete(self) -> bool:
+        return self.files_found > 0 and self.files_refused == 0
+
+    @property
+    def month(self) -> Month:
+        return Month.parse(self.period)
+
+
+def trip_downloads(data_dir: str) -> str:
+    """The location of a data folder's downloaded trip files."""
+    return table_path(data_dir, "trip_file_lines")
+
+
+def zone_download(data_dir: str) -> str:
+    """The location of a data folder's newest download of the zone lookup."""
+    return table_path(data_dir, "zone_file_lines")
+
+
+def as_zone_files(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", f"'{ZONES.name}' AS dataset", f"'{LATEST}' AS period")
+
+
+def found_deliveries(bound_files: DataFrame) -> list[Delivery]:
+    """One entry per dataset and period that has files."""
+    counts = bound_files.groupBy("dataset", "period").agg(F.expr("count(*)"), F.expr("count_if(NOT accepted)"))
+    return [Delivery(*row) for row in counts.collect()]
+
+
+def check_deliveries(bound_files: DataFrame, feed: Feed, months: MonthRange | None) -> list[Delivery]:
+    """One entry per period that has files or, by ``months``, ought to. Incomplete ones are logged as failures."""
+    found = {delivery.period: delivery for delivery in found_deliveries(bound_files)}
+    periods = [month.label() for month in months.expected(map(Month.parse, found))] if months else [LATEST]
+    deliveries = [found.get(period, Delivery(feed.name, period)) for period in periods]
+    log_failures(deliveries)
+    return deliveries
+
+
+def log_failures(deliveries: Iterable[Delivery]) -> None:
+    for delivery in deliveries:
+        if delivery.files_found == 0:
+            log.error("%s %s: no file was delivered", delivery.dataset, delivery.period)
+        elif delivery.files_refused:
+            log.error("%s %s: of %d files, %d refused", *delivery)
+
+
+def delivered_periods(deliveries: Sequence[Delivery]) -> list[tuple[str, str]]:
+    """The datasets and periods with files, as the quarantine is partitioned."""
+    return [(delivery.dataset, delivery.period) for delivery in deliveries if delivery.files_found]
