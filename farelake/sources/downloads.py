@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import ddl
 from farelake.functions.csv_text import is_blank, split_fields
 from farelake.operators.joins import broadcast_if_small, join_lookup
+from farelake.operators.layout import spread_if_small
 from farelake.operators.numbering import total_before
 from farelake.sources.file_names import FileNames, decoded_path
 from farelake.sources.files import Folder
@@ -70,7 +71,7 @@ class LineArchive(Downloads):
         return checkpointed(first.selectExpr("file_path", "header_line_no", f"{split_fields('line_text')} AS header"))
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        return join_lookup(self._lines, files, ["file_path"])
+        return join_lookup(spread_if_small(self._lines, "file_path"), files, ["file_path"])
 
 
 class CsvFolder(Downloads):

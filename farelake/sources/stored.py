@@ -6,10 +6,11 @@ import re
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farelake.feeds import Columns, ddl
 from farelake.operators.joins import fits_broadcast, join_lookup
+from farelake.operators.layout import spread_if_small
 from farelake.sources.files import Folder, ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -90,8 +91,11 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.columns)
 
-    def _writer(self, rows: DataFrame):
-        return rows.select(*self.columns).write.format("parquet").partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.select(*self.columns)
+        if self.partition_by:
+            rows = spread_if_small(rows, *self.partition_by)
+        return rows.write.format("parquet").partitionBy(*self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""

@@ -1,6 +1,8 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Looking at results and plans, and comparing results with those of DuckDB."""
 
+import io
 from collections import Counter
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -8,22 +10,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "trip_file_lines",
-    "zone_file_lines",
-    "yellow_trips",
-    "green_trips",
-    "fhv_trips",
-    "yellow_reissues",
-    "taxi_zones",
-    "zone_snapshots",
-)
+from tests.building import TABLE_COLUMNS
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run ``sql`` on DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
-        for table in TABLES:
+        for table in TABLE_COLUMNS:
             connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{Path(data_dir, table)}.parquet')")
         return pa.table(connection.sql(sql))
 
@@ -52,3 +45,10 @@ def rows_of(frame: DataFrame, *columns: str) -> Counter:
 
 def bag(*rows: object) -> Counter:
     return Counter(rows)
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
