@@ -14,7 +14,6 @@ NULL_TOKENS = ("", "NA", "N/A")
 
 # A comma and the field after it, quoted or bare. Possessive quantifiers keep very long fields off the stack.
 _FIELD = r',(?:"((?:[^"]++|"")*+)"(?![^,])|([^,]*+))'
-_INTEGER = r"^-?[0-9]+\z"
 # More than 308 whole digits would overflow a double.
 _NUMBER = r"^-?(?:0*[0-9]{1,308}(?:\.[0-9]*)?|\.[0-9]+)\z"
 _TIMESTAMP = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -39,11 +38,6 @@ def null_if_missing(field: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str
     return f"if({field} IN ({', '.join(map(literal, null_tokens))}), NULL, {field})"
 
 
-def is_integer(text: str) -> str:
-    """Digits with an optional minus, within 64 bits."""
-    return f"({text} RLIKE {literal(_INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL)"
-
-
 def is_number(text: str) -> str:
     """Plain decimal text such as ``7``, ``-7.25`` or ``.50``: no exponent, padding or special value."""
     return f"{text} RLIKE {literal(_NUMBER)}"

@@ -7,15 +7,15 @@ logarithm of a component's size, so long chains cost little more than short ones
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.workspace import checkpointed
+from farelake.workspace import written
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to the ``nodes``: the smallest ``node`` that edges in either direction connect each to."""
     links = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS smaller")
-    links = checkpointed(links.where("node != smaller").distinct())
+    links = written(links.where("node != smaller").distinct())
     while not _only_stars(links):
-        links = checkpointed(_small_star(_large_star(links)))
+        links = written(_small_star(_large_star(links)))
     return nodes.join(links, "node", "left").withColumn("component", F.coalesce("smaller", "node")).drop("smaller")
 
 

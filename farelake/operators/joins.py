@@ -45,6 +45,15 @@ def join_lookup(
     return join_skewed(facts, lookup, keys, how)
 
 
+def narrow_down(facts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Ahead of a shuffle, drop the facts that match no row of ``wanted``, if a broadcast can do that.
+
+    Otherwise all facts stay, so this is only for rows whose result would be filtered out later anyway.
+    """
+    wanted = checkpointed(wanted)
+    return join_null_safe(facts, F.broadcast(wanted), wanted.columns, "left_semi") if fits_broadcast(wanted) else facts
+
+
 def join_skewed(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
 ) -> DataFrame:

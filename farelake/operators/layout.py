@@ -1,13 +1,13 @@
 """How rows are spread over tasks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Spark does not cut files into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def spread_if_small(frame: DataFrame, *keys: str) -> DataFrame:
+def spread_if_small(frame: DataFrame, *keys: str | Column) -> DataFrame:
     """Deal out, by ``keys``, an input too small to give every core a split. A larger one is left unshuffled.
 
     This pays when the work per row or per key is heavy, such as parsing text or opening an output file. Rows of

@@ -1,7 +1,7 @@
 """What a load found: which periods were delivered, and whether their files could be accepted."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -81,6 +81,6 @@ def log_failures(deliveries: Iterable[Delivery]) -> None:
             log.error("%s %s: of %d files, %d refused", *delivery)
 
 
-def delivered_periods(deliveries: Sequence[Delivery]) -> list[tuple[str, str]]:
-    """The datasets and periods with files, as the quarantine is partitioned."""
-    return [(delivery.dataset, delivery.period) for delivery in deliveries if delivery.files_found]
+def delivered_periods(deliveries: Iterable[Delivery]) -> list[str]:
+    """The periods that have files, acceptable or not."""
+    return [delivery.period for delivery in deliveries if delivery.files_found]

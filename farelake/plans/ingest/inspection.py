@@ -1,17 +1,19 @@
 """Look into downloaded files before they are loaded: their headers, their types and their bad lines."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.feeds import SERVICES
+from farelake.feeds import SERVICES, Service
 from farelake.functions.macros import literal
 from farelake.operators.combine import union_all
 from farelake.plans.ingest.deliveries import trip_downloads
-from farelake.sources.downloads import LINE_COLUMNS, open_downloads
+from farelake.sources.downloads import open_downloads
 from farelake.sources.file_names import FileNames, with_name_parts
 from farelake.sources.inference import infer_columns
 from farelake.sources.lake import Quarantine
-from farelake.sources.records import LOWER_CASE_HEADER, bind_trip_files, read_records, rejected
-from farelake.workspace import new_folder
+from farelake.sources.records import bind_trip_files, read_records
+from farelake.workspace import new_folder, run_together
 
 
 def header_drift(spark: SparkSession, source: str) -> DataFrame:
@@ -20,7 +22,7 @@ def header_drift(spark: SparkSession, source: str) -> DataFrame:
     known = " ".join(
         f"WHEN '{service.name}' THEN array({', '.join(map(literal, service.columns))})" for service in SERVICES
     )
-    compared = files.selectExpr("*", f"{LOWER_CASE_HEADER} AS names", f"CASE dataset {known} END AS known")
+    compared = files.selectExpr("*", "transform(header, x -> lower(x)) AS names", f"CASE dataset {known} END AS known")
     return compared.selectExpr(
         "file_path",
         "dataset AS service",
@@ -32,13 +34,13 @@ def header_drift(spark: SparkSession, source: str) -> DataFrame:
 
 def quarantine_files(source: str, quarantine: Quarantine) -> None:
     """Set aside every line of the trip files that cannot be loaded, replacing those files' earlier entries."""
-    bound_files, bad_records = [], []
-    downloads = open_downloads(quarantine.spark, source, FileNames.of_trips(SERVICES))
-    for service in SERVICES:
+
+    def check(service: Service) -> None:
+        downloads = open_downloads(quarantine.spark, source, FileNames.of_trips([service]))
         files = bind_trip_files(downloads.files, service)
-        bound_files.append(files)
-        bad_records.append(rejected(read_records(downloads, files, service)).select(*quarantine.records.columns))
-    quarantine.replace_files(union_all(bad_records), union_all(bound_files))
+        quarantine.replace_files(service, read_records(downloads, files, service), files)
+
+    run_together(quarantine.spark, *[partial(check, service) for service in SERVICES])
 
 
 def header_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +52,7 @@ def quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the unloadable lines of all trip files, and return them with their place and reason."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     quarantine_files(trip_downloads(data_dir), quarantine)
-    return quarantine.records.read().select(*LINE_COLUMNS, "reason")
+    return union_all(quarantine.records(service).read() for service in SERVICES).drop("period")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import CABS, CHARGES, YELLOW
 from farelake.functions.money import MONEY, to_money
-from farelake.operators.joins import join_lookup
+from farelake.operators.joins import join_lookup, narrow_down
 from farelake.operators.quantiles import nearest_rank, values_at_ranks
 from farelake.operators.zones import ROUTE
 from farelake.sources.tables import read_services, with_published_ids
@@ -55,7 +55,8 @@ def pair_refunds(trips: DataFrame) -> DataFrame:
     """
     trip = ["service", "vendorid", "pickup_datetime", "dropoff_datetime", *ROUTE]
     counts = (
-        trips.withColumn("amount", to_money("abs(total_amount)"))
+        narrow_down(trips, trips.where("total_amount < 0").select("pickup_datetime", "dropoff_datetime").distinct())
+        .withColumn("amount", to_money("abs(total_amount)"))
         .groupBy(*trip, "amount")
         .agg(F.expr("count_if(total_amount > 0) AS charges"), F.expr("count_if(total_amount < 0) AS refunds"))
     )

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from farelake.feeds import CABS, SERVICES, Service
 from farelake.functions.macros import PAYMENT_TYPES, trip_key
 from farelake.operators.combine import union_all
+from farelake.operators.joins import narrow_down
 from farelake.operators.zones import label_trips
 from farelake.plans.warehouse.staging import stage_trips
-from farelake.sources.tables import read_services, read_trips, read_zones, with_shared_names
+from farelake.sources.tables import read_services, read_trips, read_zones
 
 # When a single staged row fails each test. A null condition is a pass.
 ROW_TESTS = {
@@ -39,21 +40,19 @@ def check_staged_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
     return results.selectExpr("test_name", "rows_checked", "failures", "failures = 0 AS passed")
 
 
-def shared_trip_keys(trips: DataFrame, service: Service) -> DataFrame:
-    """The ``tripid`` values of several rows. ``distinct_rows`` of 1 means that they are mere copies."""
-    trips = with_shared_names(trips, service)
-    deliveries = trips.groupBy(*TRIP_KEY, "file_month").agg(F.count("*").alias("row_count"))
-    records = trips.drop("file_month").distinct().selectExpr(*TRIP_KEY, "1 AS record")
-    per_key = (
-        union_all([deliveries, records])
-        .groupBy(*TRIP_KEY)
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.count("record").alias("distinct_rows"),
-            F.count("file_month").alias("file_months"),
-        )
-    )
-    return per_key.where("row_count > 1").selectExpr(f"{trip_key(*TRIP_KEY)} AS tripid", "*").drop(*TRIP_KEY)
+def shared_trip_keys(trips: DataFrame) -> DataFrame:
+    """The ``tripid`` values of several rows of a service. ``distinct_rows`` of 1 means that those are mere copies."""
+    key = ["service", *TRIP_KEY]
+    trips = narrow_down(trips, trips.groupBy(key).count().where("count > 1").select(key))
+    deliveries = trips.groupBy(*key, "file_month").agg(F.count("*").alias("row_count"))
+    records = trips.drop("file_month").distinct().selectExpr(*key, "1 AS record")
+    counts = {
+        "row_count": F.sum("row_count"),
+        "distinct_rows": F.count("record"),
+        "file_months": F.count("file_month"),
+    }
+    per_key = union_all([deliveries, records]).groupBy(key).agg(*[count.alias(name) for name, count in counts.items()])
+    return per_key.where("row_count > 1").selectExpr("service", f"{trip_key(*TRIP_KEY)} AS tripid", *counts)
 
 
 def unlisted_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -84,9 +83,7 @@ def staging_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tripid_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the surrogate keys that several trips of one service share."""
-    return union_all(
-        _of_service(service, shared_trip_keys(read_trips(spark, data_dir, service), service)) for service in CABS
-    )
+    return shared_trip_keys(read_services(spark, data_dir, CABS))
 
 
 def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:

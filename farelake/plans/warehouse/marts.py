@@ -17,8 +17,7 @@ REVENUE_AMOUNTS = ("fare_amount", "tip_amount", "tolls_amount", "total_amount")
 
 def replace_fact_trips(staged: DataFrame, zones: DataFrame, table: str) -> DataFrame:
     """Replace ``table`` with the staged trips whose two ends are listed, each with its boroughs and zone names."""
-    facts = label_trips(staged, zones, ["borough", "zone"])
-    return replace_table(facts, table, ["service"]).select(facts.columns)
+    return replace_table(label_trips(staged, zones, ["borough", "zone"]), table)
 
 
 def replace_zone_revenue(trips: DataFrame, zones: DataFrame, table: str) -> DataFrame:

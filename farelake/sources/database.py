@@ -17,6 +17,15 @@ MAX_BATCH_SIZE = 100_000
 LOAD_ATTEMPTS = 3
 SETTING_PREFIX = "spark.farelake.database."
 
+_DERBY_PROPERTIES = {
+    # Writers take turns at a table. Row locks would pile up in memory, one for each row of a bulk load.
+    "derby.storage.rowLocking": "false",
+    "derby.locks.waitTimeout": "-1",
+    "derby.storage.pageSize": "32768",
+    # Derby would otherwise write a log file into the working directory.
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,8 +54,8 @@ class Database:
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             raise RuntimeError(f"executors cannot reach an embedded database; set {SETTING_PREFIX}url")
         path = Folder(spark, location).absolute_path()
-        # Derby would otherwise write a log file into the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+        for key, value in _DERBY_PROPERTIES.items():
+            spark._jvm.System.setProperty(key, value)
         # Derby stores text as CLOB, which it cannot compare.
         return cls(f"jdbc:derby:{path};create=true", options={"pushDownPredicate": "false"})
 

@@ -18,6 +18,8 @@ from farelake.sources.files import Folder
 from farelake.workspace import checkpointed
 
 LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
+# A file is shuffled in pieces of this many lines, never as a whole.
+LINES_PER_BLOCK = 50_000
 
 
 class Downloads(ABC):
@@ -71,7 +73,8 @@ class LineArchive(Downloads):
         return checkpointed(first.selectExpr("file_path", "header_line_no", f"{split_fields('line_text')} AS header"))
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        return join_lookup(spread_if_small(self._lines, "file_path"), files, ["file_path"])
+        lines = spread_if_small(self._lines, "file_path", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
+        return join_lookup(lines, files, ["file_path"])
 
 
 class CsvFolder(Downloads):

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
-from farelake.functions.csv_text import is_integer, is_number, null_if_missing, parse_value, split_fields
+from farelake.functions.csv_text import is_number, null_if_missing, parse_value, split_fields
 from farelake.sources.downloads import Downloads
 from farelake.sources.records import bind_headers, read_records, valid
 
@@ -15,10 +15,10 @@ SQL_TYPES = {"empty": "string", "bigint": "bigint", "double": "double", "timesta
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 _KIND = f"""
     CASE WHEN value IS NULL THEN 0
-         WHEN {is_integer("value")} THEN {_INTEGER}
-         WHEN {is_number("value")} THEN {_DECIMAL}
-         WHEN {parse_value("value", "timestamp_ntz")} IS NOT NULL THEN {_TIME}
-         ELSE {_TEXT} END"""
+         WHEN contains(value, ':') THEN if({parse_value("value", "timestamp_ntz")} IS NULL, {_TEXT}, {_TIME})
+         WHEN NOT {is_number("value")} THEN {_TEXT}
+         WHEN contains(value, '.') OR try_cast(value AS bigint) IS NULL THEN {_DECIMAL}
+         ELSE {_INTEGER} END"""
 _INFERRED_TYPE = f"""
     CASE WHEN kinds = 0 THEN 'empty'
          WHEN kinds = {_INTEGER} THEN 'bigint'

@@ -2,26 +2,25 @@
 
     raw/SERVICE_tripdata/source_year=Y/source_month=M/    trips, under the month their file is named for
     raw/taxi_zone/                                        the zone lookup
-    quarantine/records/dataset=D/period=P/                lines that could not be loaded, with the reason
-    quarantine/files/dataset=D/period=P/                  files that were refused whole
+    quarantine/FEED/records/period=YYYY-MM/               lines that could not be loaded, with the reason
+    quarantine/FEED/files/period=YYYY-MM/                 files that were refused whole
 
 Trips are partitioned by the month of their file and never by pickup time. Files carry stray pickups from other
 months, and replacing a month must not touch those months.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.feeds import ZONES, Service
+from farelake.feeds import ZONES, Feed, Service
 from farelake.sources.downloads import LINE_COLUMNS
 from farelake.sources.records import rejected
-from farelake.sources.stored import Partition, StoredTable
+from farelake.sources.stored import StoredTable
 
 SOURCE_MONTH = {"source_year": "int", "source_month": "int"}
 SOURCE_PERIOD = "format_string('%04d-%02d', source_year, source_month) AS period"
-DELIVERY = {"dataset": "string", "period": "string"}
 
 
 @dataclass(frozen=True)
@@ -45,21 +44,29 @@ class Lake:
         return Quarantine(self.spark, f"{self.root}/quarantine")
 
 
+@dataclass(frozen=True)
 class Quarantine:
-    """What could not be loaded. Records and files are given with their ``dataset`` and ``period``."""
+    """What could not be loaded, feed by feed."""
+
+    spark: SparkSession
+    root: str
+
+    def records(self, feed: Feed) -> StoredTable:
+        columns = {"period": "string", **LINE_COLUMNS, "reason": "string"}
+        return StoredTable(self.spark, f"{self.root}/{feed.name}/records", columns, ["period"])
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.records = StoredTable(spark, f"{root}/records", {**DELIVERY, **LINE_COLUMNS, "reason": "string"}, DELIVERY)
-        self.refused_files = StoredTable(spark, f"{root}/files", {**DELIVERY, "file_path": "string"}, DELIVERY)
+    def refused_files(self, feed: Feed) -> StoredTable:
+        columns = {"period": "string", "file_path": "string"}
+        return StoredTable(self.spark, f"{self.root}/{feed.name}/files", columns, ["period"])
 
-    def replace_periods(self, records: DataFrame, bound_files: DataFrame, periods: Sequence[Partition]) -> None:
-        """Replace all entries of the given datasets' periods with the outcome of a load of them."""
-        self.records.overwrite_partitions(rejected(records), periods)
-        self.refused_files.overwrite_partitions(bound_files.where("NOT accepted"), periods)
+    def replace_periods(self, feed: Feed, records: DataFrame, bound_files: DataFrame, periods: Iterable[str]) -> None:
+        """Replace all entries of the given periods with what a load of them left over."""
+        partitions = [[period] for period in periods]
+        self.records(feed).overwrite_partitions(rejected(records), partitions)
+        self.refused_files(feed).overwrite_partitions(bound_files.where("NOT accepted"), partitions)
 
-    def replace_files(self, records: DataFrame, bound_files: DataFrame) -> None:
+    def replace_files(self, feed: Feed, records: DataFrame, bound_files: DataFrame) -> None:
         """Replace the entries of the given files, leaving those of other files alone."""
-        keys = bound_files.select(*DELIVERY, "file_path")
-        self.records.upsert(rejected(records), keys)
-        self.refused_files.upsert(bound_files.where("NOT accepted"), keys)
+        keys = bound_files.select("period", "file_path")
+        self.records(feed).upsert(rejected(records), keys)
+        self.refused_files(feed).upsert(bound_files.where("NOT accepted"), keys)

@@ -11,7 +11,6 @@ from farelake.functions.macros import literal
 from farelake.sources.downloads import Downloads
 from farelake.sources.file_names import with_name_parts
 
-LOWER_CASE_HEADER = "transform(header, name -> lower(name))"
 BINDING_COLUMNS = ("accepted", "width", "positions")
 
 
@@ -31,7 +30,9 @@ def bind_headers(files: DataFrame, feed: Feed, fixed_positions: Mapping[str, int
     if feed.required_column not in fixed:
         conditions.append(f"array_contains(header, {literal(feed.required_column)})")
     others = [name for name in files.columns if name != "header"]
-    return files.selectExpr(*others, f"{LOWER_CASE_HEADER} AS header").selectExpr(
+    is_fixed = " OR ".join(f"place = {position}" for position in fixed.values()) or "false"
+    names = f"transform(header, (name, place) -> if({is_fixed}, '', lower(name)))"
+    return files.selectExpr(*others, f"{names} AS header").selectExpr(
         *others, f"{' AND '.join(conditions)} AS accepted", "size(header) AS width", f"array({positions}) AS positions"
     )
 

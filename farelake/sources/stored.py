@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 Partition = Sequence[object]
 """The values of a table's partition columns: numbers, dates, plain words or None."""
 
+Transform = Callable[[DataFrame], DataFrame]
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PENDING = "_changes/pending.json"
 
@@ -91,11 +93,12 @@ class StoredTable:
         reader = self.spark.read.schema(ddl(self.columns)).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.columns)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.select(*self.columns)
-        if self.partition_by:
+    def _writer(self, rows: DataFrame, layout: Transform | None = None) -> DataFrameWriter:
+        if layout:
+            rows = layout(rows)
+        elif self.partition_by:
             rows = spread_if_small(rows, *self.partition_by)
-        return rows.write.format("parquet").partitionBy(*self.partition_by)
+        return rows.select(*self.columns).write.format("parquet").partitionBy(*self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -109,11 +112,13 @@ class StoredTable:
         self.recover()
         self._overwrite_partitions(rows, partitions)
 
-    def _overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition]) -> None:
+    def _overwrite_partitions(
+        self, rows: DataFrame, partitions: Iterable[Partition], layout: Transform | None = None
+    ) -> None:
         stale = self._existing(partitions)
         if stale:
             stale -= set(map(self._folder_name, self.partitions_of(rows)))
-        self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
+        self._writer(rows, layout).save(self.path, mode="overwrite", partitionOverwriteMode="dynamic")
         for name in stale:
             no_rows = empty_frame(self.spark, self.columns).drop(*self.partition_by)
             no_rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
@@ -121,11 +126,11 @@ class StoredTable:
     def rewrite(
         self,
         partitions: Sequence[Partition],
-        change: Callable[[DataFrame], DataFrame],
+        change: Transform,
         *,
         change_id: str | None = None,
         expected_rows: int | None = None,
-        layout: Callable[[DataFrame], DataFrame] | None = None,
+        layout: Transform | None = None,
     ) -> None:
         """Replace ``partitions`` with ``change(their stored rows)``.
 
@@ -153,7 +158,7 @@ class StoredTable:
         note = {"id": change_id or scratch.name, "copy": scratch.name, "partitions": [list(p) for p in partitions]}
         scratch.write_text("note.json", json.dumps(note, default=str))
         self._folder.rename(f"{scratch.name}/note.json", _PENDING)
-        self._overwrite_partitions(layout(copy.read()) if layout else copy.read(), partitions)
+        self._overwrite_partitions(copy.read(), partitions, layout)
         if expected_rows is not None:
             check_row_count(self.path, self.read(partitions).count(), expected_rows)
         self._folder.rename(_PENDING, _applied(note["id"]))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.feeds import Service, ddl
-from farelake.sources.stored import StoredTable
+from farelake.sources.stored import StoredTable, Transform
 from farelake.sources.tables import trip_columns
 from farelake.workspace import checkpointed
 
@@ -51,7 +51,7 @@ def change_id(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def merge_batch(table: StoredTable, totals: DataFrame, batch_id: int, add_up: Callable[[DataFrame], DataFrame]) -> None:
+def merge_batch(table: StoredTable, totals: DataFrame, batch_id: int, add_up: Transform) -> None:
     """Add a batch's ``totals`` to the stored ones, exactly once, rewriting only the partitions that they touch.
 
     The table itself is the state, so it can outgrow the executors' memory.

@@ -1,7 +1,7 @@
 """Keep the lake current as monthly CSV files arrive, loading each file exactly once across restarts."""
 
+from collections import defaultdict
 from collections.abc import Sequence
-from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from farelake.operators.combine import union_all
 from farelake.plans.ingest.deliveries import found_deliveries, log_failures
 from farelake.plans.ingest.landing import ALL_MONTHS
 from farelake.sources.downloads import CsvFolder
-from farelake.sources.file_names import FileNames, delivered_path
+from farelake.sources.file_names import FileNames, delivered_path, with_name_parts
 from farelake.sources.lake import SOURCE_MONTH, SOURCE_PERIOD, Lake
 from farelake.sources.records import bind_trip_files, read_records, valid
 from farelake.streaming.batches import ANY_AGE, FILES_PER_BATCH, UNTIL_CAUGHT_UP, Trigger, start
@@ -41,32 +41,27 @@ def ingest_arrivals(
         .schema("path string, modificationTime timestamp, length bigint, content binary")
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
         .load(source)
-        .select("path")
-        .where(FileNames.of_trips(services, months).matches("path"))
+        .selectExpr("path AS file_path")
+        .where(FileNames.of_trips(services, months).matches("file_path"))
     )
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        paths = [path for [path] in batch.collect()]
-        if paths:
-            load_files(CsvFolder(lake.spark, source, only=paths), lake, services)
+        paths = defaultdict(list)
+        for dataset, path in with_name_parts(batch).select("dataset", "file_path").collect():
+            paths[service_named(dataset)].append(path)
+        run_together(lake.spark, *[partial(load_files, service, source, paths[service], lake) for service in paths])
 
     return start(arrivals, load, f"{lake.root}/ingest/{'_'.join(service.name for service in services)}", trigger)
 
 
-def load_files(downloads: CsvFolder, lake: Lake, services: Sequence[Service]) -> None:
-    """Add the given trip files to the lake, replacing what it holds from those very files."""
-    files = {service: bind_trip_files(downloads.files, service) for service in services}
-    all_files = union_all(files.values())
-    deliveries = found_deliveries(all_files)
-    log_failures(deliveries)
-    with ExitStack() as stack:
-        writes, bad_records = [], []
-        for service in map(service_named, {delivery.dataset for delivery in deliveries}):
-            records = stack.enter_context(cached(read_records(downloads, files[service], service)))
-            keys = files[service].select(*SOURCE_MONTH, "file_path")
-            writes.append(partial(lake.trips(service).upsert, valid(records), keys))
-            bad_records.append(records.select(*lake.quarantine.records.columns))
-        run_together(lake.spark, *writes, lambda: lake.quarantine.replace_files(union_all(bad_records), all_files))
+def load_files(service: Service, source: str, paths: Sequence[str], lake: Lake) -> None:
+    """Add some of a service's files under ``source`` to the lake, replacing what it holds from those very files."""
+    downloads = CsvFolder(lake.spark, source, only=paths)
+    files = bind_trip_files(downloads.files, service)
+    log_failures(found_deliveries(files))
+    with cached(read_records(downloads, files, service)) as records:
+        lake.trips(service).upsert(valid(records), files.select(*SOURCE_MONTH, "file_path"))
+        lake.quarantine.replace_files(service, records, files)
 
 
 def landed_files(lake: Lake) -> DataFrame:

@@ -45,6 +45,18 @@ def checkpointed(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def written(frame: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as a Parquet table, whose true size the planner knows.
+
+    A checkpoint keeps the size estimated for its plan. Repeated self-joins square that estimate in every pass, until
+    computing it takes longer than the job.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, "step")
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the actions in the block. Lost parts are recomputed from lineage."""

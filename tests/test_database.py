@@ -34,7 +34,7 @@ def test_loading_again_replaces_both_tables_and_never_logs_the_password(spark, t
     assert loaded.dtypes == [("index", "bigint"), *YELLOW.columns.items()]
     assert rows_of(loaded, "index", "vendorid") == bag((0, 4), (1, 5))
     assert database.count(spark, "taxi_zone") == 1
-    assert rows_of(lake.quarantine.records.read(), "reason") == bag("bad_number")
+    assert rows_of(lake.quarantine.records(YELLOW).read(), "reason") == bag("bad_number")
     assert PASSWORD not in caplog.text + repr(database) + plan_of(loaded)
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from farelake.feeds import FHV, GREEN
+from farelake.feeds import FHV, GREEN, ZONES
 from farelake.months import Month, MonthRange
 from farelake.plans.ingest.inspection import quarantine_files
 from farelake.plans.ingest.landing import land_months, land_year, land_zones
@@ -35,7 +35,7 @@ def test_relanding_a_month_replaces_only_that_month(source, lake):
 
     assert _landed(lake) == bag((1, "A"), (2, "C"), (2, "stray"))
     assert data_files(lake.trips(FHV).location(Month(2019, 1))) == january_files
-    assert rows_of(lake.quarantine.records.read(), "period", "line_no", "reason") == bag(("2019-01", 2, "bad_timestamp"))
+    assert rows_of(lake.quarantine.records(FHV).read(), "period", "line_no", "reason") == bag(("2019-01", 2, "bad_timestamp"))
 
 
 def test_an_empty_month_is_cleared_but_a_failed_one_is_kept(source, lake, caplog):
@@ -47,7 +47,7 @@ def test_an_empty_month_is_cleared_but_a_failed_one_is_kept(source, lake, caplog
 
     assert [delivery.status for delivery in deliveries] == ["landed", "failed", "missing"]
     assert _landed(lake) == bag((2, "B"))
-    assert rows_of(lake.quarantine.refused_files.read(), "file_path") == bag("fhv_tripdata_2019-02.csv")
+    assert rows_of(lake.quarantine.refused_files(FHV).read(), "file_path") == bag("fhv_tripdata_2019-02.csv")
     assert "2019-02: of 1 files, 1 refused" in caplog.text
     assert "2019-03: no file" in caplog.text
 
@@ -64,7 +64,7 @@ def test_a_year_has_twelve_months_and_an_empty_column_keeps_its_type(spark, tmp_
 def test_a_bad_download_leaves_the_zone_lookup_in_place(tmp_path, lake):
     lookup = tmp_path / "zone+lookup.csv"
     [landed] = land_zones(write_csv(lookup, "LocationID,Zone", "1,Harbour", "one,Hill"), lake)
-    assert rows_of(lake.quarantine.records.read(), "line_text") == bag("one,Hill")
+    assert rows_of(lake.quarantine.records(ZONES).read(), "line_text") == bag("one,Hill")
     [failed] = land_zones(write_csv(lookup, "<html>Not found</html>"), lake)
     [missing] = land_zones(str(tmp_path / "nowhere.csv"), lake)
     assert (landed.status, failed.status, missing.status) == ("landed", "failed", "missing")
@@ -79,4 +79,4 @@ def test_quarantining_again_replaces_just_the_entries_of_the_files_seen(tmp_path
     write_csv(tmp_path / "second" / "b" / name, HEADER, f"mended,{JANUARY}")
     for run in ("first", "second"):
         quarantine_files(str(tmp_path / run), lake.quarantine)
-    assert rows_of(lake.quarantine.records.read(), "line_text") == bag("new a", "old c")
+    assert rows_of(lake.quarantine.records(FHV).read(), "line_text") == bag("new a", "old c")

@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from farelake.expected import expected_sql
-from farelake.feeds import CABS, FHV, SERVICES, YELLOW
+from farelake.feeds import CABS, FHV, GREEN, SERVICES, YELLOW
 from farelake.months import MonthRange
 from farelake.plans.ingest.landing import land_months
 from farelake.sources.tables import read_zones, trip_columns, trips_path
@@ -135,8 +135,8 @@ def test_each_csv_file_is_loaded_once(tmp_path, lake, stopped_before_commit):
     start_job().awaitTermination()
 
     assert rows_of(landed_files(lake), "file_path", "trips") == bag((f"backfilled/{name}", 1), (f"old [copy] 100%/{name}", 2))
-    assert rows_of(lake.quarantine.records.read(), "reason") == {"bad_timestamp": 2}
-    assert rows_of(lake.quarantine.refused_files.read(), "file_path") == bag("green_tripdata_2019-02.csv")
+    assert rows_of(lake.quarantine.records(YELLOW).read(), "reason") == {"bad_timestamp": 2}
+    assert rows_of(lake.quarantine.refused_files(GREEN).read(), "file_path") == bag("green_tripdata_2019-02.csv")
     files = data_files(lake.root)
     start_job().awaitTermination()
     assert data_files(lake.root) == files
