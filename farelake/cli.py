@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.feeds import service_named
 from farelake.months import Month, MonthRange
 from farelake.plans.ingest import conversion, database_loads, inspection, landing
-from farelake.plans.ingest.deliveries import Delivery
 from farelake.plans.maintenance import repair
 from farelake.plans.warehouse import build, fhv, staging
 from farelake.ready_made import ready_made_queries
 from farelake.session import build_session
 from farelake.sources.catalog import NamedSources
 from farelake.sources.database import Database
+from farelake.sources.intake import Delivery
 from farelake.sources.lake import Lake, Quarantine
 from farelake.streaming.ingest import ingest_arrivals
 

@@ -7,7 +7,6 @@ through the session's zone and shift those that fall into a daylight-saving gap.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 

@@ -27,4 +27,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
         )
         paths = checkpointed(best)
-    return paths.selectExpr("source", "target", f"cost DIV {hop_limit} AS distance", f"int(mod(cost, {hop_limit})) AS hops")
+    return paths.selectExpr(
+        "source", "target", f"cost DIV {hop_limit} AS distance", f"int(mod(cost, {hop_limit})) AS hops"
+    )

@@ -1,12 +1,17 @@
 """Where a random walk spends its time (PageRank)."""
 
+from itertools import count
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.joins import broadcast_if_small
 from farelake.workspace import checkpointed
 
-STEPS_PER_CHECKPOINT = 8
+STEPS_PER_PASS = 8
+# Extrapolation speeds the walk up but cannot promise to converge. Later passes do without it, and always converge.
+EXTRAPOLATED_PASSES = 10
 
 
 def stationary_probabilities(
@@ -15,40 +20,54 @@ def stationary_probabilities(
     """Each ``node`` with its long-run probability, ``score``.
 
     With probability ``damping`` the walk follows an edge, chosen by weight. Otherwise, and always at a node without
-    edges, it jumps to any node. Jumps go by way of a hub, the null node, which takes two edges per node instead of
-    one per pair and makes a step a single join. The walk ends once a step moves less than ``tolerance`` in total.
+    edges, it jumps to any node. As every jump lands evenly, the scores are proportional to the solution of
+    ``visits = 1 + inflow``, in which a step is one join and one sum. The search ends once a step changes the visits by
+    less than ``tolerance`` of their total.
     """
-    node_count = nodes.count()
-    if node_count == 0:
-        return nodes.withColumn("score", F.lit(0.0))
-    moves = broadcast_if_small(checkpointed(_moves(nodes, edges, node_count, damping)))
-
-    def step(scores: DataFrame) -> DataFrame:
-        flows = scores.join(moves, F.expr("node <=> source"))
-        return flows.selectExpr("target AS node", "score * chance AS score")
-
-    total = F.expr("sum(score) AS score")
-    scores, moved = nodes.withColumn("score", F.lit(1 / node_count)), 1.0
-    while moved >= tolerance:
-        for _ in range(STEPS_PER_CHECKPOINT):
-            scores = step(scores).groupBy("node").agg(total)
-        scores = checkpointed(scores)
-        changes = step(scores).unionByName(scores.selectExpr("node", "-score AS score")).groupBy("node").agg(total)
-        [[moved]] = changes.selectExpr("sum(abs(score))").collect()
-    scores = scores.where("node IS NOT NULL")
-    [[outside_hub]] = scores.agg(total).collect()
-    return scores.withColumn("score", F.col("score") / outside_hub)
-
-
-def _moves(nodes: DataFrame, edges: DataFrame, node_count: int, damping: float) -> DataFrame:
+    moves = broadcast_if_small(checkpointed(_moves(nodes, edges, damping)))
+    walk = nodes.select("node", F.lit(1 / (1 - damping)).alias("visits"))
+    for number in count(1):
+        trail = checkpointed(_take_steps(walk, moves))
+        changes = [f"(trail[{step + 1}] - trail[{step}])" for step in range(STEPS_PER_PASS)]
+        products = ", ".join(f"sum({one} * {other})" for one in changes for other in changes)
+        [[total, last_change, gram]] = trail.selectExpr(
+            "sum(visits)", f"sum(abs{changes[-1]})", f"array({products})"
+        ).collect()
+        if total is None or last_change < tolerance * total:
+            return trail.select("node", (F.col("visits") / F.lit(total)).alias("score"))
+        walk = _extrapolate(trail, gram) if number <= EXTRAPOLATED_PASSES else trail
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The chance of each edge, and for each node a row that only ``carries`` its trail on to the next step."""
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    followed = edges.join(leaving, "source").selectExpr("source", "target", f"{damping}D * weight / leaving AS chance")
-    to_hub = (
-        nodes.toDF("source")
-        .join(leaving, "source", "left")
-        .selectExpr("source", "NULL AS target", f"if(leaving IS NULL, 1, 1 - {damping}D) AS chance")
-    )
-    # The hub keeps a little, or a graph without edges would swing between the hub and the nodes for ever.
-    staying = nodes.sparkSession.sql("SELECT NULL AS source, NULL AS target, 0.25D AS chance")
-    from_hub = nodes.selectExpr("NULL AS source", "node AS target", f"0.75D / {node_count} AS chance")
-    return followed.union(to_hub).union(staying).union(from_hub)
+    chance = f"{damping}D * weight / leaving AS chance"
+    followed = edges.join(leaving, "source").selectExpr("source AS node", "target", chance, "false AS carries")
+    return followed.unionByName(nodes.selectExpr("node", "node AS target", "0D AS chance", "true AS carries"))
+
+
+def _take_steps(walk: DataFrame, moves: DataFrame) -> DataFrame:
+    """The ``visits`` after one pass, and their ``trail`` from before its first step to after its last."""
+    earlier = []
+    for step in range(STEPS_PER_PASS):
+        kept = {**{name: name for name in earlier}, f"step_{step}": "visits"}
+        walk = (
+            walk.join(moves, "node")
+            .groupBy(F.expr("target AS node"))
+            .agg(
+                F.expr("1 + sum(visits * chance) AS visits"),
+                *[F.expr(f"sum(if(carries, {value}, 0)) AS {name}") for name, value in kept.items()],
+            )
+        )
+        earlier = list(kept)
+    return walk.select("node", "visits", F.array(*earlier, "visits").alias("trail"))
+
+
+def _extrapolate(trail: DataFrame, gram: list[float]) -> DataFrame:
+    """Mix the steps of a pass so that their changes cancel as far as they can (reduced rank extrapolation)."""
+    products = np.reshape(gram, (STEPS_PER_PASS, STEPS_PER_PASS))
+    steadied = products + 1e-12 * np.diag(products.diagonal())
+    weights = np.linalg.solve(steadied, np.ones(STEPS_PER_PASS))
+    shares = (weights / weights.sum()).tolist()
+    mixed = " + ".join(f"{share}D * trail[{step}]" for step, share in enumerate(shares, start=1))
+    return trail.selectExpr("node", f"{mixed} AS visits")

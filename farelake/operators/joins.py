@@ -10,14 +10,19 @@ from farelake.workspace import checkpointed
 BROADCAST_LIMIT_SETTING = "spark.farelake.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 HOT_KEYS = 1_000
+_HASH_ENTRY_BYTES = 48
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` against the broadcast limit. This runs a job, so checkpoint a costly frame first."""
+    """Measure ``frame`` against the broadcast limit, reading no further than a frame within the limit could go.
+
+    This runs a job, so checkpoint a costly frame first.
+    """
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    slot_bytes = 8 * (len(frame.columns) + 1)
-    [[size]] = frame.selectExpr(f"sum(octet_length(CAST(struct(*) AS string)) + {slot_bytes})").collect()
-    return (size or 0) < limit
+    row_overhead = _HASH_ENTRY_BYTES + 8 * len(frame.columns)
+    sizes = frame.selectExpr(f"octet_length(CAST(struct(*) AS string)) + {row_overhead} AS bytes")
+    [[size]] = sizes.coalesce(1).limit(limit // row_overhead + 1).selectExpr("coalesce(sum(bytes), 0)").collect()
+    return size < limit
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:

@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
+def is_small(frame: DataFrame) -> bool:
+    """Whether, by the planner's estimate, ``frame`` is too small to give every core a split."""
+    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimated_bytes < frame.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+
+
 def spread_if_small(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Deal out, by ``keys``, an input too small to give every core a split. A larger one is left unshuffled.
+    """Deal a small input out to all cores by ``keys``. A larger one is left unshuffled.
 
     This pays when the work per row or per key is heavy, such as parsing text or opening an output file. Rows of
     different splits are kept apart, so a hot key is not gathered into one task.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if estimated_bytes >= cores * SMALLEST_SPLIT_BYTES:
-        return frame
-    return frame.repartition(cores, *keys, F.spark_partition_id())
+    return frame.repartition(cores, *keys, F.spark_partition_id()) if is_small(frame) else frame

@@ -22,4 +22,5 @@ def number_rows(rows: DataFrame, name: str, group: Sequence[str], block: Sequenc
     sizes = pieces.groupBy("_piece").agg(F.count("*").alias("_rows")).select("*", "_piece.*")
     offsets = sizes.select("_piece", total_before("_rows", group, block).alias("_offset"))
     numbered = pieces.withColumn(name, F.row_number().over(Window.partitionBy("_piece").orderBy(order)))
-    return numbered.join(offsets, "_piece").withColumn(name, F.expr(f"_offset + `{name}` - 1")).drop("_piece", "_offset")
+    shifted = numbered.join(offsets, "_piece").withColumn(name, F.expr(f"_offset + `{name}` - 1"))
+    return shifted.drop("_piece", "_offset")

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.csv_text import null_if_missing, split_fields
-from farelake.plans.ingest.deliveries import trip_downloads
 from farelake.sources.downloads import Downloads, open_downloads
 from farelake.sources.files import Folder, ScratchFolder
 from farelake.sources.inference import SQL_TYPES, infer_columns
 from farelake.sources.stored import StoredTable
+from farelake.sources.tables import trip_downloads
 from farelake.workspace import checkpointed, new_folder, run_together
 
 _FILE_KEY = "file_key"

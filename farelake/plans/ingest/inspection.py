@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.feeds import SERVICES, Service
 from farelake.functions.macros import literal
 from farelake.operators.combine import union_all
-from farelake.plans.ingest.deliveries import trip_downloads
 from farelake.sources.downloads import open_downloads
 from farelake.sources.file_names import FileNames, with_name_parts
 from farelake.sources.inference import infer_columns
+from farelake.sources.intake import Intake
 from farelake.sources.lake import Quarantine
-from farelake.sources.records import bind_trip_files, read_records
+from farelake.sources.tables import trip_downloads
 from farelake.workspace import new_folder, run_together
 
 
@@ -36,9 +36,7 @@ def quarantine_files(source: str, quarantine: Quarantine) -> None:
     """Set aside every line of the trip files that cannot be loaded, replacing those files' earlier entries."""
 
     def check(service: Service) -> None:
-        downloads = open_downloads(quarantine.spark, source, FileNames.of_trips([service]))
-        files = bind_trip_files(downloads.files, service)
-        quarantine.replace_files(service, read_records(downloads, files, service), files)
+        quarantine.replace_files(Intake.of_trips(quarantine.spark, source, service))
 
     run_together(quarantine.spark, *[partial(check, service) for service in SERVICES])
 

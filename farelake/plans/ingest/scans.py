@@ -5,29 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.feeds import FHV, GREEN, YELLOW, Service
 from farelake.months import MonthRange
 from farelake.plans.ingest.database_loads import in_file_order
-from farelake.plans.ingest.deliveries import check_deliveries, trip_downloads
 from farelake.sources.downloads import open_downloads
 from farelake.sources.file_names import FileNames
 from farelake.sources.inference import read_inferred
-from farelake.sources.records import bind_trip_files, read_records, valid
+from farelake.sources.intake import Intake
+from farelake.sources.records import valid
+from farelake.sources.tables import trip_downloads
 from farelake.workspace import checkpointed
 
 
 def scan_months(
-    spark: SparkSession, source: str, service: Service, months: MonthRange | None = None, times_by_position: bool = False
+    spark: SparkSession,
+    source: str,
+    service: Service,
+    months: MonthRange | None = None,
+    times_by_position: bool = False,
 ) -> DataFrame:
     """The valid records of a service's files, each with its file, line and month.
 
     Without ``months`` all files are read. With it, a month that has no acceptable file is an error.
     ``times_by_position`` takes the second and third columns as the times, whatever their names.
     """
-    downloads = open_downloads(spark, source, FileNames.of_trips([service], months))
-    files = bind_trip_files(downloads.files, service, times_by_position)
-    if months:
-        missing = [delivery.period for delivery in check_deliveries(files, service, months) if not delivery.loadable]
-        if missing:
-            raise FileNotFoundError(f"no {service.name} trip file for {', '.join(missing)} at {source}")
-    return valid(read_records(downloads, files, service))
+    intake = Intake.of_trips(spark, source, service, months, times_by_position)
+    if months and (missing := [delivery.period for delivery in intake.deliveries if not delivery.loadable]):
+        raise FileNotFoundError(f"no {service.name} trip file for {', '.join(missing)} at {source}")
+    return valid(intake.records)
 
 
 def scan_fhv_files(spark: SparkSession, data_dir: str) -> DataFrame:

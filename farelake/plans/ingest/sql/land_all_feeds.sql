@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT dataset, strftime(unnest(generate_series(DATE '2019-01-01', last_month, INTERVAL 1 MONTH)), '%Y-%m') AS period
+    SELECT dataset,
+           strftime(unnest(generate_series(DATE '2019-01-01', last_month, INTERVAL 1 MONTH)), '%Y-%m') AS period
     FROM (VALUES ('yellow', DATE '2021-08-01'), ('green', DATE '2021-08-01'), ('fhv', DATE '2019-12-01'))
         feeds(dataset, last_month)
     UNION ALL
@@ -12,7 +13,8 @@ WITH calendar AS (
     WHERE is_header
     GROUP BY ALL
 ), counts AS (
-    SELECT dataset, period, count(*) FILTER (reason IS NULL) AS landed, count(*) FILTER (reason <> 'bad_header') AS rejected
+    SELECT dataset, period, count(*) FILTER (reason IS NULL) AS landed,
+           count(*) FILTER (reason <> 'bad_header') AS rejected
     FROM {{ csv_records }}
     GROUP BY ALL
 )

@@ -1,5 +1,6 @@
 WITH calendar AS (
-    SELECT snapshot_date, lag(snapshot_date) OVER in_order AS previous_date, lead(snapshot_date) OVER in_order AS next_date
+    SELECT snapshot_date, lag(snapshot_date) OVER in_order AS previous_date,
+           lead(snapshot_date) OVER in_order AS next_date
     FROM (SELECT DISTINCT snapshot_date FROM zone_snapshots)
     WINDOW in_order AS (ORDER BY snapshot_date)
 ), marked AS (

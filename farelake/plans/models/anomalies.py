@@ -62,7 +62,8 @@ def score_anomalies(trips: DataFrame) -> DataFrame:
     small = fits_broadcast(norms)
     deviations = []
     for number, (name, signal) in enumerate(SIGNALS.items()):
-        norm = norms.where(f"signal = {number}").drop("signal").toDF(f"{name}_peers", f"{name}_median", f"{name}_spread")
+        columns = [f"{column} AS {name}_{column}" for column in ("peers", "median", "spread")]
+        norm = norms.where(f"signal = {number}").selectExpr(*columns)
         measured = join_lookup(measured, norm, [f"{name}_peers"], "left", small=small)
         deviation = f"abs({name}_value - {name}_median) / greatest({name}_spread, {signal.min_spread})"
         deviations.append(f"coalesce({deviation}, 0) AS {name}_deviation")

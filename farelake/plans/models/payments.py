@@ -30,7 +30,7 @@ def _lookup(values: dict[int, float], key: str, default: float) -> str:
 
 @dataclass(frozen=True)
 class TipModel:
-    """Tips as a rate of the bill. The rate is the median, which errs least in absolute terms, for bills of that size."""
+    """Tips as a rate of the bill: the median rate for bills of that size, which errs least in absolute terms."""
 
     usual_rate: float
     band_rates: dict[int, float]

@@ -22,9 +22,10 @@ PROFILE_PARTITIONS = 2
 
 def hourly_profiles(trips: DataFrame, zones: DataFrame, min_trips: int) -> DataFrame:
     """For each listed zone with enough pickups, its ``trips`` and their 24 ``shares`` by hour of the day."""
-    hours = trips.where("pickup_datetime IS NOT NULL").groupBy("pickup_locationid", F.hour("pickup_datetime").alias("hour"))
     per_zone = (
-        hours.count()
+        trips.where("pickup_datetime IS NOT NULL")
+        .groupBy("pickup_locationid", F.hour("pickup_datetime").alias("hour"))
+        .count()
         .groupBy("pickup_locationid")
         .agg(F.expr("sum(count) AS trips"), F.expr("map_from_entries(collect_list(struct(hour, count))) AS by_hour"))
     )
@@ -40,7 +41,10 @@ def cluster_profiles(profiles: DataFrame, clusters: int) -> DataFrame:
     laid_out = profiles.repartition(PROFILE_PARTITIONS, "locationid").sortWithinPartitions("locationid")
     profiles = checkpointed(laid_out.withColumn("features", array_to_vector("shares")))
     clusters = min(clusters, profiles.select("shares").distinct().count())
-    assigned = _best_fit(profiles, clusters).transform(profiles) if clusters > 1 else profiles.selectExpr("*", "0 AS prediction")
+    if clusters > 1:
+        assigned = _best_fit(profiles, clusters).transform(profiles)
+    else:
+        assigned = profiles.withColumn("prediction", F.lit(0))
     cluster_id = F.min("locationid").over(Window.partitionBy("prediction"))
     return assigned.select("locationid", "trips", cluster_id.alias("cluster_id"))
 

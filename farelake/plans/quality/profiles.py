@@ -16,7 +16,8 @@ def profile_numbers(trips: DataFrame) -> DataFrame:
     """
     cells = {"bigint": "'{0}', {0}, double(NULL)", "double": "'{0}', bigint(NULL), {0}"}
     numeric = [cells[sql_type].format(name) for name, sql_type in trips.dtypes if sql_type in cells]
-    values = trips.selectExpr("file_month", f"stack({len(numeric)}, {', '.join(numeric)}) AS (column_name, whole, real)")
+    stacked = f"stack({len(numeric)}, {', '.join(numeric)}) AS (column_name, whole, real)"
+    values = trips.selectExpr("file_month", stacked)
     counts = values.groupBy(values.columns).count().withColumn("value", F.expr("coalesce(real, double(whole))"))
     return counts.groupBy("file_month", "column_name").agg(
         F.expr("sum(count) AS row_count"),

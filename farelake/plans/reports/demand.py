@@ -56,8 +56,11 @@ def volume_trend(trips: DataFrame, services: Sequence[Service], first_day: date,
         .groupBy("service", day_of("pickup_datetime").alias("pickup_date"))
         .agg(F.count("*").alias("trips"))
     )
-    names = trips.sparkSession.range(1).select(F.explode(F.lit([service.name for service in services])).alias("service"))
-    calendar = names.select("service", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))).alias("pickup_date"))
+    calendar = (
+        trips.sparkSession.range(1, numPartitions=1)
+        .select(F.explode(F.lit([service.name for service in services])).alias("service"))
+        .withColumn("pickup_date", F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    )
     in_order = Window.partitionBy("service").orderBy("pickup_date")
     return (
         calendar.join(counted, ["service", "pickup_date"], "left")

@@ -50,7 +50,8 @@ def trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cab trip's distance, charges and total as exact decimals, for accounting."""
-    return staged_cab_trips(spark, data_dir).select("service", "pickup_datetime", "trip_distance", *CHARGES, "total_amount")
+    figures = ("trip_distance", *CHARGES, "total_amount")
+    return staged_cab_trips(spark, data_dir).select("service", "pickup_datetime", *figures)
 
 
 def trips_of_day(spark: SparkSession, data_dir: str, day: date = VOLUME_DAY) -> DataFrame:

@@ -1,2 +1,3 @@
-SELECT service, pickup_datetime, dropoff_datetime, datediff('second', pickup_datetime, dropoff_datetime) AS duration_seconds
+SELECT service, pickup_datetime, dropoff_datetime,
+       datediff('second', pickup_datetime, dropoff_datetime) AS duration_seconds
 FROM {{ staged_trips }}

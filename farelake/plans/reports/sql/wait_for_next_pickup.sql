@@ -4,7 +4,8 @@ FROM (
     SELECT d.dolocationid AS locationid, hour(d.tpep_dropoff_datetime)::INT AS dropoff_hour,
            datediff('second', d.tpep_dropoff_datetime, p.tpep_pickup_datetime) AS wait
     FROM yellow_trips d
-    ASOF LEFT JOIN yellow_trips p ON d.dolocationid = p.pulocationid AND d.tpep_dropoff_datetime < p.tpep_pickup_datetime
+    ASOF LEFT JOIN yellow_trips p
+        ON d.dolocationid = p.pulocationid AND d.tpep_dropoff_datetime < p.tpep_pickup_datetime
 )
 WHERE locationid IS NOT NULL AND dropoff_hour IS NOT NULL
 GROUP BY ALL

@@ -56,7 +56,8 @@ def pickups_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pickups_by(spark: SparkSession, data_dir: str, key: Column) -> DataFrame:
-    named = label_totals(pickups_per_zone(spark, data_dir), read_zones(spark, data_dir), ["borough", "zone"], ["pickup"])
+    pickups, zones = pickups_per_zone(spark, data_dir), read_zones(spark, data_dir)
+    named = label_totals(pickups, zones, ["borough", "zone"], ["pickup"])
     return named.groupBy(key).agg(F.sum("trips").alias("trips"))
 
 

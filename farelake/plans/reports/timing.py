@@ -34,7 +34,7 @@ def pickup_waits(trips: DataFrame) -> DataFrame:
 
     def trip_ends(end: str) -> DataFrame:
         known = trips.where(f"{end}_locationid IS NOT NULL AND {end}_datetime IS NOT NULL")
-        return known.select(F.col(f"{end}_locationid").alias("locationid"), to_seconds(f"{end}_datetime").alias("second"))
+        return known.select(f"{end}_locationid", to_seconds(f"{end}_datetime")).toDF("locationid", "second")
 
     group = ["locationid", "dropoff_hour"]
     hour = F.hour(from_seconds("second"))

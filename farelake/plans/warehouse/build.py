@@ -9,13 +9,13 @@ from farelake.feeds import CABS, GREEN, Service
 from farelake.functions.money import sum_money
 from farelake.months import MonthRange
 from farelake.operators.zones import label_totals
-from farelake.plans.ingest.deliveries import Delivery, trip_downloads
 from farelake.plans.ingest.landing import ALL_MONTHS, land_months
 from farelake.plans.warehouse.staging import CAB_VIEW, publish_cab_views, source_name
 from farelake.sources.catalog import NamedSources, new_database, register_stored_table, replace_partitioned_table
+from farelake.sources.intake import Delivery
 from farelake.sources.lake import Lake
 from farelake.sources.stored import check_row_count
-from farelake.sources.tables import read_trips
+from farelake.sources.tables import read_trips, trip_downloads
 from farelake.workspace import new_folder, run_together
 
 
@@ -58,7 +58,8 @@ def build_cab_warehouse(source: str, lake: Lake, database: str, months: MonthRan
     Each layer replaces what it held and is counted against the one before, so a rerun after a stop doubles nothing.
     """
     sources = NamedSources(database)
-    builds = run_together(lake.spark, *[partial(_build_source, service, source, lake, sources, months) for service in CABS])
+    jobs = [partial(_build_source, service, source, lake, sources, months) for service in CABS]
+    builds = run_together(lake.spark, *jobs)
     staged = publish_cab_views(lake.spark, sources, is_test_run=False)
     check_row_count(f"view {CAB_VIEW}", staged.count(), sum(row_count for _, row_count in builds))
     return [delivery for deliveries, _ in builds for delivery in deliveries]

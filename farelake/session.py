@@ -11,6 +11,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression costs more than planning these wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Let generated code be shared between jobs and streams instead of being compiled again for each.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 LOCAL_SETTINGS = {

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import ddl
 from farelake.functions.csv_text import is_blank, split_fields
 from farelake.operators.joins import broadcast_if_small, join_lookup
-from farelake.operators.layout import spread_if_small
+from farelake.operators.layout import is_small, spread_if_small
 from farelake.operators.numbering import total_before
 from farelake.sources.file_names import FileNames, decoded_path
 from farelake.sources.files import Folder
@@ -61,10 +61,12 @@ class LineArchive(Downloads):
 
     @cached_property
     def files(self) -> DataFrame:
-        # Bounding the line number first lets Parquet skip nearly all of the text.
-        starts = self._lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-        [[latest_start]] = starts.agg(F.max("line_no")).collect()
-        early = self._lines.where(f"line_no <= {latest_start or 0}")
+        early = self._lines
+        if not is_small(early):
+            # Bounding the line number first lets Parquet skip nearly all of the text.
+            starts = early.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+            [[latest_start]] = starts.agg(F.max("line_no")).collect()
+            early = early.where(f"line_no <= {latest_start or 0}")
         if self._names:
             early = early.where(self._names.matches("file_path"))
         first = early.groupBy("file_path").agg(

@@ -9,7 +9,13 @@ from farelake.sources.downloads import Downloads
 from farelake.sources.records import bind_headers, read_records, valid
 
 # The type in which each inferred type is stored.
-SQL_TYPES = {"empty": "string", "bigint": "bigint", "double": "double", "timestamp": "timestamp_ntz", "string": "string"}
+SQL_TYPES = {
+    "empty": "string",
+    "bigint": "bigint",
+    "double": "double",
+    "timestamp": "timestamp_ntz",
+    "string": "string",
+}
 
 # Each kind of value is a bit, so that the kinds seen in a column combine by OR in any order.
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8

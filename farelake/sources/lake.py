@@ -9,13 +9,14 @@ Trips are partitioned by the month of their file and never by pickup time. Files
 months, and replacing a month must not touch those months.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.feeds import ZONES, Feed, Service
 from farelake.sources.downloads import LINE_COLUMNS
+from farelake.sources.intake import Intake
 from farelake.sources.records import rejected
 from farelake.sources.stored import StoredTable
 
@@ -59,14 +60,19 @@ class Quarantine:
         columns = {"period": "string", "file_path": "string"}
         return StoredTable(self.spark, f"{self.root}/{feed.name}/files", columns, ["period"])
 
-    def replace_periods(self, feed: Feed, records: DataFrame, bound_files: DataFrame, periods: Iterable[str]) -> None:
-        """Replace all entries of the given periods with what a load of them left over."""
-        partitions = [[period] for period in periods]
-        self.records(feed).overwrite_partitions(rejected(records), partitions)
-        self.refused_files(feed).overwrite_partitions(bound_files.where("NOT accepted"), partitions)
-
-    def replace_files(self, feed: Feed, records: DataFrame, bound_files: DataFrame) -> None:
-        """Replace the entries of the given files, leaving those of other files alone."""
-        keys = bound_files.select("period", "file_path")
-        self.records(feed).upsert(rejected(records), keys)
-        self.refused_files(feed).upsert(bound_files.where("NOT accepted"), keys)
+    def replace_periods(self, intake: Intake) -> None:
+        """Replace all entries of the periods that ``intake`` has files for."""
+        periods = [[delivery.period] for delivery in intake.deliveries if delivery.files_found]
+        for table, entries in self._entries(intake):
+            table.overwrite_partitions(entries, periods)
+
+    def replace_files(self, intake: Intake) -> None:
+        """Replace the entries of the files of ``intake``, leaving those of other files alone."""
+        for table, entries in self._entries(intake):
+            table.upsert(entries, intake.files.select("period", "file_path"))
+
+    def _entries(self, intake: Intake) -> Iterator[tuple[StoredTable, DataFrame]]:
+        yield self.records(intake.feed), rejected(intake.records)
+        refused_files = self.refused_files(intake.feed)
+        if any(delivery.files_refused for delivery in intake.deliveries) or refused_files.exists():
+            yield refused_files, intake.files.where("NOT accepted")

@@ -3,6 +3,7 @@
 import json
 import logging
 import re
+import secrets
 from collections.abc import Callable, Iterable, Sequence
 from functools import cached_property
 
@@ -105,7 +106,9 @@ class StoredTable:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).save(self.path, mode="append")
+        # Under the usual attempt number, the commit would also publish task output that a killed job left behind.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(rows).options(**attempt).save(self.path, mode="append")
 
     def overwrite_partitions(self, rows: DataFrame, partitions: Iterable[Partition] = ()) -> None:
         """Replace the partitions that ``rows`` belong to, and empty those of ``partitions`` that get no rows."""

@@ -1,4 +1,4 @@
-"""The typed Parquet tables of a data folder, each stored as ``NAME.parquet``."""
+"""The Parquet tables of a data folder, each stored as ``NAME.parquet``."""
 
 from collections.abc import Sequence
 
@@ -19,6 +19,16 @@ def trips_path(data_dir: str, service: Service) -> str:
     return table_path(data_dir, f"{service.name}_trips")
 
 
+def trip_downloads(data_dir: str) -> str:
+    """The line archive of the downloaded trip files."""
+    return table_path(data_dir, "trip_file_lines")
+
+
+def zone_download(data_dir: str) -> str:
+    """The line archive of the newest download of the zone lookup."""
+    return table_path(data_dir, "zone_file_lines")
+
+
 def trip_columns(service: Service) -> Columns:
     """A service's columns, and the month named by the file that each row came in."""
     return {**service.columns, "file_month": "date"}

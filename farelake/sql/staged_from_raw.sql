@@ -20,8 +20,9 @@ SELECT service,
        improvement_surcharge::TEXT::DECIMAL(38, 9) AS improvement_surcharge,
        total_amount::TEXT::DECIMAL(38, 9) AS total_amount,
        payment_type,
-       if(payment_type > 0, ['Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown', 'Voided trip'][payment_type], NULL)
-           AS payment_type_description,
+       if(payment_type > 0,
+          ['Credit card', 'Cash', 'No charge', 'Dispute', 'Unknown', 'Voided trip'][payment_type],
+          NULL) AS payment_type_description,
        congestion_surcharge::TEXT::DECIMAL(38, 9) AS congestion_surcharge,
        file_month
 FROM raw

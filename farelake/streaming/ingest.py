@@ -12,12 +12,11 @@ from farelake.feeds import CABS, Service, service_named
 from farelake.functions.money import sum_money
 from farelake.months import MonthRange
 from farelake.operators.combine import union_all
-from farelake.plans.ingest.deliveries import found_deliveries, log_failures
 from farelake.plans.ingest.landing import ALL_MONTHS
-from farelake.sources.downloads import CsvFolder
 from farelake.sources.file_names import FileNames, delivered_path, with_name_parts
+from farelake.sources.intake import Intake
 from farelake.sources.lake import SOURCE_MONTH, SOURCE_PERIOD, Lake
-from farelake.sources.records import bind_trip_files, read_records, valid
+from farelake.sources.records import valid
 from farelake.streaming.batches import ANY_AGE, FILES_PER_BATCH, UNTIL_CAUGHT_UP, Trigger, start
 from farelake.workspace import cached, run_together
 
@@ -54,14 +53,12 @@ def ingest_arrivals(
     return start(arrivals, load, f"{lake.root}/ingest/{'_'.join(service.name for service in services)}", trigger)
 
 
-def load_files(service: Service, source: str, paths: Sequence[str], lake: Lake) -> None:
+def load_files(service: Service, source: str, paths: list[str], lake: Lake) -> None:
     """Add some of a service's files under ``source`` to the lake, replacing what it holds from those very files."""
-    downloads = CsvFolder(lake.spark, source, only=paths)
-    files = bind_trip_files(downloads.files, service)
-    log_failures(found_deliveries(files))
-    with cached(read_records(downloads, files, service)) as records:
-        lake.trips(service).upsert(valid(records), files.select(*SOURCE_MONTH, "file_path"))
-        lake.quarantine.replace_files(service, records, files)
+    intake = Intake.of_trip_files(lake.spark, source, service, paths)
+    with cached(intake.records):
+        lake.trips(service).upsert(valid(intake.records), intake.files.select(*SOURCE_MONTH, "file_path"))
+        lake.quarantine.replace_files(intake)
 
 
 def landed_files(lake: Lake) -> DataFrame:
@@ -78,7 +75,8 @@ def landed_files(lake: Lake) -> DataFrame:
         )
         for service in CABS
     )
-    return per_file.groupBy(F.expr(f"{delivered_path('file_path')} AS file_path"), "service", F.expr(SOURCE_PERIOD)).agg(
+    delivered = per_file.withColumn("file_path", F.expr(delivered_path("file_path")))
+    return delivered.groupBy("file_path", "service", F.expr(SOURCE_PERIOD)).agg(
         F.sum("trips").alias("trips"),
         F.min("first_pickup").alias("first_pickup"),
         F.max("last_pickup").alias("last_pickup"),

@@ -24,7 +24,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """The same columns, types and rows, in any order. Doubles may differ in their last digits."""
     found, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert found.column_names == expected.column_names
+    assert found.schema.types == expected.schema.types
     assert found.num_rows == expected.num_rows
     doubles = [field.name for field in found.schema if pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in sorted(found.column_names, key=lambda name: name in doubles)]

@@ -54,7 +54,16 @@ ODD_FIELDS = ["x", " 1", "1 ", "1e3", "NaN", "--1", ".", "2.5", "-2.5", ".50", "
 ODD_FIELDS += ["9223372036854775807", "9223372036854775808", "2019-02-30 00:00:00", "2019-03-01", "2019-3-1 1:00:00"]
 ODD_LINES = ["", "   ", "\t", "1,2", "~#~#"]
 ERROR_PAGE = ["<html>", "<body>Not found</body>"]
-ZONE_FILE = ['"Zone","LOCATIONID",note,Borough', '"A, ""B""",1,x,N/A', "", "NA,2.5,,South ", "C,one,,", "D,4", ",,,", "E,1,,"]
+ZONE_FILE = [
+    '"Zone","LOCATIONID",note,Borough',
+    '"A, ""B""",1,x,N/A',
+    "",
+    "NA,2.5,,South ",
+    "C,one,,",
+    "D,4",
+    ",,,",
+    "E,1,,",
+]
 
 
 def _trips(rng: random.Random, service: Service, count: int) -> list[dict]:

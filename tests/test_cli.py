@@ -23,7 +23,7 @@ def test_queries_can_be_listed_shown_and_written(spark, tmp_path, odd_data, caps
     assert f"|{spark.read.parquet(str(tmp_path / 'out')).first().trips} " in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("arguments", [["query", "--name", "nonsense", "--data", "x"], ["land-year", "--service", "blue"]])
+@pytest.mark.parametrize("arguments", [["query", "--name", "nonsense", "--data", "x"], ["land-year"]])
 def test_wrong_arguments_are_refused(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)

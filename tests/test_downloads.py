@@ -8,13 +8,12 @@ from datetime import datetime
 
 import pytest
 
-from farelake.feeds import FHV, SERVICES, YELLOW
+from farelake.feeds import FHV, YELLOW
 from farelake.months import MonthRange
 from farelake.plans.ingest.scans import scan_green_files_inferred, scan_months
 from farelake.sources.downloads import LINE_COLUMNS, open_downloads
-from farelake.sources.file_names import FileNames
 from farelake.sources.inference import read_inferred
-from farelake.sources.records import bind_trip_files, read_records
+from farelake.sources.intake import Intake
 from tests.building import write_csv, write_parquet
 from tests.comparing import bag, rows_of
 from tests.odd_data import odd_csv_files
@@ -30,8 +29,8 @@ def test_a_folder_and_an_archive_of_the_same_files_give_the_same_records(spark,
     lines = [(path.replace("é", "e"), n, text) for path, texts in files.items() for n, text in enumerate(texts)]
     sources = [str(tmp_path / "downloads"), write_parquet(tmp_path / "lines.parquet", LINE_COLUMNS, lines)]
     from_folder, from_archive = (
-        rows_of(read_records(downloads, bind_trip_files(downloads.files, YELLOW), YELLOW), *LINE_COLUMNS, *YELLOW.columns)
-        for downloads in (open_downloads(spark, source, FileNames.of_trips(SERVICES)) for source in sources)
+        rows_of(Intake.of_trips(spark, source, YELLOW).records, *LINE_COLUMNS, "reason", *YELLOW.columns)
+        for source in sources
     )
     assert from_folder == from_archive
     assert from_folder.total() > 100
@@ -58,11 +57,12 @@ def test_a_scan_that_is_split_differently_fails_instead_of_misnumbering(spark, t
 
 
 def test_odd_paths_line_ends_and_spark_exports(spark, tmp_path):
-    write_csv(tmp_path / "a b+c%[1]" / "fhv_tripdata_2019-01.csv", f"﻿{HEADER}\r", f"B1,{TIME},1\r")
+    write_csv(tmp_path / "a b+c%[1]" / "fhv_tripdata_2019-01.csv", f"\ufeff{HEADER}\r", f"B1,{TIME},1\r")
     export = tmp_path / "deep" / "er" / "fhv_tripdata_2019-02.csv"
     write_csv(export / "part-00000.csv", HEADER, f"B2,{TIME},2")
     (export / "part-00001.csv.gz").write_bytes(gzip.compress(f"pulocationid,pickup_datetime\n3,{TIME}".encode()))
-    assert rows_of(scan_months(spark, str(tmp_path), FHV), "file_path", "period", "dispatching_base_num", "pulocationid") == bag(
+    records = scan_months(spark, str(tmp_path), FHV)
+    assert rows_of(records, "file_path", "period", "dispatching_base_num", "pulocationid") == bag(
         ("a b+c%[1]/fhv_tripdata_2019-01.csv", "2019-01", "B1", 1),
         ("deep/er/fhv_tripdata_2019-02.csv/part-00000.csv", "2019-02", "B2", 2),
         ("deep/er/fhv_tripdata_2019-02.csv/part-00001.csv.gz", "2019-02", None, 3),
@@ -86,7 +86,9 @@ def test_inferred_types_fit_every_file(spark, tmp_path):
         "none": "string",
         "reason": "string",
     }
-    assert rows_of(records) == bag((3_000_000_000, 1.0, datetime(2019, 1, 5, 10), None, None), (2, 1.5, None, None, "late"))
+    assert rows_of(records) == bag(
+        (3_000_000_000, 1.0, datetime(2019, 1, 5, 10), None, None), (2, 1.5, None, None, "late")
+    )
 
 
 def test_inferred_scan_keeps_every_well_formed_green_record(spark, odd_data):

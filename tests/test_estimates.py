@@ -35,7 +35,10 @@ def test_sketches_stay_small_and_a_month_can_be_stored_again(spark, tmp_path):
     sketches = estimates.sketch_table(spark, str(tmp_path))
     for month, base in (("01", "string(id)"), ("02", "string(id)"), ("02", "''"), ("03", "string(NULL)")):
         trips = spark.range(200_000).selectExpr(
-            f"DATE '2020-{month}-01' AS file_month", f"{base} AS dispatching_base_num", "1 pulocationid", "2 dolocationid"
+            f"DATE '2020-{month}-01' AS file_month",
+            f"{base} AS dispatching_base_num",
+            "1 AS pulocationid",
+            "2 AS dolocationid",
         )
         estimates.store_base_sketches(trips, sketches)
     bases = {row.period: row.bases for row in estimates.estimate_bases(sketches.read()).collect()}

@@ -87,7 +87,7 @@ def test_money_sums_are_exact_and_null_without_amounts(evaluate):
 def test_fields_split_as_a_csv_writer_joined_them(evaluate):
     rng = random.Random(5)
     records = [
-        ["".join(rng.choices('a ,"é\\$1🚕 ', k=rng.randint(0, 5))) for _ in range(rng.randint(1, 6))]
+        ["".join(rng.choices('a ,"é\\$1🚕\u2028', k=rng.randint(0, 5))) for _ in range(rng.randint(1, 6))]
         for _ in range(500)
     ]
     records.append(['long, "quoted" ' * 50_000, ""])
@@ -117,7 +117,9 @@ def test_times_must_be_real_and_fully_written(check):
 def test_clock_ignores_the_session_time_zone(spark, time):
     moment = datetime.fromisoformat(time)
     times = frame(spark, {"x": "timestamp_ntz"}, [[time]]).withColumn("s", clock.to_seconds("x"))
-    found = times.select("s", clock.from_seconds("s"), clock.hour_start("x"), clock.month_of("x"), clock.iso_weekday("x"))
+    found = times.select(
+        "s", clock.from_seconds("s"), clock.hour_start("x"), clock.month_of("x"), clock.iso_weekday("x")
+    )
     assert tuple(found.first()) == (
         (moment - datetime(1970, 1, 1)).total_seconds(),
         moment,

@@ -35,7 +35,8 @@ def test_relanding_a_month_replaces_only_that_month(source, lake):
 
     assert _landed(lake) == bag((1, "A"), (2, "C"), (2, "stray"))
     assert data_files(lake.trips(FHV).location(Month(2019, 1))) == january_files
-    assert rows_of(lake.quarantine.records(FHV).read(), "period", "line_no", "reason") == bag(("2019-01", 2, "bad_timestamp"))
+    quarantined = lake.quarantine.records(FHV).read()
+    assert rows_of(quarantined, "period", "line_no", "reason") == bag(("2019-01", 2, "bad_timestamp"))
 
 
 def test_an_empty_month_is_cleared_but_a_failed_one_is_kept(source, lake, caplog):

@@ -50,15 +50,18 @@ def test_an_issue_changes_just_the_days_it_affects(spark, tmp_path):
     for issue in (newer, newer, older):
         revenue.apply_issues(frame(spark, REISSUE_COLUMNS, issue))
         assert rows_of(revenue.read()) == bag(
-            (date(2020, 1, 31), 1, Decimal(10), 1.0), (date(2020, 5, 5), 1, Decimal(10), 3.0), (None, 1, Decimal(10), None)
+            (date(2020, 1, 31), 1, Decimal(10), 1.0),
+            (date(2020, 5, 5), 1, Decimal(10), 3.0),
+            (None, 1, Decimal(10), None),
         )
     assert data_files(revenue.summary.location(["2020-05-01"])) == may_files
 
 
 def test_zone_history_is_the_same_when_snapshots_are_merged_in_steps_and_again(spark, tmp_path, odd_data):
     history = zone_dimension.history_table(spark, str(tmp_path))
+    snapshots = read_zone_snapshots(spark, odd_data)
     for condition in ("<= '2019-03-10'", "= '2019-04-01'", "= '2019-04-01'", "> '2019-01-01'", "= '2019-03-10'"):
-        zone_dimension.merge_snapshots(history, read_zone_snapshots(spark, odd_data).where(f"snapshot_date {condition}"))
+        zone_dimension.merge_snapshots(history, snapshots.where(f"snapshot_date {condition}"))
     assert_matches_sql(history.read().drop("last_seen"), expected_sql(zone_dimension.zone_history), odd_data)
 
 
@@ -99,5 +102,6 @@ def test_drifted_months_are_rewritten_to_the_declared_schema(spark, tmp_path):
 
     repair.unify_types(table)
 
-    assert rows_of(spark.read.parquet(table.path, mergeSchema=True)) == {(1, 0.5, 1): 2, (2, None, 2): 2, (3, None, 3): 2}
+    as_one_table = spark.read.parquet(table.path, mergeSchema=True)
+    assert rows_of(as_one_table) == {(1, 0.5, 1): 2, (2, None, 2): 2, (3, None, 3): 2}
     assert Path(table.location([1]), "part-0.parquet").exists()

@@ -64,7 +64,8 @@ def test_durations_are_predicted_better_than_by_their_mean(spark, small_data, le
 def test_predictions_stay_finite_with_absurd_input_and_little_to_learn(spark, tmp_path, learned_rows):
     usual = trip(YELLOW, "2021-01-01 10:00", "2021-01-01 10:10", payment_type=1, fare_amount=5.0, tip_amount=1.0)
     absurd = {"fare_amount": 1.7e308, "extra": 1.7e308, "tip_amount": 1.7e308, "trip_distance": 1e300}
-    rows = [usual | {"trip_distance": 2.0}, usual | absurd, usual | absurd, usual | {"trip_distance": -1.0, "extra": -99.0}]
+    negative = {"trip_distance": -1.0, "extra": -99.0}
+    rows = [usual | {"trip_distance": 2.0}, usual | absurd, usual | absurd, usual | negative]
     earlier = [row | {"file_month": "2020-01-01"} for row in rows[:learned_rows]]
     data_dir = write_data_folder(tmp_path, yellow_trips=earlier + rows)
     for query, column, low, high in (
@@ -100,7 +101,8 @@ def test_zone_clusters_are_settled_tight_and_repeatable(spark, small_data, yello
 def test_there_are_no_more_clusters_than_different_profiles(spark, tmp_path, hours, expected):
     trips = [trip(YELLOW, f"2021-01-01 {hour:02d}:00", pulocationid=zone) for zone, hour in enumerate(hours, 1)]
     zones = [{"locationid": zone} for zone in (1, 2, 3)]
-    clusters = rhythm.cluster_zones_by_rhythm(spark, write_data_folder(tmp_path, yellow_trips=trips * 20, taxi_zones=zones))
+    data_dir = write_data_folder(tmp_path, yellow_trips=trips * 20, taxi_zones=zones)
+    clusters = rhythm.cluster_zones_by_rhythm(spark, data_dir)
     assert [row.cluster_id for row in sorted(clusters.collect())] == expected
 
 

@@ -38,7 +38,8 @@ def test_broadcast_check_counts_bytes_and_not_just_rows(spark, set_conf):
 def test_rows_are_numbered_across_blocks_without_gaps(spark):
     rng = random.Random(2)
     rows = [(group, line // 7, line) for group in ("a", None) for line in rng.sample(range(200), 60)]
-    numbered = number_rows(frame(spark, {"g": "string", "block": "int", "line": "int"}, rows), "n", ["g"], ["block"], "line")
+    lines = frame(spark, {"g": "string", "block": "int", "line": "int"}, rows)
+    numbered = number_rows(lines, "n", ["g"], ["block"], "line")
     expected = [(g, line, sum(other == g and earlier < line for other, _, earlier in rows)) for g, _, line in rows]
     assert rows_of(numbered, "g", "line", "n") == Counter(expected)
 
@@ -53,8 +54,8 @@ def test_order_statistics_are_exact_for_hot_and_tiny_groups(spark):
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
     values = frame(spark, {"g": "string", "v": "double"}, rows)
 
-    ranked = values_at_ranks(values, ["g"], "v", {"low": "1", "median": MEDIAN, "p90": nearest_rank(9, 10), "high": "n"})
-    for group, n, *found in ranked.collect():
+    ranks = {"low": "1", "median": MEDIAN, "p90": nearest_rank(9, 10), "high": "n"}
+    for group, n, *found in values_at_ranks(values, ["g"], "v", ranks).collect():
         in_order = sorted(groups[group])
         assert n == len(in_order)
         assert found == [in_order[position - 1] for position in (1, math.ceil(n / 2), math.ceil(9 * n / 10), n)]

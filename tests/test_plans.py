@@ -29,13 +29,16 @@ def test_single_trips_meet_the_zone_lookup_without_a_shuffle(spark, tiny_data):
 
 
 @pytest.mark.parametrize(
-    "query", [headlines.headline_answers, timing.wait_for_next_pickup, timing.peak_concurrent_trips, timing.route_travel_times]
+    "query",
+    [headlines.headline_answers, timing.wait_for_next_pickup, timing.peak_concurrent_trips, timing.route_travel_times],
 )
 def test_reports_use_no_cross_join_and_no_python_worker(spark, tiny_data, query):
     assert not re.search("Cartesian|NestedLoop|Python|InPandas", plan_of(query(spark, tiny_data)))
 
 
-@pytest.mark.parametrize("query", [headlines.largest_tip_per_day, headlines.popular_destinations, headlines.priciest_zone_pairs])
+@pytest.mark.parametrize(
+    "query", [headlines.largest_tip_per_day, headlines.popular_destinations, headlines.priciest_zone_pairs]
+)
 def test_rankings_come_largest_first_with_nulls_on_top(spark, odd_data, query):
     measures = [float("inf") if row[-1] is None else row[-1] for row in query(spark, odd_data).collect()]
     assert len(measures) > 2

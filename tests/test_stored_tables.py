@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelake.sources.stored import RowCountMismatch, StoredTable, empty_frame
-from tests.building import data_files, frame
+from tests.building import data_files, frame, write_parquet
 from tests.comparing import bag, rows_of
 
 COLUMNS = {"key": "string", "n": "int", "part": "int"}
@@ -48,6 +48,13 @@ def test_overwrite_drops_old_partitions_even_if_the_session_prefers_dynamic_mode
     assert rows_of(table.read()) == bag(("z", 9, 7))
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, table):
+    left_behind = Path(table.path, "_temporary", "0", "task_202101010000_0001_m_000000", "part=2", "part-0.parquet")
+    write_parquet(left_behind, {"key": "string", "n": "int"}, [("z", 9)])
+    table.append(frame(spark, COLUMNS, [("z", 9, 2)]))
+    assert rows_of(table.read()) == bag(*ROWS, ("z", 9, 2))
+
+
 def test_upsert_updates_inserts_and_deletes_and_can_be_repeated(spark, table):
     rows = frame(spark, COLUMNS, [("a", 5, 1), ("d", 6, 3)])
     keys = frame(spark, {"key": "string", "part": "int"}, [("a", 1), ("d", 3), (None, None)])

@@ -58,7 +58,7 @@ def feed_in_two_batches(spark, tmp_path, odd_data, stopped_before_commit):
 
     def run(job) -> None:
         def start_job():
-            return job({service: read_trip_stream(spark, str(tmp_path / service.name), service) for service in SERVICES})
+            return job({feed: read_trip_stream(spark, str(tmp_path / feed.name), feed) for feed in SERVICES})
 
         deliver(0)
         start_job().awaitTermination()
@@ -97,7 +97,8 @@ def test_daily_tips(spark, odd_data, target, feed_in_two_batches):
 
 
 def test_zone_pair_prices(spark, odd_data, target, feed_in_two_batches):
-    feed_in_two_batches(lambda streams: totals.track_zone_pair_prices(streams[YELLOW], read_zones(spark, odd_data), target))
+    zones = read_zones(spark, odd_data)
+    feed_in_two_batches(lambda streams: totals.track_zone_pair_prices(streams[YELLOW], zones, target))
     stored = totals.prices_table(spark, target).read().drop("priced", "revenue", "shard")
     assert_matches_sql(stored, expected_sql(totals.stream_zone_pair_prices), odd_data)
 
@@ -134,7 +135,8 @@ def test_each_csv_file_is_loaded_once(tmp_path, lake, stopped_before_commit):
     stopped_before_commit(start_job)
     start_job().awaitTermination()
 
-    assert rows_of(landed_files(lake), "file_path", "trips") == bag((f"backfilled/{name}", 1), (f"old [copy] 100%/{name}", 2))
+    landed = rows_of(landed_files(lake), "file_path", "trips")
+    assert landed == bag((f"backfilled/{name}", 1), (f"old [copy] 100%/{name}", 2))
     assert rows_of(lake.quarantine.records(YELLOW).read(), "reason") == {"bad_timestamp": 2}
     assert rows_of(lake.quarantine.refused_files(GREEN).read(), "file_path") == bag("green_tripdata_2019-02.csv")
     files = data_files(lake.root)
