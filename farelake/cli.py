@@ -30,6 +30,7 @@ _OPTIONS = {
     "last": {"type": Month.parse, "metavar": "YYYY-MM", "help": "the last month (default: the latest published)"},
     "month": {"type": Month.parse, "required": True, "metavar": "YYYY-MM"},
     "run-month": {"type": Month.parse, "metavar": "YYYY-MM", "help": "the last cab month (default: this month)"},
+    "only": {"type": Month.parse, "metavar": "YYYY-MM", "help": "bring just this month up to date"},
     "year": {"type": int, "required": True},
     "source": {"required": True, "help": "a folder of CSV files, one file, or a Parquet line archive"},
     "zones": {"required": True, "help": "the zone lookup's CSV file"},
@@ -122,11 +123,12 @@ def _check_headers(spark, args):
     return inspection.header_drift(spark, args.source).where("reordered OR missing_columns || extra_columns != ''")
 
 
-@_command("build-cabs", "source", "lake", "database")
+@_command("build-cabs", "source", "lake", "database", "only")
 def _build_cabs(spark, args):
     """Take the cab files through the lake and the warehouse to the staging views."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {args.database}")
-    return build.build_cab_warehouse(args.source, Lake(spark, args.lake), args.database)
+    only = MonthRange(args.only, args.only) if args.only else None
+    return build.build_cab_warehouse(args.source, Lake(spark, args.lake), args.database, only)
 
 
 @_command("build-fhv", "source", "database", "wildcard")

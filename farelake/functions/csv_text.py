@@ -5,8 +5,6 @@ These feeds change their column order from month to month and need strict values
 taken apart with the expressions below.
 """
 
-from collections.abc import Sequence
-
 from farelake.functions.macros import literal
 
 # The spellings of a missing value.
@@ -34,8 +32,8 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
-def null_if_missing(field: str, null_tokens: Sequence[str] = NULL_TOKENS) -> str:
-    return f"if({field} IN ({', '.join(map(literal, null_tokens))}), NULL, {field})"
+def null_if_missing(field: str) -> str:
+    return f"if({field} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {field})"
 
 
 def is_number(text: str) -> str:

@@ -3,30 +3,51 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.joins import broadcast_if_small
-from farelake.workspace import checkpointed
+from farelake.operators.joins import fits_broadcast
+from farelake.workspace import written
+
+HOPS_PER_PASS = 3
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """For each ``source`` and other ``target`` that it reaches, the least ``distance`` and the fewest ``hops`` for it.
 
-    Weights are positive integers. Each pass extends only the paths that the pass before improved. Distance and hops
-    are packed into one number, so that the best path is a plain minimum, which tasks take before they shuffle.
+    Weights are positive integers. Distance and hops are packed into one cost, so that the best path is a plain
+    minimum. Each source is searched on its own: as long as the edges fit a broadcast, paths are partitioned by source
+    and a pass extends them by several hops without a shuffle.
     """
-    edges = checkpointed(edges.where("source != target"))
+    edges = written(edges.where("source != target"))
+    small = fits_broadcast(edges)
     hop_limit = edges.select("source").distinct().count() + 2
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     paths = edges.selectExpr("source", "target", f"weight * {hop_limit} + 1 AS cost", "true AS improved")
-    onward = broadcast_if_small(paths.selectExpr("source AS target", "target AS beyond", "cost AS further"))
     while not paths.where("improved").isEmpty():
-        extended = paths.where("improved").join(onward, "target").where("source != beyond")
-        candidates = extended.selectExpr("source", "beyond AS target", "cost + further AS cost", "NULL AS known")
-        best = (
-            paths.selectExpr("source", "target", "cost", "cost AS known")
-            .unionByName(candidates)
-            .groupBy("source", "target")
-            .agg(F.expr("min(cost) AS cost"), F.expr("NOT min(cost) <=> min(known) AS improved"))
-        )
-        paths = checkpointed(best)
+        # An edge for which a detour is known to be faster cannot be part of any shortest path.
+        onward = _onward(paths.where(f"mod(cost, {hop_limit}) = 1"))
+        paths = paths.repartition(cores, "source")
+        for _ in range(HOPS_PER_PASS):
+            paths = _extend(paths, F.broadcast(onward) if small else onward)
+        paths = written(paths)
     return paths.selectExpr(
         "source", "target", f"cost DIV {hop_limit} AS distance", f"int(mod(cost, {hop_limit})) AS hops"
     )
+
+
+def _onward(edges: DataFrame) -> DataFrame:
+    """The ways on from each node, including that of staying there for free."""
+    staying = edges.selectExpr("source AS via", "source AS beyond", "0L AS further").distinct()
+    return staying.union(edges.select("source", "target", "cost"))
+
+
+def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    """Try one more hop after each path that the last one improved, and keep the best path to every target."""
+    return (
+        paths.join(onward, F.expr("if(improved, target, NULL) = via"), "left")
+        .where("NOT source <=> beyond")
+        .groupBy("source", F.coalesce("beyond", "target").alias("target"))
+        .agg(
+            F.expr("min(cost + coalesce(further, 0)) AS cost"),
+            F.expr("min(if(further > 0, NULL, cost)) AS known"),
+        )
+        .selectExpr("source", "target", "cost", "NOT cost <=> known AS improved")
+    )

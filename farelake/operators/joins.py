@@ -14,14 +14,10 @@ _HASH_ENTRY_BYTES = 48
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Measure ``frame`` against the broadcast limit, reading no further than a frame within the limit could go.
-
-    This runs a job, so checkpoint a costly frame first.
-    """
+    """Measure ``frame`` against the broadcast limit. This runs a job, so checkpoint a costly frame first."""
     limit = int(frame.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_overhead = _HASH_ENTRY_BYTES + 8 * len(frame.columns)
-    sizes = frame.selectExpr(f"octet_length(CAST(struct(*) AS string)) + {row_overhead} AS bytes")
-    [[size]] = sizes.coalesce(1).limit(limit // row_overhead + 1).selectExpr("coalesce(sum(bytes), 0)").collect()
+    row_bytes = f"octet_length(CAST(struct(*) AS string)) + {_HASH_ENTRY_BYTES + 8 * len(frame.columns)}"
+    [[size]] = frame.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
     return size < limit
 
 

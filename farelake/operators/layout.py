@@ -7,17 +7,16 @@ from pyspark.sql import functions as F
 SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
-def is_small(frame: DataFrame) -> bool:
-    """Whether, by the planner's estimate, ``frame`` is too small to give every core a split."""
+def busy_share(frame: DataFrame) -> float:
+    """The share of all cores that a scan of ``frame`` would keep busy, by the planner's estimate of its size."""
     estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return estimated_bytes < frame.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+    enough = frame.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
+    return min(estimated_bytes, enough) / enough
 
 
-def spread_if_small(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Deal a small input out to all cores by ``keys``. A larger one is left unshuffled.
+def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
+    """Deal the rows out to all cores by ``keys``, keeping those of different splits apart.
 
-    This pays when the work per row or per key is heavy, such as parsing text or opening an output file. Rows of
-    different splits are kept apart, so a hot key is not gathered into one task.
+    For a small input this pays when the work per row or per key is heavy, such as parsing text or opening a file.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *keys, F.spark_partition_id()) if is_small(frame) else frame
+    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys, F.spark_partition_id())

@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.operators.joins import broadcast_if_small, join_null_safe
 from farelake.operators.numbering import total_before
+from farelake.workspace import checkpointed
 
-BUCKETS_PER_E_FOLD = 16
+BUCKETS_PER_E_FOLD = 8
 
 
 def nearest_rank(numerator: int, denominator: int) -> str:
@@ -31,22 +33,20 @@ def values_at_ranks(
     stands for ``weight`` values.
     """
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr(f"sum({weight}) AS _count"))
-    bucket = F.expr(f"bigint(signum({value}) * log1p(abs(double({value}))) * {BUCKETS_PER_E_FOLD}) AS _bucket")
-    histogram = counts.select(F.struct(*group, bucket).alias("_block"), value, "_count")
-
-    buckets = histogram.groupBy("_block").agg(F.sum("_count").alias("_size")).select("*", "_block.*")
-    placed = buckets.select(
-        "_block",
-        "_size",
-        total_before("_size", group, ["_bucket"]).alias("_before"),
-        F.sum("_size").over(Window.partitionBy(*group)).alias("n"),
+    bucket = f"bigint(signum({value}) * log1p(abs(double({value}))) * {BUCKETS_PER_E_FOLD})"
+    histogram = checkpointed(counts.withColumn("_bucket", F.expr(bucket)))
+    block = [*group, "_bucket"]
+
+    buckets = histogram.groupBy(block).agg(F.sum("_count").alias("_size"))
+    placed = buckets.withColumns(
+        {"_before": total_before("_size", group, ["_bucket"]), "n": F.sum("_size").over(Window.partitionBy(*group))}
     )
     wanted = placed.where(" OR ".join(f"({rank}) BETWEEN _before + 1 AND _before + _size" for rank in ranks.values()))
 
-    ordered = histogram.join(wanted, "_block").withColumn("_earlier", total_before("_count", ["_block"], [value]))
-    reached = ordered.selectExpr("_block.*", "n", value, "_before + _earlier + _count AS _reached")
+    candidates = join_null_safe(histogram, broadcast_if_small(checkpointed(wanted)), block)
+    reached = F.col("_before") + total_before("_count", block, [value]) + F.col("_count")
     picks = [F.expr(f"min(if(_reached >= ({rank}), {value}, NULL)) AS {name}") for name, rank in ranks.items()]
-    return reached.groupBy(*group, "n").agg(*picks)
+    return candidates.withColumn("_reached", reached).groupBy(*group, "n").agg(*picks)
 
 
 def interpolated_percentiles(

@@ -34,11 +34,14 @@ def daily_peaks(intervals: DataFrame, key: str, start: str, end: str) -> DataFra
         .withColumn("day", F.expr(_day("second")))
     )
     so_far = Window.partitionBy(key, "day").orderBy("second").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One number that orders by the count and then by earliness, so that a plain maximum finds both.
+    standing = f"open * {SECONDS_PER_DAY} - pmod(second, {SECONDS_PER_DAY})"
     return (
         seconds.withColumn("open", F.sum("step").over(so_far))
         .where("starts")
         .groupBy(key, "day")
-        .agg(F.expr("max(open) AS peak"), F.expr("max_by(second, struct(open, -second)) AS second"))
+        .agg(F.expr("max(open) AS peak"), F.expr(f"max({standing}) AS standing"))
+        .selectExpr(key, "peak", f"(day + peak) * {SECONDS_PER_DAY} - standing AS second")
     )
 
 

@@ -74,11 +74,9 @@ def _write_layout(
     lines: StoredTable, scratch: ScratchFolder, target: Folder, layout: str, columns: list[Row], files: list[Row]
 ) -> None:
     """Type all files of one schema in one job, then give each its place."""
-    values = [
-        f"CAST({null_if_missing(f'fields[{position}]')} AS {SQL_TYPES[inferred_type]})"
-        for position, _, inferred_type in columns
-    ]
-    fields = lines.read([[layout]]).selectExpr(_FILE_KEY, f"{split_fields('line_text')} AS fields")
+    texts = f"transform({split_fields('line_text')}, field -> {null_if_missing('field')}) AS fields"
+    fields = lines.read([[layout]]).selectExpr(_FILE_KEY, texts)
+    values = [f"CAST(get(fields, {position}) AS {SQL_TYPES[inferred_type]})" for position, _, inferred_type in columns]
     *names, file_key = unique_names([*(column.column_name for column in columns), _FILE_KEY])
     typed = fields.selectExpr(*values, _FILE_KEY).toDF(*names, file_key)
     typed.write.partitionBy(file_key).parquet(f"{scratch.path}/{layout}")

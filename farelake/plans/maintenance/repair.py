@@ -8,12 +8,13 @@ from itertools import accumulate, chain
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import YELLOW
+from farelake.feeds import YELLOW, ddl
 from farelake.functions.macros import convert, literal
 from farelake.functions.money import sum_money
 from farelake.operators.combine import union_all
 from farelake.operators.joins import join_null_safe
 from farelake.sources.catalog import new_database, replace_table
+from farelake.sources.files import LISTING_COLUMNS
 from farelake.sources.stored import Partition, StoredTable
 from farelake.sources.tables import read_trips
 from farelake.workspace import checkpointed, run_together
@@ -24,7 +25,8 @@ ROWS_KEPT_TOGETHER = 256
 
 def file_statistics(table: StoredTable) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per partition, from the listing alone."""
-    files = table.spark.read.format("binaryFile").load(table.path)
+    columns = LISTING_COLUMNS | {name: table.columns[name] for name in table.partition_by}
+    files = table.spark.read.format("binaryFile").schema(ddl(columns)).load(table.path)
     return files.groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
 
 

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import CABS, SERVICES, Service
+from farelake.feeds import CABS, SERVICES
 from farelake.functions.macros import PAYMENT_TYPES, trip_key
 from farelake.operators.combine import union_all
 from farelake.operators.joins import narrow_down
 from farelake.operators.zones import label_trips
-from farelake.plans.warehouse.staging import stage_trips
-from farelake.sources.tables import read_services, read_trips, read_zones
+from farelake.plans.warehouse.staging import read_staged
+from farelake.sources.tables import of_service, read_services, read_zones
 
 # When a single staged row fails each test. A null condition is a pass.
 ROW_TESTS = {
@@ -70,15 +70,12 @@ def unlisted_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return used.join(zones, "locationid", "left_anti").select(used.columns)
 
 
-def _of_service(service: Service, report: DataFrame) -> DataFrame:
-    return report.selectExpr(f"'{service.name}' AS service", "*")
-
-
 def staging_data_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test both cab models for uniqueness, missing values, accepted codes, known zones and time order."""
     zones = read_zones(spark, data_dir)
-    staged = {service: stage_trips(read_trips(spark, data_dir, service), service) for service in CABS}
-    return union_all(_of_service(service, check_staged_trips(staged[service], zones)) for service in CABS)
+    return union_all(
+        of_service(service, check_staged_trips(read_staged(spark, data_dir, [service]), zones)) for service in CABS
+    )
 
 
 def tripid_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Month-by-month profiles, in which an empty column, a new code or a misdated file stands out."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.feeds import SERVICES, YELLOW
@@ -45,6 +45,32 @@ def stray_pickups(trips: DataFrame) -> DataFrame:
     )
 
 
+def file_volumes(trips: DataFrame, factor: float = 2.0) -> DataFrame:
+    """Each service's trips per file month against the median of the two months on either side.
+
+    ``alert`` is ``missing`` for a gap between files, and ``low`` or ``high`` beyond ``factor``, as for a download that
+    was cut off or delivered twice.
+    """
+    counts = trips.groupBy("service", "file_month").agg(F.count("*").alias("trips"))
+    in_order = Window.partitionBy("service").orderBy("file_month")
+    until_next_file = F.coalesce(F.add_months(F.lead("file_month").over(in_order), -1), "file_month")
+    calendar = counts.withColumn("until", until_next_file).selectExpr(
+        "service", "trips", "posexplode(sequence(file_month, until, INTERVAL 1 MONTH)) AS (later, file_month)"
+    )
+    months = calendar.selectExpr("service", "file_month", "if(later = 0, trips, NULL) AS trips")
+    around = F.sort_array(F.array_compact(F.array(*[F.lag("trips", n).over(in_order) for n in (-2, -1, 1, 2)])))
+    median = "(get(around, (size(around) - 1) DIV 2) + get(around, size(around) DIV 2)) / 2"
+    alert = f"""
+        CASE WHEN trips = 0 THEN 'missing'
+             WHEN trips * {factor} < usual_trips THEN 'low'
+             WHEN trips > usual_trips * {factor} THEN 'high' END"""
+    return (
+        months.withColumn("around", around)
+        .selectExpr("service", "file_month", "coalesce(trips, 0) AS trips", f"{median} AS usual_trips")
+        .withColumn("alert", F.expr(alert))
+    )
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the numeric yellow columns month by month."""
     return profile_numbers(read_trips(spark, data_dir, YELLOW))
@@ -53,3 +79,8 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def stray_pickups_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the trips that each monthly file carries from other months or without a date."""
     return stray_pickups(read_services(spark, data_dir, SERVICES))
+
+
+def file_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the monthly files that are missing, or far smaller or larger than their neighbours."""
+    return file_volumes(read_services(spark, data_dir, SERVICES))

@@ -9,24 +9,15 @@ from pyspark.sql import functions as F
 from farelake.feeds import CABS, CHARGES, FHV, GREEN, SERVICES, YELLOW
 from farelake.functions.clock import with_duration
 from farelake.functions.predicates import between_days, equals_ignore_case, on_day
-from farelake.operators.combine import union_all
 from farelake.operators.zones import ROUTE, label_trips
 from farelake.plans.reports.headlines import ORIGIN_ZONE, VOLUME_DAY
 from farelake.plans.warehouse.fhv import BASES, FIRST_DAY, LAST_DAY
-from farelake.plans.warehouse.staging import stage_trips
+from farelake.plans.warehouse.staging import read_staged, stage_trips
 from farelake.sources.tables import read_services, read_trips, read_zones
 
 TIMES = ("pickup_datetime", "dropoff_datetime")
 
 
-def staged_cab_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yellow and green trips in the staged columns, each with its ``service``."""
-    return union_all(
-        stage_trips(read_trips(spark, data_dir, service), service).withColumn("service", F.lit(service.name))
-        for service in CABS
-    )
-
-
 def trip_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when and where every trip of the three services began and ended, under one set of names."""
     return read_services(spark, data_dir, SERVICES).select("service", *TIMES, *ROUTE)
@@ -34,24 +25,24 @@ def trip_movements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cab trip's surrogate key beside the vendor and pickup time that it stands for."""
-    return staged_cab_trips(spark, data_dir).select("service", "tripid", "vendorid", "pickup_datetime")
+    return read_staged(spark, data_dir, CABS).select("service", "tripid", "vendorid", "pickup_datetime")
 
 
 def trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cab trip's ids, codes and counts as integers."""
     codes = ("vendorid", "ratecodeid", *ROUTE, "passenger_count", "payment_type")
-    return staged_cab_trips(spark, data_dir).select("service", *codes)
+    return read_staged(spark, data_dir, CABS).select("service", *codes)
 
 
 def trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cab trip's wall-clock times and its duration."""
-    return with_duration(staged_cab_trips(spark, data_dir).select("service", *TIMES))
+    return with_duration(read_staged(spark, data_dir, CABS).select("service", *TIMES))
 
 
 def fare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each cab trip's distance, charges and total as exact decimals, for accounting."""
     figures = ("trip_distance", *CHARGES, "total_amount")
-    return staged_cab_trips(spark, data_dir).select("service", "pickup_datetime", *figures)
+    return read_staged(spark, data_dir, CABS).select("service", "pickup_datetime", *figures)
 
 
 def trips_of_day(spark: SparkSession, data_dir: str, day: date = VOLUME_DAY) -> DataFrame:

@@ -10,7 +10,7 @@ from farelake.functions.money import mean_money, sum_money
 from farelake.operators.ranking import largest_first, top_k
 from farelake.operators.zones import ROUTE, label_totals
 from farelake.plans.reports.demand import named_routes
-from farelake.plans.reports.extracts import staged_cab_trips
+from farelake.plans.warehouse.staging import read_staged
 from farelake.sources.tables import read_services, read_zones
 
 
@@ -97,9 +97,9 @@ def longest_distance_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trips_per_payment_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cab trips per payment code and its description, which shows the codes that have none."""
-    return _count_trips(staged_cab_trips(spark, data_dir), "payment_type", "payment_type_description")
+    return _count_trips(read_staged(spark, data_dir, CABS), "payment_type", "payment_type_description")
 
 
 def trips_per_hail_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cab trips per way of hailing and e-hail fee. Yellow trips are all street hails without a fee."""
-    return _count_trips(staged_cab_trips(spark, data_dir), "service", "trip_type", "ehail_fee")
+    return _count_trips(read_staged(spark, data_dir, CABS), "service", "trip_type", "ehail_fee")

@@ -37,7 +37,7 @@ def pickup_waits(trips: DataFrame) -> DataFrame:
         return known.select(f"{end}_locationid", to_seconds(f"{end}_datetime")).toDF("locationid", "second")
 
     group = ["locationid", "dropoff_hour"]
-    hour = F.hour(from_seconds("second"))
+    hour = F.expr(f"int(pmod(second, {SECONDS_PER_DAY}) DIV 3600)")
     dropoffs = trip_ends("dropoff")
     waits = waits_for_next_event(dropoffs, trip_ends("pickup"), "locationid", "second").withColumn("dropoff_hour", hour)
     medians = values_at_ranks(waits, group, "wait", {"median_wait_seconds": MEDIAN}, weight="arrivals")

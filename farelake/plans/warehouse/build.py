@@ -11,9 +11,10 @@ from farelake.months import MonthRange
 from farelake.operators.zones import label_totals
 from farelake.plans.ingest.landing import ALL_MONTHS, land_months
 from farelake.plans.warehouse.staging import CAB_VIEW, publish_cab_views, source_name
-from farelake.sources.catalog import NamedSources, new_database, register_stored_table, replace_partitioned_table
+from farelake.sources.catalog import NamedSources, new_database, register_stored_table
+from farelake.sources.day_tables import DayTable, listing_once_per_core
 from farelake.sources.intake import Delivery
-from farelake.sources.lake import Lake
+from farelake.sources.lake import SOURCE_MONTH, Lake
 from farelake.sources.stored import check_row_count
 from farelake.sources.tables import read_trips, trip_downloads
 from farelake.workspace import new_folder, run_together
@@ -46,40 +47,47 @@ def lake_revenue_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
-def replace_source_table(trips: DataFrame, service: Service, sources: NamedSources) -> int:
-    """Replace a staging model's source with a copy of ``trips``, partitioned by pickup day and clustered by zone."""
-    table = sources.resolve(source_name(service))
-    return replace_partitioned_table(trips.select(*service.columns), table, service.pickup, ["pulocationid"])
+def source_table(spark: SparkSession, service: Service, sources: NamedSources) -> DayTable:
+    """The table that a staging model reads, partitioned by pickup day and clustered by pickup zone."""
+    return DayTable(spark, sources.resolve(source_name(service)), service.pickup, ["pulocationid"])
 
 
-def build_cab_warehouse(source: str, lake: Lake, database: str, months: MonthRange = ALL_MONTHS) -> list[Delivery]:
+def build_cab_warehouse(source: str, lake: Lake, database: str, only: MonthRange | None = None) -> list[Delivery]:
     """Take the yellow and green files at ``source`` all the way to the staging views of ``database``.
 
     Each layer replaces what it held and is counted against the one before, so a rerun after a stop doubles nothing.
+    With ``only``, just those months are landed, and existing tables are rewritten just for the days that they touch.
     """
     sources = NamedSources(database)
-    jobs = [partial(_build_source, service, source, lake, sources, months) for service in CABS]
-    builds = run_together(lake.spark, *jobs)
-    staged = publish_cab_views(lake.spark, sources, is_test_run=False)
-    check_row_count(f"view {CAB_VIEW}", staged.count(), sum(row_count for _, row_count in builds))
+    with listing_once_per_core(lake.spark):
+        builds = run_together(lake.spark, *[partial(_build_source, cab, source, lake, sources, only) for cab in CABS])
+        staged = publish_cab_views(lake.spark, sources, is_test_run=False)
+        check_row_count(f"view {CAB_VIEW}", staged.count(), sum(landed_rows for _, landed_rows in builds))
     return [delivery for deliveries, _ in builds for delivery in deliveries]
 
 
 def _build_source(
-    service: Service, source: str, lake: Lake, sources: NamedSources, months: MonthRange
+    service: Service, source: str, lake: Lake, sources: NamedSources, only: MonthRange | None
 ) -> tuple[list[Delivery], int]:
-    deliveries = land_months(service, months, source, lake)
+    deliveries = land_months(service, only or ALL_MONTHS, source, lake)
+    landed_rows = lake.trips(service).read().count()
     external = register_lake_trips(lake, service, sources.database)
-    row_count = replace_source_table(lake.spark.table(external), service, sources)
-    check_row_count(f"table {external}", row_count, lake.trips(service).read().count())
-    return deliveries, row_count
+    trips = lake.spark.table(external).select(*service.columns, *SOURCE_MONTH)
+    table = source_table(lake.spark, service, sources)
+    if only and table.exists():
+        months = (delivery.month for delivery in deliveries)
+        landed_anew = F.expr(" OR ".join(f"source_year = {year} AND source_month = {month}" for year, month in months))
+        table.replace_where(landed_anew, trips.where(landed_anew))
+    else:
+        check_row_count(f"table {external}", table.replace(trips), landed_rows)
+    return deliveries, landed_rows
 
 
 def partition_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the green source table, partitioned by pickup day and clustered by pickup zone, and return it."""
-    sources = NamedSources(new_database(spark, "warehouse"))
-    replace_source_table(read_trips(spark, data_dir, GREEN), GREEN, sources)
-    return sources.scan(spark, source_name(GREEN))
+    table = source_table(spark, GREEN, NamedSources(new_database(spark, "warehouse")))
+    table.replace(read_trips(spark, data_dir, GREEN).select(*GREEN.columns))
+    return table.read()
 
 
 def files_to_staging_views(spark: SparkSession, data_dir: str) -> DataFrame:

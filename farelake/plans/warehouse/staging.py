@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from farelake.feeds import CABS, FHV, GREEN, YELLOW, Service
 from farelake.functions.labels import base_number
 from farelake.functions.macros import NUMERIC, convert, payment_type_description, trip_key
+from farelake.operators.combine import union_all
 from farelake.sources.catalog import NamedSources, create_external_table, create_view, new_database
-from farelake.sources.tables import trip_columns, trips_path
+from farelake.sources.tables import of_service, read_trips, trip_columns, trips_path
 
 TEST_RUN_ROWS = 100
 CAB_VIEW = "stage_cab_tripdata"
@@ -76,6 +77,13 @@ def stage_trips(trips: DataFrame, service: Service, keep: Sequence[str] = ()) ->
     return trips.selectExpr(*staging_projection(service, dict(trips.dtypes)), *keep)
 
 
+def read_staged(spark: SparkSession, data_dir: str, services: Sequence[Service]) -> DataFrame:
+    """A data folder's trips in the staged columns, each with its ``service``, without going through the catalog."""
+    return union_all(
+        of_service(service, stage_trips(read_trips(spark, data_dir, service), service)) for service in services
+    )
+
+
 def source_name(service: Service) -> str:
     """The logical name under which a model finds its input."""
     return f"{service.name}_tripdata"

@@ -21,7 +21,8 @@ _DERBY_PROPERTIES = {
     # Writers take turns at a table. Row locks would pile up in memory, one for each row of a bulk load.
     "derby.storage.rowLocking": "false",
     "derby.locks.waitTimeout": "-1",
-    "derby.storage.pageSize": "32768",
+    # A database stays open for as long as the process lives, so each gets only a few megabytes of cache.
+    "derby.storage.pageCacheSize": "200",
     # Derby would otherwise write a log file into the working directory.
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
 }

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import ddl
 from farelake.functions.csv_text import is_blank, split_fields
 from farelake.operators.joins import broadcast_if_small, join_lookup
-from farelake.operators.layout import is_small, spread_if_small
+from farelake.operators.layout import busy_share, spread
 from farelake.operators.numbering import total_before
 from farelake.sources.file_names import FileNames, decoded_path
 from farelake.sources.files import Folder
@@ -57,12 +57,13 @@ class LineArchive(Downloads):
         else:
             self._lines = lines.fillna({"file_path": location.rpartition("/")[2]})
         self._names = names
+        self._is_small = busy_share(lines) < 1
         self.folder = Folder(spark, location).uri().rpartition("/")[0]
 
     @cached_property
     def files(self) -> DataFrame:
         early = self._lines
-        if not is_small(early):
+        if not self._is_small:
             # Bounding the line number first lets Parquet skip nearly all of the text.
             starts = early.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
             [[latest_start]] = starts.agg(F.max("line_no")).collect()
@@ -75,7 +76,8 @@ class LineArchive(Downloads):
         return checkpointed(first.selectExpr("file_path", "header_line_no", f"{split_fields('line_text')} AS header"))
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        lines = spread_if_small(self._lines, "file_path", F.expr(f"line_no DIV {LINES_PER_BLOCK}"))
+        block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
+        lines = spread(self._lines, "file_path", block) if self._is_small else self._lines
         return join_lookup(lines, files, ["file_path"])
 
 

@@ -4,6 +4,9 @@ from pyspark.sql import SparkSession
 
 from farelake.workspace import unique_name
 
+LISTING_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+"""The schema of Spark's ``binaryFile`` source, which opens no file unless ``content`` is selected."""
+
 
 class Folder:
     """A location such as ``s3a://bucket/lake``. Names given to its methods are relative to it."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farelake.feeds import Columns, ddl
 from farelake.operators.joins import fits_broadcast, join_lookup
-from farelake.operators.layout import spread_if_small
+from farelake.operators.layout import busy_share, spread
 from farelake.sources.files import Folder, ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -97,8 +97,9 @@ class StoredTable:
     def _writer(self, rows: DataFrame, layout: Transform | None = None) -> DataFrameWriter:
         if layout:
             rows = layout(rows)
-        elif self.partition_by:
-            rows = spread_if_small(rows, *self.partition_by)
+        elif self.partition_by and busy_share(rows) < 0.25:
+            # A few tasks would open the files of all partitions one after the other. Larger inputs are not shuffled.
+            rows = spread(rows, *self.partition_by)
         return rows.select(*self.columns).write.format("parquet").partitionBy(*self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -62,9 +62,13 @@ def with_published_ids(frame: DataFrame) -> DataFrame:
     return frame.withColumnsRenamed({"pickup_locationid": "pulocationid", "dropoff_locationid": "dolocationid"})
 
 
+def of_service(service: Service, rows: DataFrame) -> DataFrame:
+    """Put a column ``service`` in front."""
+    return rows.selectExpr(f"'{service.name}' AS service", "*")
+
+
 def read_services(spark: SparkSession, data_dir: str, services: Sequence[Service]) -> DataFrame:
     """The trips of the given services under shared names, each row with its ``service``."""
     return union_all(
-        with_shared_names(read_trips(spark, data_dir, service), service).selectExpr(f"'{service.name}' AS service", "*")
-        for service in services
+        of_service(service, with_shared_names(read_trips(spark, data_dir, service), service)) for service in services
     )

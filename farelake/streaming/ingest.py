@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farelake.feeds import CABS, Service, service_named
+from farelake.feeds import CABS, Service, ddl, service_named
 from farelake.functions.money import sum_money
 from farelake.months import MonthRange
 from farelake.operators.combine import union_all
 from farelake.plans.ingest.landing import ALL_MONTHS
 from farelake.sources.file_names import FileNames, delivered_path, with_name_parts
+from farelake.sources.files import LISTING_COLUMNS
 from farelake.sources.intake import Intake
 from farelake.sources.lake import SOURCE_MONTH, SOURCE_PERIOD, Lake
 from farelake.sources.records import valid
@@ -37,7 +38,7 @@ def ingest_arrivals(
     """
     arrivals = (
         lake.spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary")
+        .schema(ddl(LISTING_COLUMNS))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
         .load(source)
         .selectExpr("path AS file_path")

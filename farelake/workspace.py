@@ -67,6 +67,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def by_default(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Give a session setting a value for the block, unless someone has chosen one."""
+    chosen = spark.conf.get(setting, None) is not None
+    if not chosen:
+        spark.conf.set(setting, str(value))
+    try:
+        yield
+    finally:
+        if not chosen:
+            spark.conf.unset(setting)
+
+
 def run_together(spark: SparkSession, *jobs: Callable[[], object]) -> list:
     """Run independent jobs side by side, so that small ones do not leave the cluster idle, and return their results.
 

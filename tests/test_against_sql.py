@@ -37,6 +37,12 @@ def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_d
     assert_matches_sql(QUERIES[name](spark, odd_data), expected_sql(QUERIES[name]), odd_data)
 
 
+@pytest.mark.parametrize("name", ["backfill_fhv_lake", "replace_reissued_months"])
+def test_result_is_the_same_when_no_input_counts_as_small(spark, odd_data, monkeypatch, name):
+    monkeypatch.setattr("farelake.operators.layout.SMALLEST_SPLIT_BYTES", 1)
+    assert_matches_sql(QUERIES[name](spark, odd_data), expected_sql(QUERIES[name]), odd_data)
+
+
 @pytest.mark.parametrize(
     "name", ["headline_answers", "borough_revenue_rollup", "staging_data_tests", "daily_volume_trend", "land_all_feeds"]
 )

@@ -8,6 +8,7 @@ import pytest
 
 from farelake.expected import expected_sql
 from farelake.feeds import FHV, YELLOW, ZONES
+from farelake.months import MonthRange
 from farelake.plans.ingest.landing import land_typed_trips
 from farelake.plans.warehouse import build, fhv, staging
 from farelake.sources.catalog import NamedSources, refresh_registered_table, replace_table
@@ -91,6 +92,27 @@ def test_running_all_layers_twice_doubles_nothing(spark, tmp_path, lake, warehou
     assert rows_of(staged, "service", "tripid") == {("yellow", "6b4d10ffd954ea47ddde69b022a7766f"): 2}
 
 
+def test_one_month_is_brought_up_to_date_without_touching_other_days(spark, tmp_path, lake, warehouse):
+    def deliver(period: str, vendor: int, *days: str) -> None:
+        records = [f"{vendor},{day} 12:00:00" if day else f"{vendor}," for day in days]
+        write_csv(tmp_path / "in" / f"green_tripdata_{period}.csv", "VendorID,lpep_pickup_datetime", *records)
+
+    def files_of_new_years_day() -> list[str]:
+        return [uri for uri in spark.table(f"{warehouse}.green_tripdata").inputFiles() if "=2019-01-01" in uri]
+
+    deliver("2019-01", 1, "2019-01-01", "2019-01-31")
+    deliver("2019-02", 2, "2019-01-31", "2019-02-01")
+    build.build_cab_warehouse(str(tmp_path / "in"), lake, warehouse)
+    [untouched] = files_of_new_years_day()
+    deliver("2019-02", 3, "2019-02-02", "")
+
+    build.build_cab_warehouse(str(tmp_path / "in"), lake, warehouse, MonthRange.parse("2019-02", "2019-02"))
+
+    staged = spark.table(f"{warehouse}.{staging.CAB_VIEW}").selectExpr("vendorid", "string(date(pickup_datetime))")
+    assert rows_of(staged) == bag((1, "2019-01-01"), (1, "2019-01-31"), (3, "2019-02-02"), (3, None))
+    assert files_of_new_years_day() == [untouched]
+
+
 def test_staging_view_follows_a_renamed_source_and_is_capped_by_default(spark, warehouse):
     trips = frame(spark, YELLOW.columns, [trip(YELLOW, vendorid=n) for n in range(150)])
     replace_table(trips, f"{warehouse}.elsewhere")

@@ -2,7 +2,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from farelake.workspace import checkpointed, new_folder, run_together, shared_folder
+from farelake.workspace import by_default, checkpointed, new_folder, run_together, shared_folder
 
 
 def _cluster_session(settings: dict[str, str]):
@@ -22,6 +22,17 @@ def test_runs_and_checkpoints_go_to_the_shared_folder(spark):
     assert new_folder(spark, "run") != new_folder(spark, "run")
 
 
+def test_a_default_neither_outlasts_its_block_nor_overrides_a_choice(spark, set_conf):
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    with by_default(spark, setting, 5):
+        assert spark.conf.get(setting) == "5"
+    assert spark.conf.get(setting, None) is None
+    set_conf(setting, 7)
+    with by_default(spark, setting, 5):
+        assert spark.conf.get(setting) == "7"
+    assert spark.conf.get(setting) == "7"
+
+
 def test_a_failing_job_stops_no_other(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
