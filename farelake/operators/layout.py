@@ -20,3 +20,12 @@ def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
     For a small input this pays when the work per row or per key is heavy, such as parsing text or opening a file.
     """
     return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys, F.spark_partition_id())
+
+
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """Plan a file scan once, so that every job reads it in the same splits and tasks. Nothing is copied.
+
+    Spark sizes splits by the number of cores, which changes whenever executors come or go.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)

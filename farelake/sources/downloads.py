@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import ddl
 from farelake.functions.csv_text import is_blank, split_fields
 from farelake.operators.joins import broadcast_if_small, join_lookup
-from farelake.operators.layout import busy_share, spread
+from farelake.operators.layout import busy_share, spread, with_fixed_splits
 from farelake.operators.numbering import total_before
 from farelake.sources.file_names import FileNames, decoded_path
 from farelake.sources.files import Folder
@@ -100,12 +100,13 @@ class CsvFolder(Downloads):
         text = spark.read.text(paths, recursiveFileLookup=True)
         if names:
             text = text.where(names.matches(decoded_path("_metadata.file_path")))
-        self._lines = text.selectExpr(
+        lines = text.selectExpr(
             "_metadata.file_path AS _uri",
             "_metadata.file_block_start AS _split_start",
             "monotonically_increasing_id() AS _position",
             "value AS line_text",
         )
+        self._lines = with_fixed_splits(lines)
 
     @cached_property
     def _splits(self) -> DataFrame:
@@ -129,16 +130,10 @@ class CsvFolder(Downloads):
         return self._splits.where("_split_start = 0").selectExpr("file_path", "0L AS header_line_no", "header")
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        splits = checkpointed(self._splits.drop("header").join(files, "file_path", "left"))
+        splits = checkpointed(self._splits.drop("header").join(files, "file_path"))
         # Splits are of bounded size, so even the shuffle join has no hot key.
-        lines = self._lines.join(broadcast_if_small(splits), list(self._SPLIT), "left")
-        # A scan that is cut differently from the counting pass would misnumber lines, so it fails instead.
-        line_no = """
-            if(_position - _first_position BETWEEN 0 AND _lines - 1,
-               _first_line_no + _position - _first_position,
-               raise_error(concat(_uri, ' was split differently between two scans; run the job again')))"""
-        wanted = lines.where("header_line_no IS NOT NULL OR _lines IS NULL").withColumn("header_line_no", F.lit(0))
-        return wanted.selectExpr(f"{line_no} AS line_no", "line_text", *files.columns)
+        lines = self._lines.join(broadcast_if_small(splits), list(self._SPLIT))
+        return lines.selectExpr("_first_line_no + _position - _first_position AS line_no", "line_text", *files.columns)
 
 
 def open_downloads(spark: SparkSession, location: str, names: FileNames | None = None) -> Downloads:

@@ -107,6 +107,7 @@ class StoredTable:
         self._writer(rows).save(self.path, mode="overwrite", partitionOverwriteMode="static")
 
     def append(self, rows: DataFrame) -> None:
+        self.recover()
         # Under the usual attempt number, the commit would also publish task output that a killed job left behind.
         attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
         self._writer(rows).options(**attempt).save(self.path, mode="append")

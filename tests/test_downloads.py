@@ -48,12 +48,11 @@ def test_lines_keep_their_numbers_and_header_across_many_splits(spark, tmp_path,
     assert rows_of(records) == Counter((f"{f}.csv", f, n, f"{f}{n}") for f in "ab" for n in range(1, 400) if n % 7)
 
 
-def test_a_scan_that_is_split_differently_fails_instead_of_misnumbering(spark, tmp_path, set_conf):
+def test_lines_keep_their_numbers_when_the_split_size_changes_between_passes(spark, tmp_path, set_conf):
     downloads = open_downloads(spark, write_csv(tmp_path / "a.csv", "n", *map(str, range(200))))
     records = downloads.records(downloads.files)
     set_conf("spark.sql.files.maxPartitionBytes", 300)
-    with pytest.raises(Exception, match="split differently"):
-        records.select("*").collect()
+    assert rows_of(records, "line_no", "line_text") == Counter((n + 1, str(n)) for n in range(200))
 
 
 def test_odd_paths_line_ends_and_spark_exports(spark, tmp_path):
