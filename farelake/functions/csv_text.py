@@ -5,6 +5,8 @@ These feeds change their column order from month to month and need strict values
 taken apart with the expressions below.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from farelake.functions.macros import literal
 
 # The spellings of a missing value.
@@ -32,6 +34,11 @@ def split_fields(line: str) -> str:
     return f"""if(contains({line}, '"'), {quoted}, split({line}, ','))"""
 
 
+def fold_case(name: str) -> str:
+    """A column name with its ASCII letters in lower case. ``lower`` costs each executor seconds of start-up."""
+    return f"translate({name}, '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def null_if_missing(field: str) -> str:
     return f"if({field} IN ({', '.join(map(literal, NULL_TOKENS))}), NULL, {field})"
 

@@ -36,4 +36,4 @@ def base_name(base: str) -> Column:
 
 def base_number(base: str) -> str:
     """Macro for a well-formed base number, ``B`` and five digits, without padding and in upper case; else null."""
-    return f"if(trim({base}) RLIKE {literal(_BASE_NUMBER)}, upper(trim({base})), NULL)"
+    return f"if(trim({base}) RLIKE {literal(_BASE_NUMBER)}, replace(trim({base}), 'b', 'B'), NULL)"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.feeds import Feed
-from farelake.functions.csv_text import is_number, null_if_missing, parse_value, split_fields
+from farelake.functions.csv_text import fold_case, is_number, null_if_missing, parse_value, split_fields
 from farelake.sources.downloads import Downloads
 from farelake.sources.records import bind_headers, read_records, valid
 
@@ -65,7 +65,7 @@ def read_inferred(downloads: Downloads) -> DataFrame:
     """
     columns = (
         infer_columns(downloads, downloads.files)
-        .groupBy(F.lower("column_name").alias("name"))
+        .groupBy(F.expr(fold_case("column_name")).alias("name"))
         .agg(F.expr("bit_or(kinds) AS kinds"), F.expr("avg(column_position) AS place"))
         .orderBy("place", "name")
         .selectExpr("name", _INFERRED_TYPE)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 from farelake.feeds import Feed
-from farelake.functions.csv_text import null_if_missing, parse_value, split_fields
+from farelake.functions.csv_text import fold_case, null_if_missing, parse_value, split_fields
 from farelake.functions.macros import literal
 from farelake.sources.downloads import Downloads
 
@@ -30,7 +30,7 @@ def bind_headers(files: DataFrame, feed: Feed, fixed_positions: Mapping[str, int
         conditions.append(f"array_contains(header, {literal(feed.required_column)})")
     others = [name for name in files.columns if name != "header"]
     is_fixed = " OR ".join(f"place = {position}" for position in fixed.values()) or "false"
-    names = f"transform(header, (name, place) -> if({is_fixed}, '', lower(name)))"
+    names = f"transform(header, (name, place) -> if({is_fixed}, '', {fold_case('name')}))"
     return files.selectExpr(*others, f"{names} AS header").selectExpr(
         *others, f"{' AND '.join(conditions)} AS accepted", "size(header) AS width", f"array({positions}) AS positions"
     )

@@ -14,9 +14,10 @@ from farelake.plans.reports.headlines import ZONE_PAIR, add_up_zone_pairs, daily
 from farelake.sources.stored import StoredTable
 from farelake.sources.tables import read_zones, trip_columns, trips_path, with_shared_names
 from farelake.streaming.batches import UNTIL_CAUGHT_UP, Trigger, append_batch, merge_batch, read_trip_stream, start
-from farelake.workspace import checkpointed, new_folder, run_together
+from farelake.workspace import by_default, checkpointed, new_folder, run_together
 
 PRICE_SHARDS = 8
+TIP_STATE_PARTITIONS = 8
 
 
 def demand_table(spark: SparkSession, target: str) -> StoredTable:
@@ -75,7 +76,8 @@ def track_daily_tips(trips: DataFrame, target: str, trigger: Trigger = UNTIL_CAU
         days = checkpointed(changed_days.withColumn("year", F.year(day_of("d"))))
         table.upsert(days.repartition("year"), days.select("year", "d"))
 
-    return start(daily_tips(with_shared_names(trips, YELLOW)), store, target, trigger, output_mode="update")
+    with by_default(trips.sparkSession, "spark.sql.shuffle.partitions", TIP_STATE_PARTITIONS):
+        return start(daily_tips(with_shared_names(trips, YELLOW)), store, target, trigger, output_mode="update")
 
 
 def prices_table(spark: SparkSession, target: str) -> StoredTable:
