@@ -29,3 +29,12 @@ def with_fixed_splits(scan: DataFrame) -> DataFrame:
     """
     spark = scan.sparkSession
     return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.javaRDD(), scan._jdf.schema()), spark)
+
+
+def first_rows(frame: DataFrame, count: int) -> DataFrame:
+    """Any ``count`` rows, fetched now from as few splits as hold them.
+
+    A ``limit`` that is not the last step of a query would instead start a task on every split.
+    """
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.takeAsList(count), frame._jdf.schema()), spark)

@@ -51,7 +51,7 @@ def file_volumes(trips: DataFrame, factor: float = 2.0) -> DataFrame:
     ``alert`` is ``missing`` for a gap between files, and ``low`` or ``high`` beyond ``factor``, as for a download that
     was cut off or delivered twice.
     """
-    counts = trips.groupBy("service", "file_month").agg(F.count("*").alias("trips"))
+    counts = trips.groupBy("service", month_of("file_month").alias("file_month")).agg(F.count("*").alias("trips"))
     in_order = Window.partitionBy("service").orderBy("file_month")
     until_next_file = F.coalesce(F.add_months(F.lead("file_month").over(in_order), -1), "file_month")
     calendar = counts.withColumn("until", until_next_file).selectExpr(

@@ -1,5 +1,7 @@
 WITH counts AS (
-    SELECT service, file_month, count(*) AS trips FROM {{ all_trips }} GROUP BY ALL
+    SELECT service, date_trunc('month', file_month)::DATE AS file_month, count(*) AS trips
+    FROM {{ all_trips }}
+    GROUP BY ALL
 ), calendar AS (
     SELECT service, unnest(generate_series(min(file_month), max(file_month), INTERVAL 1 MONTH))::DATE AS file_month
     FROM counts

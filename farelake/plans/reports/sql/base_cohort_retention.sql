@@ -1,5 +1,6 @@
 WITH bases AS (
-    SELECT base, min(file_month) AS cohort_month, count(*) OVER (PARTITION BY min(file_month)) AS cohort_size
+    SELECT base, date_trunc('month', min(file_month))::DATE AS cohort_month,
+           count(*) OVER (PARTITION BY cohort_month) AS cohort_size
     FROM {{ base_trips }}
     GROUP BY base
 )

@@ -5,44 +5,36 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import CABS, GREEN, Service
+from farelake.feeds import CABS, GREEN, ZONES, Feed, Service
 from farelake.functions.money import sum_money
 from farelake.months import MonthRange
 from farelake.operators.zones import label_totals
 from farelake.plans.ingest.landing import ALL_MONTHS, land_months
 from farelake.plans.warehouse.staging import CAB_VIEW, publish_cab_views, source_name
-from farelake.sources.catalog import NamedSources, new_database, register_stored_table
+from farelake.sources.catalog import NamedSources, create_external_table, new_database
 from farelake.sources.day_tables import DayTable, listing_once_per_core
 from farelake.sources.intake import Delivery
 from farelake.sources.lake import SOURCE_MONTH, Lake
-from farelake.sources.stored import check_row_count
+from farelake.sources.stored import StoredTable, check_row_count
 from farelake.sources.tables import read_trips, trip_downloads
 from farelake.workspace import new_folder, run_together
 
 
-def register_lake_trips(lake: Lake, service: Service, database: str) -> str:
-    """Create or replace the external table over a service's trips in the lake, and return its name."""
-    name = f"{database}.external_{service.name}_tripdata"
-    register_stored_table(lake.trips(service), name)
+def register_external(table: StoredTable, feed: Feed, database: str) -> str:
+    """Create or replace the external table over a feed's Parquet files, and return its name."""
+    name = f"{database}.external_{'taxi_zone' if feed is ZONES else source_name(feed)}"
+    create_external_table(table.spark, name, table.path, table.columns, table.partition_by)
     return name
 
 
-def register_lake_zones(lake: Lake, database: str) -> str:
-    """Create or replace the external table over the lake's zone lookup, and return its name."""
-    name = f"{database}.external_taxi_zone"
-    register_stored_table(lake.zones, name)
-    return name
-
-
-def lake_revenue_by_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue of a lake table per file month and pickup borough, which is null where it is not known."""
-    file_month = F.expr("make_date(source_year, source_month, 1) AS file_month")
-    per_zone = trips.groupBy("source_year", "source_month", F.col("pulocationid").alias("pickup_locationid")).agg(
+def revenue_by_file_and_borough(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue per file month and pickup borough, which is null where it is not known."""
+    per_zone = trips.groupBy("file_month", F.col("pulocationid").alias("pickup_locationid")).agg(
         F.count("*").alias("trips"), sum_money("total_amount").alias("total_amount")
     )
     return (
         label_totals(per_zone, zones, ["borough"], ["pickup"], "left")
-        .groupBy(file_month, F.col("pickup_borough").alias("borough"))
+        .groupBy("file_month", F.col("pickup_borough").alias("borough"))
         .agg(F.sum("trips").alias("trips"), F.sum("total_amount").alias("total_amount"))
     )
 
@@ -71,7 +63,7 @@ def _build_source(
 ) -> tuple[list[Delivery], int]:
     deliveries = land_months(service, only or ALL_MONTHS, source, lake)
     landed_rows = lake.trips(service).read().count()
-    external = register_lake_trips(lake, service, sources.database)
+    external = register_external(lake.trips(service), service, sources.database)
     trips = lake.spark.table(external).select(*service.columns, *SOURCE_MONTH)
     table = source_table(lake.spark, service, sources)
     if only and table.exists():

@@ -8,6 +8,7 @@ from farelake.feeds import CABS, FHV, GREEN, YELLOW, Service
 from farelake.functions.labels import base_number
 from farelake.functions.macros import NUMERIC, convert, payment_type_description, trip_key
 from farelake.operators.combine import union_all
+from farelake.operators.layout import first_rows
 from farelake.sources.catalog import NamedSources, create_external_table, create_view, new_database
 from farelake.sources.tables import of_service, read_trips, trip_columns, trips_path
 
@@ -98,8 +99,7 @@ def publish_staging_view(
 ) -> DataFrame:
     """Publish a service's model as the view ``stage_SERVICE_tripdata`` in the database of ``sources``.
 
-    The test switch is on by default, so that trying out a change never scans a whole table by accident. It keeps
-    at most 100 arbitrary rows.
+    The test switch keeps at most 100 arbitrary rows. It is on by default, so that trying out a change stays cheap.
     """
     source = sources.resolve(source_name(service))
     projection = staging_projection(service, dict(spark.table(source).dtypes))
@@ -108,6 +108,11 @@ def publish_staging_view(
     return create_view(spark, view_name(sources.database, service), query)
 
 
+def preview_model(spark: SparkSession, service: Service, sources: NamedSources) -> DataFrame:
+    """Publish a service's model under the test switch, and fetch its rows."""
+    return first_rows(publish_staging_view(spark, service, sources), TEST_RUN_ROWS)
+
+
 def publish_cab_views(spark: SparkSession, sources: NamedSources, is_test_run: bool = True) -> DataFrame:
     """Publish the yellow and the green view, and ``stage_cab_tripdata``, which holds both with their ``service``."""
     for service in CABS:
@@ -147,12 +152,13 @@ def stage_cab_tripdata(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_test_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview both cab models under the test switch: 100 rows of each."""
-    return publish_cab_views(spark, register_sources(spark, data_dir, CABS))
+    sources = register_sources(spark, data_dir, CABS)
+    return union_all(of_service(service, preview_model(spark, service, sources)) for service in CABS)
 
 
 def preview_fhv_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview the for-hire model under the test switch."""
-    return publish_staging_view(spark, FHV, register_sources(spark, data_dir, [FHV]))
+    return preview_model(spark, FHV, register_sources(spark, data_dir, [FHV]))
 
 
 def scan_green_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,11 +59,6 @@ def create_external_table(
         spark.catalog.recoverPartitions(name)
 
 
-def register_stored_table(table: StoredTable, name: str) -> None:
-    """Create or replace an external table over a table of the lake."""
-    create_external_table(table.spark, name, table.path, table.columns, table.partition_by)
-
-
 def refresh_registered_table(table: StoredTable, name: str) -> None:
     """Let the external table show what has been landed since it was registered."""
     if table.partition_by:

@@ -2,6 +2,7 @@
 
 import logging
 import re
+import threading
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -38,6 +39,7 @@ class Database:
     max_connections: int = 4
     batch_size: int = 10_000
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    _loading: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         if not 0 < self.batch_size <= MAX_BATCH_SIZE:
@@ -72,7 +74,10 @@ class Database:
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options())
-        writer.save(mode=mode, dbtable=_checked(table), batchsize=self.batch_size, numPartitions=self.max_connections)
+        writer.options(dbtable=_checked(table), batchsize=self.batch_size, numPartitions=self.max_connections)
+        # Loads that run side by side take turns here, so that together they keep within the connection limit.
+        with self._loading:
+            writer.save(mode=mode)
 
     def _aggregate(self, spark: SparkSession, table: str, expressions: str) -> Row:
         query = f"SELECT {expressions} FROM {_checked(table)}"

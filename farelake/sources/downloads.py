@@ -77,7 +77,7 @@ class LineArchive(Downloads):
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
         block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
-        lines = spread(self._lines, "file_path", block) if self._is_small else self._lines
+        lines = spread(self._lines, "file_path", block) if self._is_small and self._names else self._lines
         return join_lookup(lines, files, ["file_path"])
 
 

@@ -19,6 +19,7 @@ from farelake.sources.downloads import LINE_COLUMNS
 from farelake.sources.intake import Intake
 from farelake.sources.records import rejected
 from farelake.sources.stored import StoredTable
+from farelake.sources.tables import trip_columns
 
 SOURCE_MONTH = {"source_year": "int", "source_month": "int"}
 SOURCE_PERIOD = "format_string('%04d-%02d', source_year, source_month) AS period"
@@ -76,3 +77,8 @@ class Quarantine:
         refused_files = self.refused_files(intake.feed)
         if any(delivery.files_refused for delivery in intake.deliveries) or refused_files.exists():
             yield refused_files, intake.files.where("NOT accepted")
+
+
+def typed_trips_table(spark: SparkSession, path: str, service: Service) -> StoredTable:
+    """Where trips that came typed, and not as CSV, are kept as they are: partitioned by their ``file_month``."""
+    return StoredTable(spark, path, trip_columns(service), ["file_month"])

@@ -36,7 +36,8 @@ PICKUPS = [
 ]
 OFFSETS = [0, 0, 0, 1, 1800, 3601]
 DURATIONS = [-60, 0, 1, 600, 600, 1800, 86_400, 86_401]
-FILE_MONTHS = [date(2019, 3, 1), date(2019, 11, 1), date(2020, 4, 1), date(2021, 1, 1)]
+# One file is dated in the middle of its month.
+FILE_MONTHS = [date(2019, 3, 1), date(2019, 11, 1), date(2020, 4, 15), date(2021, 1, 1)]
 AMOUNTS = [None, 0.0, 0.004, 0.125, 1.005, -1.005, 5.0, 5.0, 5.0, 5.0, -5.0, 2.675, 99_999.99]
 LOCATIONS = [None, 0, 1, 1, 1, 1, 1, 1, 2, 3, 4, 5, 6, 7, 999]
 BASES = [None, "", "  ", "B00987", "B00987", "b00987", " B02060 ", "B02279", "B1234", "B00001\t", "free, \"text\" é"]

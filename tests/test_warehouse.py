@@ -70,12 +70,14 @@ def test_external_lake_tables_show_later_months_and_leave_the_files(spark, lake,
 
     land("2021-01-01", 1)
     lake.zones.overwrite(frame(spark, ZONES.columns, [(1, "North", None, None)]))
-    trips, zones = build.register_lake_trips(lake, YELLOW, warehouse), build.register_lake_zones(lake, warehouse)
+    trips = build.register_external(lake.trips(YELLOW), YELLOW, warehouse)
+    zones = build.register_external(lake.zones, ZONES, warehouse)
     assert spark.table(trips).count() == 1
     land("2021-02-01", 9)
     refresh_registered_table(lake.trips(YELLOW), trips)
 
-    assert rows_of(build.lake_revenue_by_borough(spark.table(trips), spark.table(zones))) == bag(
+    dated = spark.table(trips).selectExpr("*", "make_date(source_year, source_month, 1) AS file_month")
+    assert rows_of(build.revenue_by_file_and_borough(dated, spark.table(zones))) == bag(
         (date(2021, 1, 1), "North", 1, Decimal("1.01")), (date(2021, 2, 1), None, 1, Decimal("1.01"))
     )
     files = data_files(lake.root)
