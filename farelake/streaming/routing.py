@@ -7,15 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.feeds import CABS, FHV, Service
-from farelake.functions.clock import day_of, month_of
+from farelake.functions.clock import month_of, to_seconds
 from farelake.functions.predicates import in_file_month
 from farelake.operators.combine import union_all
-from farelake.operators.joins import join_lookup, join_null_safe
+from farelake.operators.joins import join_null_safe, narrow_down
 from farelake.plans.warehouse.staging import STAGED_COLUMNS, stage_trips
 from farelake.sources.stored import StoredTable
 from farelake.sources.tables import trips_path
 from farelake.streaming.batches import UNTIL_CAUGHT_UP, Trigger, append_batch, read_trip_stream, start
-from farelake.workspace import cached, checkpointed, new_folder
+from farelake.workspace import cached, new_folder
 
 
 def staged_tables(spark: SparkSession, target: str) -> StoredTable:
@@ -46,17 +46,16 @@ def append_unseen(table: StoredTable, batch: DataFrame) -> None:
     """Append the records that the table lacks. A replay finds its own records there and adds only what is missing.
 
     Copies may come any time apart, so Spark's own deduplication would have to hold every record in its state. Copies
-    share their pickup time, though: only the batch's months are read from the table, and only its days are shuffled.
+    share their pickup time, though: of the table, only the batch's months are read and only its minutes are shuffled.
     """
     records = batch.select(*FHV.columns).distinct().withColumn("pickup_month", month_of(FHV.pickup))
     if not table.exists():
         table.append(records.hint("rebalance", "pickup_month"))
         return
-    day = day_of(FHV.pickup).alias("day")
+    minute = F.floor(to_seconds(FHV.pickup) / 60).alias("minute")
     with cached(records):
-        days = checkpointed(records.select("pickup_month", day).distinct())
-        stored = table.read(table.partitions_of(days)).select(*FHV.columns, day)
-        seen = join_lookup(stored, days, ["day"], "left_semi")
+        stored = table.read(table.partitions_of(records)).select(*FHV.columns, minute)
+        seen = narrow_down(stored, records.select(minute).distinct())
         table.append(join_null_safe(records, seen, list(FHV.columns), "left_anti").hint("rebalance", "pickup_month"))
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farelake.feeds import FHV
-from farelake.functions.clock import from_seconds, month_of, to_seconds
+from farelake.functions.clock import SECONDS_PER_DAY, from_seconds, month_of, to_seconds
 from farelake.functions.labels import base_name
+from farelake.operators.joins import broadcast_if_small
 from farelake.operators.timelines import condense_to_spans, number_sessions
 from farelake.sources.stored import StoredTable
 from farelake.sources.tables import trips_path
@@ -31,7 +32,9 @@ def merge_sessions(table: StoredTable, pickups: DataFrame, batch_id: int, gap: i
     if table.has_applied(change_id(batch_id)):
         return
     new = checkpointed(condense_to_spans(pickups, "base", "second", gap))
-    spans = new.withColumn("is_new", F.lit(True)).unionByName(_stored_in_reach(table, new, gap))
+    spans = new.withColumn("is_new", F.lit(True))
+    if table.exists():
+        spans = spans.unionByName(_stored_in_reach(table, new, gap).withColumn("is_new", F.lit(False)))
     has_news = F.max("is_new").over(Window.partitionBy("base", "session"))
     touched = checkpointed(number_sessions(spans, "base", gap).withColumn("touched", has_news).where("touched"))
     merged = touched.groupBy("base", "session").agg(
@@ -47,18 +50,16 @@ def merge_sessions(table: StoredTable, pickups: DataFrame, batch_id: int, gap: i
 
 
 def _stored_in_reach(table: StoredTable, new: DataFrame, gap: int) -> DataFrame:
-    [[earliest, latest]] = new.selectExpr("coalesce(min(first), 0)", "coalesce(max(last), 0)").collect()
-    stored = table.read().where(
-        (F.col("last_pickup") >= from_seconds(str(earliest - gap)))
-        & (F.col("first_pickup") <= from_seconds(str(latest + gap)))
-    )
-    return stored.select(
-        "base",
-        to_seconds("first_pickup").alias("first"),
-        to_seconds("last_pickup").alias("last"),
-        F.col("trips").alias("points"),
-        F.lit(False).alias("is_new"),
-    )
+    """The stored sessions that come near a day on which their base has new pickups.
+
+    Going by the batch's time span instead would take in the whole table as soon as one clock is years off.
+    """
+    first_day, last_day = (f"floor(({edge}) / {SECONDS_PER_DAY})" for edge in (f"first - {gap}", f"last + {gap}"))
+    day = F.expr(f"explode(sequence({first_day}, {last_day})) AS day")
+    sessions = table.read().select("base", to_seconds("first_pickup"), to_seconds("last_pickup"), "trips")
+    stored_days = sessions.toDF(*new.columns).select("*", day)
+    near = stored_days.join(broadcast_if_small(new.select("base", day).distinct()), ["base", "day"], "left_semi")
+    return near.drop("day").distinct()
 
 
 def _as_sessions(spans: DataFrame) -> DataFrame:
