@@ -31,6 +31,7 @@ _OPTIONS = {
     "month": {"type": Month.parse, "required": True, "metavar": "YYYY-MM"},
     "run-month": {"type": Month.parse, "metavar": "YYYY-MM", "help": "the last cab month (default: this month)"},
     "only": {"type": Month.parse, "metavar": "YYYY-MM", "help": "bring just this month up to date"},
+    "months-per-job": {"type": int, "metavar": "N", "help": "commit every N months; needs --last"},
     "year": {"type": int, "required": True},
     "source": {"required": True, "help": "a folder of CSV files, one file, or a Parquet line archive"},
     "zones": {"required": True, "help": "the zone lookup's CSV file"},
@@ -65,10 +66,11 @@ def _database(args: argparse.Namespace) -> Database:
     return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
 
 
-@_command("backfill", "service", "first", "last", "source", "lake")
+@_command("backfill", "service", "first", "last", "source", "lake", "months-per-job")
 def _backfill(spark, args):
     """Land a range of one service's months in the lake."""
-    return landing.land_months(args.service, MonthRange(args.first, args.last), args.source, Lake(spark, args.lake))
+    months, lake = MonthRange(args.first, args.last), Lake(spark, args.lake)
+    return landing.land_months(args.service, months, args.source, lake, args.months_per_job)
 
 
 @_command("land-year", "service", "year", "source", "lake")

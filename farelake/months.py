@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 from typing import NamedTuple
 
 
@@ -53,6 +54,12 @@ class MonthRange:
     def year(cls, year: int) -> "MonthRange":
         return cls(Month(year, 1), Month(year, 12))
 
+    def split(self, size: int) -> list["MonthRange"]:
+        """Consecutive ranges of at most ``size`` months."""
+        if self.last is None:
+            raise ValueError("only a range with a last month can be split")
+        return [MonthRange(part[0], part[-1]) for part in batched(self.first.through(self.last), size)]
+
     def expected(self, published: Iterable[Month]) -> list[Month]:
         """The months that ought to have a file, given those that do."""
         return self.first.through(self.last or max(published, default=self.first))

@@ -73,6 +73,11 @@ def create_view(spark: SparkSession, name: str, query: str) -> DataFrame:
 
 
 def replace_table(rows: DataFrame, name: str, partition_by: Iterable[str] = ()) -> DataFrame:
-    """Create or replace a Parquet table, and read it back. No partition of an earlier version survives."""
-    rows.write.partitionBy(*partition_by).saveAsTable(name, "parquet", "overwrite", partitionOverwriteMode="static")
-    return rows.sparkSession.table(name)
+    """Create or replace a Parquet table in its database's folder, and read it back. No old partition survives."""
+    spark = rows.sparkSession
+    database, _, table = name.rpartition(".")
+    # Left to choose this path itself, Spark would refuse to write over the files of a build that was stopped.
+    path = f"{spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri}/{table}"
+    writer = rows.write.partitionBy(*partition_by).options(path=path, partitionOverwriteMode="static")
+    writer.saveAsTable(name, "parquet", "overwrite")
+    return spark.table(name)

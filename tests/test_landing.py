@@ -39,6 +39,12 @@ def test_relanding_a_month_replaces_only_that_month(source, lake):
     assert rows_of(quarantined, "period", "line_no", "reason") == bag(("2019-01", 2, "bad_timestamp"))
 
 
+def test_landing_in_several_jobs_gives_the_same_lake(source, lake):
+    deliveries = land_months(FHV, MonthRange.parse("2018-12", "2019-02"), str(source), lake, months_per_job=2)
+    assert [delivery.status for delivery in deliveries] == ["missing", "landed", "landed"]
+    assert _landed(lake) == bag((1, "A"), (2, "B"))
+
+
 def test_an_empty_month_is_cleared_but_a_failed_one_is_kept(source, lake, caplog):
     land_months(FHV, BOTH_MONTHS, str(source), lake)
     write_csv(source / "fhv_tripdata_2019-01.csv", HEADER)

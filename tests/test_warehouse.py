@@ -63,6 +63,11 @@ def test_warehouse_table_is_replaced_clustered_and_pruned(spark, warehouse):
     assert "(pickup_date" in plan_of(fhv.count_trips_of_bases(table)).partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_a_table_is_built_over_the_files_of_a_build_that_was_stopped(spark, warehouse):
+    spark.range(5).write.parquet(f"{spark.catalog.getDatabase(warehouse).locationUri}/half_built")
+    assert rows_of(replace_table(spark.range(2), f"{warehouse}.half_built")) == bag(0, 1)
+
+
 def test_external_lake_tables_show_later_months_and_leave_the_files(spark, lake, warehouse):
     def land(month: str, zone: int) -> None:
         rows = [trip(YELLOW, file_month=month, pulocationid=zone, total_amount=1.005)]
