@@ -12,15 +12,21 @@ from farelake.workspace import written
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to the ``nodes``: the smallest ``node`` that edges in either direction connect each to."""
+    return nodes.join(smallest_connected(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def smallest_connected(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` for each end of the edges (``source``, ``target``) that reaches a smaller node."""
     links = edges.selectExpr("greatest(source, target) AS node", "least(source, target) AS smaller")
     links = written(links.where("node != smaller").distinct())
     while not _only_stars(links):
-        links = written(_small_star(_large_star(links)))
-    return nodes.join(links, "node", "left").withColumn("component", F.coalesce("smaller", "node")).drop("smaller")
+        links = written(_small_star(written(_large_star(links))))
+    return links.withColumnRenamed("smaller", "component")
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("smaller").alias("least"))
+    """Stored, because Spark splits the hot keys of a join only if neither side comes straight from an aggregation."""
+    return written(links.groupBy("node").agg(F.min("smaller").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
