@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import byte_set, code_points_before, offsets_of, owners, ranges, run_sums, utf8
+from farelake.llm.arrays import byte_set, code_points_before, offsets_of, owners, ranges, sorted_distinct, utf8
 from farelake.llm.frames import bounded_sample, text_or_empty, with_computed
 from farelake.llm.shipping import ship_library
 from farelake.llm.spans import SPANS_TYPE, Pattern, Span, add_uncovered, match_patterns, redact
@@ -90,11 +90,16 @@ class SecretScanner:
     threshold: float
 
     def evidence(self, tokens: pa.Array) -> np.ndarray:
-        """How much likelier each token is as a random string than as an identifier, in nats."""
+        """How much likelier each token is as a random string than as an identifier, in nats.
+
+        A trigram counts once per token, so that a rule or a filler of one rare character adds up to nothing.
+        """
         return self._evidence(*utf8(tokens))
 
     def _evidence(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        return run_sums(self.log_ratios[_trigrams(data, offsets)], offsets, np.float64)
+        cells = len(self.log_ratios)
+        tokens, trigrams = np.divmod(sorted_distinct(owners(offsets) * cells + _trigrams(data, offsets)), cells)
+        return np.bincount(tokens, self.log_ratios[trigrams], len(offsets) - 1)
 
     def find(self, texts: pa.Array) -> list[list[Span]]:
         spans = match_patterns(texts, SECRET_PATTERNS)
