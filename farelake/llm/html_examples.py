@@ -61,7 +61,8 @@ class _Layout:
         self.content = []
 
     def page(self) -> str:
-        top = [self._part("header", "masthead", self._text(1, 4) + self._links()), self._part("nav", "menu", self._links())]
+        site = f"<h1>{self._text(1, 4)}</h1>" if self._one_in(4) else self._text(1, 4)
+        top = [self._part("header", "masthead", site + self._links()), self._part("nav", "menu", self._links())]
         middle = self._some([self._notice()], 4) + self._article() + self._some([self._comments(), self._form()], 2)
         columns = [self._wrapper(middle, "main"), self._some([self._sidebar()], 2)]
         self._chance.shuffle(columns)
@@ -72,6 +73,10 @@ class _Layout:
     def _one_in(self, odds: float) -> bool:
         return self._chance.random() * odds < 1
 
+    def _count(self, least: int, usual: int) -> int:
+        """Now and then far more than usual, since a node's children sway it the more the more they are."""
+        return self._chance.randint(least, usual * (12 if self._one_in(12) else 1))
+
     def _some(self, parts: list[str], odds: float) -> str:
         return "".join(part for part in parts if self._one_in(odds))
 
@@ -95,11 +100,12 @@ class _Layout:
         return self._part(tag, name, inner) if self._one_in(2) else inner
 
     def _links(self, most_words: int = 2) -> str:
-        links = [f'<a href="/">{self._text(1, most_words)}</a>' for _ in range(self._chance.randint(2, 5))]
+        links = [f'<a href="/">{self._text(1, most_words)}</a>' for _ in range(self._count(2, 5))]
         return " | ".join(links) if self._one_in(3) else f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
 
     def _notice(self) -> str:
-        inner = self._paragraph(3, 30) + "<button>OK</button>" if self._one_in(3) else self._text(1, 25)
+        inner = self._paragraph(3, 30) if self._one_in(3) else self._text(1, 25)
+        inner += self._some(["<button>OK</button>", ' <a href="/">More</a>'], 4)
         return self._part("div", self._chance.choice(["ad", "cookie-notice"]), inner)
 
     def _form(self) -> str:
@@ -111,13 +117,14 @@ class _Layout:
 
     def _comments(self) -> str:
         tag, name = self._chance.choice(["div", "div", "article"]), self._chance.choice(["comment", "item", "text"])
-        comments = [self._part(tag, name, self._paragraph(3, 90)) for _ in range(self._chance.randint(1, 4))]
+        comments = [self._part(tag, name, self._paragraph(3, 90)) for _ in range(self._count(1, 4))]
         return self._part("section", "comments", self._some([f"<h3>{self._text(1, 2)}</h3>"], 2) + "".join(comments))
 
     def _article(self) -> str:
-        title = "" if self._one_in(8) else f"<h1>{self._text(1, 10, True)}</h1>"
+        heading = "h2" if self._one_in(6) else "h1"
+        title = "" if self._one_in(8) else f"<{heading}>{self._text(1, 10, True)}</{heading}>"
         title = f"<header>{title}</header>" if self._semantic and self._one_in(5) else title
-        blocks = [self._block() for _ in range(self._chance.randint(1, 8))]
+        blocks = [self._block() for _ in range(self._count(1, 8))]
         if self._named and self._one_in(2):
             inset = self._chance.choice([self._notice, self._sidebar, self._comments, self._form])()
             blocks.insert(self._chance.randint(0, len(blocks)), inset)

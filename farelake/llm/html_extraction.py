@@ -38,7 +38,8 @@ TAG_ROLES = {
 _ROLE = {name: number for number, name in enumerate(TAG_ROLES)}
 _ROLE_OF_TAG = {tag: _ROLE[name] for name, tags in TAG_ROLES.items() for tag in tags}
 _VALUES = 16
-_TEMPLATES = 12
+_TEMPLATES = 14
+_USUAL_CHILDREN = 8
 _PAGES_PER_BATCH = 50
 
 
@@ -57,6 +58,8 @@ class Forest:
         self.texts = joined("texts")
         depths = np.array(joined("depths"), np.int64)
         self.levels = np.split(np.argsort(depths, kind="stable"), np.cumsum(np.bincount(depths))[:-1])[1:]
+        # A node's own features weigh more as its children multiply, or their faintest leanings would add up and win.
+        self.emphasis = np.maximum(np.bincount(self.parents, minlength=len(depths)) / _USUAL_CHILDREN, 1)[:, None]
         roles = np.array([_ROLE_OF_TAG.get(tag, 0) for tag in joined("tags")], np.int64)
         self.features = self._features(roles, np.array(joined("hints"), np.int64), np.array(joined("link_chars"), np.int64))
 
@@ -85,6 +88,9 @@ class Forest:
         is_title, is_leaf = role == _ROLE["title"], role == _ROLE["text"]
         article, main = self._relation(role == _ROLE["article"]), self._relation(role == _ROLE["main"])
         named = self._relation(hint == dom.ARTICLE_HINT)
+        # Class names such as "with-sidebar" also turn up on wrappers, which hold a title and most of the prose.
+        looks_aside = (role == _ROLE["furniture"]) | (hint == dom.FURNITURE_HINT) | (role == _ROLE["header"]) & (article != 2)
+        furniture = self._relation(looks_aside & ((self.beneath(is_title) == 0) | (2 * prose < prose[self.roots])))
         titles_before = np.cumsum(is_title) - np.cumsum(is_title)[self.roots]
         title = self._relation(is_title) + 5 * (titles_before > 0)
         pairs = [
@@ -92,6 +98,8 @@ class Forest:
             (role, role[self.parents]),
             (role, article),
             (role, title),
+            (role, furniture),
+            (article, furniture),
             (article, main),
             (article, named),
             (hint, title),
@@ -120,7 +128,7 @@ class ContentModel:
 
     def marginals(self, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         """The probability of each node's states, and the expected count of each pair of parent and child states."""
-        below = self.weights[forest.features].sum(1)
+        below = self.weights[forest.features].sum(1) * forest.emphasis
         upward = np.zeros_like(below)
         for nodes in reversed(forest.levels):
             upward[nodes] = log_sum_exp(self.ties + below[nodes, None], 2)
@@ -139,7 +147,7 @@ class ContentModel:
         errors[np.arange(len(states)), states] -= 1
         for nodes in forest.levels:
             np.add.at(pair_errors, (states[forest.parents[nodes]], states[nodes]), -1)
-        return feature_gradient(forest.features, errors, self.weights), pair_errors
+        return feature_gradient(forest.features, errors * forest.emphasis, self.weights), pair_errors
 
     def main_texts(self, pages: Sequence[str]) -> list[str]:
         forest = Forest(pages)
