@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Iterable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -10,10 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from farelake.llm.arrays import binaries, bounded_slices, byte_set, offsets_of, ranges, utf8
-from farelake.llm.frames import text_or_empty, with_computed
+from farelake.llm.frames import text_or_empty
+from farelake.llm.shipping import ship_library
 
 ID_TYPE = np.dtype("<u4")
 """Ids travel as one binary value per row, which ``np.frombuffer(ids, ID_TYPE)`` reads."""
@@ -44,7 +47,7 @@ LOWER_CASE_WORD_STEPS = (
 )
 
 REMEMBERED_BYTES = 24 << 20
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 # In UTF-8, white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
 _STARTS_NO_SPACE = ~byte_set(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
@@ -54,19 +57,21 @@ _LETTERS = byte_set(bytes(range(ord("A"), ord("Z") + 1)) + bytes(range(ord("a"),
 def tokenize(
     documents: DataFrame, tokenizer_file: str, end_id: int, *, text: str = "text", special_as_text: bool = False
 ) -> DataFrame:
-    """Add ``ids``, the text's token ids followed by ``end_id`` (see :data:`ID_TYPE`), and their number ``n_tokens``.
+    """Replace the text by ``ids``, its token ids followed by ``end_id`` (see :data:`ID_TYPE`), and ``n_tokens``.
 
     The tokenizer adds no tokens of its own. With ``special_as_text``, the spelling of a special token in a text is
     encoded as ordinary text. A null or empty text gives the end id alone. Only the driver needs the file.
     """
-    encoder = Encoder(Path(tokenizer_file).read_text(encoding="utf-8"), special_as_text)
+    ship_library(documents.sparkSession)
+    encoder = Encoder.from_file(tokenizer_file, special_as_text)
 
-    def encode(texts: pa.Array) -> list:
-        ids, offsets = encoder.encode(texts)
-        ended = offsets + np.arange(len(offsets))
-        return [binaries(np.insert(ids, offsets[1:], end_id), ended), np.diff(ended)]
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, ids, offsets in encoder.encode_rows(batches, text, end_id):
+            packed = binaries(ids, offsets).cast(pa.binary())
+            yield rows.append_column("ids", packed).append_column("n_tokens", pa.array(np.diff(offsets))).drop_columns(text)
 
-    return with_computed(documents, encode, [text_or_empty(text)], "ids binary, n_tokens long", _SLICE_BYTES)
+    texts = documents.drop("ids", "n_tokens").withColumn(text, text_or_empty(text))
+    return texts.mapInArrow(encode, StructType([*texts.drop(text).schema, *StructType.fromDDL("ids binary, n_tokens long")]))
 
 
 class Encoder:
@@ -88,6 +93,10 @@ class Encoder:
         )
         self._forget()
 
+    @classmethod
+    def from_file(cls, path: str, special_as_text: bool = False) -> "Encoder":
+        return cls(Path(path).read_text(encoding="utf-8"), special_as_text)
+
     def _forget(self) -> None:
         self._pieces = pa.array([], pa.large_binary())
         self._ids, self._offsets = np.zeros(0, ID_TYPE), np.zeros(1, np.int64)
@@ -111,6 +120,16 @@ class Encoder:
         ids, offsets = self._ids[ranges(starts, sizes)], offsets_of(sizes)
         return ids, offsets[np.searchsorted(cuts, text_offsets)] if self._by_word else offsets
 
+    def encode_rows(
+        self, batches: Iterable[pa.RecordBatch], text: str, end_id: int
+    ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+        """A few megabytes of rows at a time, with what :meth:`encode` gives for them and ``end_id`` after each text."""
+        for batch in batches:
+            for part in bounded_slices(batch[text], _SLICE_BYTES):
+                ids, offsets = self.encode(batch[text][part])
+                yield batch[part], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+                pa.default_memory_pool().release_unused()
+
     def _remember(self, pieces: pa.Array) -> np.ndarray:
         """Encode those of some distinct pieces that are new, and return the place of each among the remembered."""
         if self._pieces.nbytes > REMEMBERED_BYTES:
