@@ -26,10 +26,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.arrays import offsets_of, run_starts, utf8
-from farelake.llm.frames import tasks_for
+from farelake.llm.arrays import run_starts
+from farelake.llm.frames import tasks_for, text_or_empty
 from farelake.llm.shipping import ship_library
-from farelake.llm.tokenization import ID_TYPE, tokenize
+from farelake.llm.tokenization import ID_TYPE, Encoder
 from farelake.operators.joins import broadcast_if_small
 from farelake.operators.numbering import total_before
 from farelake.sources.files import Folder
@@ -70,24 +70,24 @@ def write_token_store(
     if folder.exists("documents"):
         raise FileExistsError(f"{location} already holds a token store")
     shard_folder = f"{folder.uri().rstrip('/')}/shards"
+    encoder = Encoder.from_file(tokenizer_file)
+    ship_library(spark)
 
     def write_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is None:
             return
         name = f"{TaskContext.get().partitionId():08d}-{uuid.uuid4().hex}.bin"
         with closing(ShardWriter(shard_folder, name, chunk_ids, plane_bits)) as writer:
-            for batch in chain([first], batches):
-                offsets = writer.n_ids + offsets_of(batch["n_tokens"].to_numpy())[:-1]
-                writer.append(utf8(batch["ids"])[0].view(ID_TYPE))
-                placed = batch.select(["key", "n_tokens"]).append_column("offset", pa.array(offsets))
-                yield placed.append_column("shard", pa.repeat(name, len(batch)))
-
-    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("tie"))
-    size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+            for rows, ids, offsets in encoder.encode_rows(chain([first], batches), "text", end_id):
+                places = {"key": rows["key"], "n_tokens": np.diff(offsets), "offset": writer.n_ids + offsets[:-1]}
+                writer.append(ids)
+                yield pa.record_batch(places | {"shard": pa.repeat(name, len(rows))})
+
+    texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"), F.xxhash64(text).alias("tie"))
+    size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
     ordered = texts.repartitionByRange(tasks_for(size, shard_text_bytes), "key", "tie").sortWithinPartitions("key", "tie")
-    encoded = tokenize(ordered, tokenizer_file, end_id).select("key", "n_tokens", "ids")
     key_type = texts.schema["key"].dataType.simpleString()
-    placed = written(encoded.mapInArrow(write_shard, f"key {key_type}, n_tokens long, offset long, shard string"))
+    placed = written(ordered.mapInArrow(write_shard, f"key {key_type}, n_tokens long, offset long, shard string"))
 
     totals = placed.groupBy("shard").agg(F.sum("n_tokens").alias("n_ids"))
     shard_starts = written(totals.select("shard", total_before("n_ids", [], ["shard"]).alias("before")))
