@@ -7,8 +7,9 @@ MONEY = "decimal(38,2)"
 
 
 def to_money(amount: str) -> Column:
-    """An amount rounded to cents, halves away from zero. One with over 36 whole digits counts as missing."""
-    return F.expr(f"try_cast({amount} AS {MONEY})")
+    """An amount rounded to cents, halves away from zero. One with over 36 whole digits is an error."""
+    too_large = f"if(({amount}) IS NULL, NULL, raise_error(concat({amount}, ' is too large for an amount of money')))"
+    return F.expr(f"coalesce(try_cast({amount} AS {MONEY}), {too_large})")
 
 
 def sum_money(amount: str) -> Column:

@@ -1,7 +1,8 @@
 """How odd each cab trip is, to surface meter faults and overcharging.
 
 A trip is measured against its peers in five ways. Each measure is a logarithm, and its deviation is counted in
-robust standard deviations around the peers' median, so the odd trips themselves do not blur the yardstick.
+robust standard deviations around the peers' median, so the odd trips themselves do not blur the yardstick. The oddest
+trips have the fewest peers, so a trip with too few is measured against all trips instead.
 """
 
 from typing import NamedTuple
@@ -18,6 +19,7 @@ from farelake.sources.tables import read_services
 from farelake.workspace import checkpointed
 
 MIN_PEERS = 8
+CLEAR_FAULT = 8
 # Measures are kept in hundredths, so a step is one percent.
 STEPS = 100
 # In a normal distribution, the quartiles lie this many standard deviations apart.
@@ -25,11 +27,15 @@ QUARTILE_SPREAD = 1.349
 
 
 class Signal(NamedTuple):
-    """A measure, what a trip's peers share with it, and the least spread, in percent, that peers are granted."""
+    """A measure, what a trip's peers share with it, and the least spread, in percent, that peers are granted.
+
+    Against all trips, the measure is first reduced by ``allowance``, such as for the length of the trip.
+    """
 
     measure: str
     peers: tuple[str, ...]
     min_spread: int
+    allowance: str = "0"
 
 
 def _log(amount: str) -> str:
@@ -37,13 +43,14 @@ def _log(amount: str) -> str:
 
 
 _DISTANCE_BAND = f"rint({_log('trip_distance')} * 8)"
+_MILES = "log1p(abs(trip_distance))"
 _CHARGED = " + ".join(f"coalesce({charge}, 0)" for charge in CHARGES)
 
 # Amounts count without their sign, so that the refund of an ordinary trip is ordinary too.
 SIGNALS = {
     "distance": Signal(_log("trip_distance"), ROUTE, 15),
-    "duration": Signal(_log("duration_seconds / 60"), (_DISTANCE_BAND,), 15),
-    "fare": Signal("log1p(abs(fare_amount))", ("ratecodeid", _DISTANCE_BAND), 10),
+    "duration": Signal(_log("duration_seconds / 60"), (_DISTANCE_BAND,), 15, _MILES),
+    "fare": Signal("log1p(abs(fare_amount))", ("ratecodeid", _DISTANCE_BAND), 10, _MILES),
     "tip": Signal("log1p(abs(tip_amount) / (abs(fare_amount) + 1))", ("payment_type",), 15),
     "total": Signal(f"log1p(abs(total_amount)) - log1p(least(abs({_CHARGED}), 1e300))", ("service",), 5),
 }
@@ -52,28 +59,37 @@ SIGNALS = {
 def score_anomalies(trips: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, the joint size of a trip's deviations, and the signal that it is ``oddest_in``.
 
-    Ordinary trips score below 4 or so. A measure that is missing, or has too few peers, counts as ordinary.
+    Ordinary trips score below 4 or so. Only a measure that is missing counts as ordinary without a comparison.
     """
-    measured = with_duration(trips).withColumns(
-        {f"{name}_value": F.expr(f"int(rint(({signal.measure}) * {STEPS}))") for name, signal in SIGNALS.items()}
-        | {f"{name}_peers": F.expr(f"xxhash64({_peer_key(signal)})") for name, signal in SIGNALS.items()}
-    )
+    measured = with_duration(trips)
+    for name, signal in SIGNALS.items():
+        measured = measured.selectExpr(
+            "*",
+            f"xxhash64({_peer_key(signal)}) AS {name}_peers",
+            f"int(rint(({signal.measure}) * {STEPS})) AS {name}_value",
+            f"int(rint(({signal.measure} - coalesce({signal.allowance}, 1)) * {STEPS})) AS {name}_overall",
+        )
     norms = checkpointed(_norms(measured))
     small = fits_broadcast(norms)
+    overall = {norm.signal: (norm.median, norm.spread) for norm in norms.where("peers IS NULL").collect()}
     deviations = []
     for number, (name, signal) in enumerate(SIGNALS.items()):
         columns = [f"{column} AS {name}_{column}" for column in ("peers", "median", "spread")]
-        norm = norms.where(f"signal = {number}").selectExpr(*columns)
+        norm = norms.where(f"signal = {number} AND n >= {MIN_PEERS}").selectExpr(*columns)
         measured = join_lookup(measured, norm, [f"{name}_peers"], "left", small=small)
-        deviation = f"abs({name}_value - {name}_median) / greatest({name}_spread, {signal.min_spread})"
-        deviations.append(f"coalesce({deviation}, 0) AS {name}_deviation")
+        median, spread = overall.get(number, (0, 0))
+        among_peers = f"abs({name}_value - {name}_median) / greatest({name}_spread, {signal.min_spread})"
+        among_all = f"abs({name}_overall - ({median})) / {max(spread, signal.min_spread)}D"
+        deviations.append(f"coalesce({among_peers}, {among_all}, 0) AS {name}_deviation")
     names = [f"{name}_deviation" for name in SIGNALS]
-    oddest = " ".join(f"WHEN {name}_deviation THEN '{name}'" for name in SIGNALS)
+    cases = " ".join(f"WHEN {name}_deviation THEN '{name}'" for name in SIGNALS)
+    oddest = f"CASE greatest({', '.join(names)}) WHEN 0 THEN NULL {cases} END"
     return measured.selectExpr(*trips.columns, "duration_seconds", *deviations).selectExpr(
         *trips.columns,
         "duration_seconds",
         f"sqrt({' + '.join(f'{name} * {name}' for name in names)}) AS anomaly_score",
-        f"CASE greatest({', '.join(names)}) WHEN 0 THEN NULL {oddest} END AS oddest_in",
+        # Duration and fare are judged by the distance, so a wrong distance makes them look odd as well.
+        f"if(distance_deviation > {CLEAR_FAULT}, 'distance', {oddest}) AS oddest_in",
     )
 
 
@@ -83,11 +99,12 @@ def _peer_key(signal: Signal) -> str:
 
 
 def _norms(measured: DataFrame) -> DataFrame:
-    cells = ", ".join(f"{number}, {name}_peers, {name}_value" for number, name in enumerate(SIGNALS))
-    values = measured.selectExpr(f"stack({len(SIGNALS)}, {cells}) AS (signal, peers, value)")
+    """The median and spread of each signal in each peer group, and over all trips where ``peers`` is null."""
+    cells = (f"{n}, {name}_peers, {name}_value, {n}, NULL, {name}_overall" for n, name in enumerate(SIGNALS))
+    values = measured.selectExpr(f"stack({2 * len(SIGNALS)}, {', '.join(cells)}) AS (signal, peers, value)")
     ranks = {"q1": nearest_rank(1, 4), "median": MEDIAN, "q3": nearest_rank(3, 4)}
-    quartiles = values_at_ranks(values, ["signal", "peers"], "value", ranks).where(f"n >= {MIN_PEERS}")
-    return quartiles.selectExpr("signal", "peers", "median", f"(q3 - q1) / {QUARTILE_SPREAD}D AS spread")
+    quartiles = values_at_ranks(values, ["signal", "peers"], "value", ranks)
+    return quartiles.selectExpr("signal", "peers", "n", "median", f"(q3 - q1) / {QUARTILE_SPREAD}D AS spread")
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

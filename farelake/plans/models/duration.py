@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 
 from farelake.feeds import YELLOW
 from farelake.functions.clock import iso_weekday, with_duration
-from farelake.operators.joins import join_lookup
+from farelake.operators.joins import join_lookup, join_null_safe
 from farelake.operators.zones import ROUTE
 from farelake.plans.models.holdout import split_by_file_month
 from farelake.sources.tables import read_services, with_published_ids
 from farelake.workspace import checkpointed
 
 LONGEST_TRIP_SECONDS = 10_800
-# Metered distances outside this range of miles are treated as not recorded.
+# Metered distances outside this range of miles are faults, and give way to the route's usual distance.
 SHORTEST_DISTANCE, LONGEST_DISTANCE = 0.05, 100
 # What is assumed before anything has been learned.
 PRIOR_SECONDS = 600
 PRIOR_ROUTE_TRIPS = 20
 
+_FEATURES = ("log_miles", "hour", "weekend")
 _DAILY_WAVES = [f"{wave}({cycles} * hour * pi() / 12)" for cycles in (1, 2) for wave in ("sin", "cos")]
 _TERMS = ["log_miles", "log_miles * log_miles", "weekend", *_DAILY_WAVES, *[f"weekend * {w}" for w in _DAILY_WAVES]]
 
@@ -40,20 +41,22 @@ class DurationModel:
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "DurationModel":
-        """Learn from trips with a positive ``duration_seconds``."""
-        examples = _with_features(trips).where("log_miles IS NOT NULL").withColumn("label", F.log("duration_seconds"))
-        formula, usual_log_miles = _regress(examples)
-        routes = examples.groupBy(*ROUTE).agg(
-            F.expr("avg(log_miles) AS route_log_miles"),
-            F.expr(f"sum(label - ({formula})) / (count(*) + {PRIOR_ROUTE_TRIPS}) AS route_effect"),
+        """Learn from trips with a positive ``duration_seconds``, also from those without a usable distance."""
+        totals = _with_features(trips).groupBy(*ROUTE, *_FEATURES)
+        totals = checkpointed(totals.agg(F.expr("sum(ln(duration_seconds)) AS labels"), F.expr("count(*) AS trips")))
+        mean_log_miles = "sum(log_miles * trips) / sum(if(log_miles IS NULL, NULL, trips))"
+        [[usual_log_miles]] = totals.selectExpr(f"coalesce({mean_log_miles}, 0)").collect()
+        route_log_miles = totals.groupBy(*ROUTE).agg(F.expr(f"rint({mean_log_miles} * 16) / 16 AS route_log_miles"))
+        examples = _with_distance(join_null_safe(totals, route_log_miles, ROUTE), usual_log_miles)
+        formula = _regress(examples)
+        routes = examples.groupBy(*ROUTE, "route_log_miles").agg(
+            F.expr(f"sum(labels - trips * ({formula})) / (sum(trips) + {PRIOR_ROUTE_TRIPS}) AS route_effect")
         )
         return cls(formula, usual_log_miles, checkpointed(routes))
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_seconds``, which is positive and finite whatever the input."""
-        features = join_lookup(_with_features(trips), self.routes, ROUTE, "left").withColumn(
-            "log_miles", F.coalesce("log_miles", "route_log_miles", F.lit(self.usual_log_miles))
-        )
+        features = _with_distance(join_lookup(_with_features(trips), self.routes, ROUTE, "left"), self.usual_log_miles)
         seconds = f"exp({self.formula} + coalesce(route_effect, 0))"
         bounded = f"least(greatest({seconds}, 1), {LONGEST_TRIP_SECONDS})"
         return features.selectExpr(*trips.columns, f"{bounded} AS predicted_seconds")
@@ -70,23 +73,25 @@ def _with_features(trips: DataFrame) -> DataFrame:
     )
 
 
-def _regress(examples: DataFrame) -> tuple[str, float]:
-    """The fitted formula as SQL, and the mean log distance.
+def _with_distance(rows: DataFrame, usual_log_miles: float) -> DataFrame:
+    return rows.withColumn("log_miles", F.coalesce("log_miles", "route_log_miles", F.lit(usual_log_miles)))
+
+
+def _regress(examples: DataFrame) -> str:
+    """The fitted formula as SQL.
 
     Trips with equal features are averaged first. Weighted by their number, those few thousand rows give the same fit.
     """
-    cells = checkpointed(
-        examples.groupBy("log_miles", "hour", "weekend").agg(F.avg("label").alias("label"), F.count("*").alias("trips"))
-    )
-    [[usual_log_miles]] = cells.selectExpr("sum(log_miles * trips) / sum(trips)").collect()
-    if usual_log_miles is None:
-        return f"{math.log(PRIOR_SECONDS)}D", 0.0
+    averaged = F.expr("sum(labels) / sum(trips) AS label"), F.expr("sum(trips) AS trips")
+    cells = checkpointed(examples.groupBy(*_FEATURES).agg(*averaged))
+    if cells.isEmpty():
+        return f"{math.log(PRIOR_SECONDS)}D"
     names = [f"term_{i}" for i in range(len(_TERMS))]
     terms = cells.selectExpr("label", "trips", *_TERMS).toDF("label", "trips", *names)
     regression = LinearRegression(weightCol="trips", solver="normal", regParam=1e-6)
     fit = regression.fit(VectorAssembler(inputCols=names, outputCol="features").transform(terms))
     weighted = [f"{weight}D * {term}" for weight, term in zip(fit.coefficients.toArray().tolist(), _TERMS, strict=True)]
-    return " + ".join([f"{fit.intercept}D", *weighted]), usual_log_miles
+    return " + ".join([f"{fit.intercept}D", *weighted])
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Each zone's daily pickups for the coming weeks.
 
 A single zone's recent days are too few to learn from, while the city's level swings widely over the years. The level
-is therefore taken from the city's recent weeks, and the way a week divides among zones and weekdays from all history.
+is therefore learned for the city, and apart from it the way a week divides among zones and weekdays. Both weigh all of
+history by its age, and the level forgets far sooner.
 """
 
 from datetime import date, timedelta
@@ -18,7 +19,7 @@ from farelake.workspace import checkpointed
 
 FIRST_DAY, LAST_KNOWN_DAY, LAST_FORECAST_DAY = date(2019, 1, 1), date(2021, 6, 30), date(2021, 7, 31)
 
-RECENT_WEEKS = 12
+LEVEL_HALF_LIFE_WEEKS = 4
 SHARE_HALF_LIFE_DAYS = 365
 # A zone's weekly pattern starts out as the city's, with the weight of this many trips.
 PRIOR_TRIPS = 50
@@ -35,8 +36,7 @@ def forecast_pickups(
     )
     age = F.datediff(F.lit(last_known_day), "day")
     history = daily.withColumn("age", age).where("age >= 0")
-    whole_weeks = ((last_known_day - first_day).days + 1) // 7
-    level, slope = _weekly_trend(history, max(min(RECENT_WEEKS, whole_weeks), 1))
+    level, slope = _weekly_trend(history, (last_known_day - first_day).days + 1)
 
     days = F.sequence(F.lit(last_known_day + timedelta(days=1)), F.lit(last_forecast_day))
     grid = zones.select("locationid", F.explode(days).alias("day")).withColumn("weekday", F.weekday("day"))
@@ -51,20 +51,23 @@ def forecast_pickups(
     )
 
 
-def _weekly_trend(history: DataFrame, weeks: int) -> tuple[float, float]:
-    """The city's trips in the latest week and their change per week, by a straight line through the recent weeks.
+def _weekly_trend(history: DataFrame, days: int) -> tuple[float, float]:
+    """The city's trips in the latest week and their change per week, by a straight line through all weeks.
 
-    The slope is shrunk by its own uncertainty, so that noise is not projected forward.
+    A week weighs by its age and by how much of it is known. The slope is shrunk by its own uncertainty and by a weak
+    prior, so that neither noise nor a history of a few days is projected forward.
     """
-    recent = dict(history.where(F.col("age") < 7 * weeks).groupBy(F.expr("age DIV 7")).sum("trips").collect())
-    totals = np.array([recent.get(weeks_ago, 0) for weeks_ago in reversed(range(weeks))], dtype=float)
-    if weeks < 4:
-        return float(totals.mean()), 0.0
-    offsets = np.arange(weeks) - (weeks - 1) / 2
-    (slope, mean), covariance = np.polyfit(offsets, totals, 1, cov=True)
+    by_age = dict(history.groupBy(F.expr("age DIV 7")).sum("trips").collect())
+    known = np.bincount(np.arange(days) // 7) / 7
+    ages = np.arange(len(known))
+    totals = np.array([by_age.get(age, 0) for age in ages]) / known
+    weights = known * 0.5 ** (ages / LEVEL_HALF_LIFE_WEEKS)
+    mean, offsets = np.average(totals, weights=weights), np.average(ages, weights=weights) - ages
+    leverage = weights * offsets / (weights @ offsets**2 + 1)
+    slope = leverage @ totals
     if slope:
-        slope *= max(1 - covariance[0, 0] / slope**2, 0)
-    return float(mean + slope * offsets[-1]), float(slope)
+        slope *= max(1 - leverage**2 @ (totals - mean - slope * offsets) ** 2 / slope**2, 0)
+    return float(mean + slope * offsets[0]), float(slope)
 
 
 def _shares_of_week(history: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """What passengers tip, and whether they paid in cash."""
 
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,13 @@ from farelake.operators.quantiles import MEDIAN, values_at_ranks
 from farelake.plans.models.holdout import split_by_file_month
 from farelake.sources.tables import read_services, with_published_ids
 
-# Bills are taken to be at most this, so that an absurd one cannot make a prediction infinite.
-LARGEST_BILL = 10_000
-MIN_BAND_TRIPS = 30
 PRIOR_TRIPS = 10
+# Sums and products of absurd amounts stop here instead of becoming infinite.
+_LARGEST_DOUBLE = f"{sys.float_info.max}D"
 
 _OTHER_CHARGES = [charge for charge in CHARGES if charge in YELLOW.columns and charge != "tip_amount"]
-_BILL = f"least(greatest({' + '.join(f'coalesce({charge}, 0)' for charge in _OTHER_CHARGES)}, 1), {LARGEST_BILL})"
-# Bills that lie between the same powers of two share a band; there are 14 of them.
+_BILL = f"least(greatest({' + '.join(f'coalesce({charge}, 0)' for charge in _OTHER_CHARGES)}, 1), {_LARGEST_DOUBLE})"
+# Bills that lie between the same powers of two share a band, so there are about a thousand bands at most.
 _BAND = f"int(log2({_BILL}))"
 _TIP_SIGN = "coalesce(int(signum(tip_amount)), 2)"
 
@@ -30,22 +30,29 @@ def _lookup(values: dict[int, float], key: str, default: float) -> str:
 
 @dataclass(frozen=True)
 class TipModel:
-    """Tips as a rate of the bill: the median rate for bills of that size, which errs least in absolute terms."""
+    """Tips as a rate of the bill: the median rate for bills of that size, which errs least in absolute terms.
+
+    The rates of rare sizes are pulled towards the overall median.
+    """
 
     usual_rate: float
     band_rates: dict[int, float]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> "TipModel":
-        rates = trips.selectExpr(f"explode(array({_BAND}, NULL)) AS band", f"rint(tip_amount / {_BILL} * 1000) AS rate")
-        medians = values_at_ranks(rates, ["band"], "rate", {"median": MEDIAN}).selectExpr("band", "n", "median / 1000")
-        band_rates = {band: rate for band, n, rate in medians.collect() if band is None or n >= MIN_BAND_TRIPS}
-        return cls(band_rates.pop(None, 0.0), band_rates)
+        rate = f"least(rint(tip_amount / {_BILL} * 1000), {_LARGEST_DOUBLE})"
+        rates = trips.where("tip_amount IS NOT NULL").selectExpr(
+            f"explode(array({_BAND}, NULL)) AS band", f"{rate} AS rate"
+        )
+        medians = values_at_ranks(rates, ["band"], "rate", {"median": MEDIAN}).collect()
+        usual = next((median / 1000 for band, _, median in medians if band is None), 0.0)
+        trust = {band: (median / 1000, n / (n + PRIOR_TRIPS)) for band, n, median in medians if band is not None}
+        return cls(usual, {band: usual + (own - usual) * weight for band, (own, weight) in trust.items()})
 
     def predict(self, trips: DataFrame) -> DataFrame:
         """Add ``predicted_tip``. Neither the tip nor the total, which contains it, is looked at."""
         rate = _lookup(self.band_rates, _BAND, self.usual_rate)
-        return trips.withColumn("predicted_tip", F.expr(f"least({_BILL} * {rate}, {LARGEST_BILL})"))
+        return trips.withColumn("predicted_tip", F.expr(f"least({_BILL} * {rate}, {_LARGEST_DOUBLE})"))
 
 
 @dataclass(frozen=True)

@@ -54,10 +54,11 @@ def _best_fit(profiles: DataFrame, clusters: int) -> KMeansModel:
     for seeds in batched(range(MAX_STARTS), STARTS_AT_ONCE):
         starts = [KMeans(k=clusters, seed=seed, tol=0.0, maxIter=MAX_ITERATIONS) for seed in seeds]
         fits = run_together(profiles.sparkSession, *[partial(start.fit, profiles) for start in starts])
-        complete = [fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == clusters]
+        settled = [fit for fit in fits if fit.summary.numIter < MAX_ITERATIONS]
+        complete = [fit for fit in settled if sum(size > 0 for size in fit.summary.clusterSizes) == clusters]
         if complete:
             return min(complete, key=lambda fit: round(fit.summary.trainingCost, 9))
-    raise RuntimeError(f"k-means found no division into {clusters} non-empty clusters")
+    raise RuntimeError(f"k-means settled on no division into {clusters} non-empty clusters")
 
 
 def cluster_zones_by_rhythm(spark: SparkSession, data_dir: str, clusters: int = 4, min_trips: int = 20) -> DataFrame:

@@ -76,6 +76,11 @@ def test_amounts_round_as_they_are_written(evaluate):
     assert evaluate(staged, "double", amounts) == [_rounded(amount, "1e-9") for amount in amounts]
 
 
+def test_an_amount_too_large_for_money_is_an_error_and_not_left_out(evaluate):
+    with pytest.raises(Exception, match="too large for an amount of money"):
+        evaluate(money.sum_money("x"), "double", [10.0, 1e37])
+
+
 def test_money_sums_are_exact_and_null_without_amounts(evaluate):
     amounts = _amounts()
     assert evaluate(money.sum_money("x"), "double", amounts) == [sum(_rounded(amount, "1e-2") for amount in amounts)]

@@ -1,5 +1,6 @@
 """The models on held-out months, on odd rows, and with nothing to learn from."""
 
+import sys
 from datetime import date
 
 import numpy as np
@@ -60,6 +61,32 @@ def test_durations_are_predicted_better_than_by_their_mean(spark, small_data, le
     assert _error(scored.duration_seconds, scored.predicted_seconds) <= 0.6 * by_mean
 
 
+def test_trips_without_a_usable_distance_are_learned_from(spark, tmp_path):
+    rows = [trip(YELLOW, "2020-01-01 10:00", "2020-01-01 10:50", trip_distance=miles) for miles in (None, 0.0, 8_000.0)]
+    data_dir = write_data_folder(tmp_path, yellow_trips=rows + [row | {"file_month": "2020-01-01"} for row in rows])
+    scored = duration.predict_trip_duration(spark, data_dir).toPandas()
+    assert scored.predicted_seconds.tolist() == pytest.approx([3_000] * 3)
+
+
+def test_rare_and_huge_bills_move_their_own_tips(spark, tmp_path):
+    usual, huge = (
+        trip(YELLOW, payment_type=1, fare_amount=fare, tip_amount=tip) for fare, tip in ((10.0, 2.0), (1e6, 5e5))
+    )
+    earlier = [row | {"file_month": "2020-01-01"} for row in [usual] * 50 + [huge] * 5]
+    [scored] = payments.predict_tip(spark, write_data_folder(tmp_path, yellow_trips=[*earlier, huge])).collect()
+    assert scored.predicted_tip == pytest.approx(3e5)
+
+
+@pytest.mark.parametrize("days", [7, 17, 200])
+def test_steady_demand_is_forecast_alike_from_any_length_of_history(spark, tmp_path, days):
+    history = pd.date_range(end="2021-06-30", periods=days)
+    rows = [trip(YELLOW, str(day), pulocationid=1) for day in history] * 3
+    data_dir = write_data_folder(tmp_path, yellow_trips=rows, taxi_zones=[{"locationid": 1}])
+    inputs = read_services(spark, data_dir, [YELLOW]), read_zones(spark, data_dir)
+    week = forecast.forecast_pickups(*inputs, history[0].date(), date(2021, 6, 30), date(2021, 7, 7)).toPandas()
+    assert week.forecast_trips.sum() == pytest.approx(21)
+
+
 @pytest.mark.parametrize("learned_rows", [0, 1, 4])
 def test_predictions_stay_finite_with_absurd_input_and_little_to_learn(spark, tmp_path, learned_rows):
     usual = trip(YELLOW, "2021-01-01 10:00", "2021-01-01 10:10", payment_type=1, fare_amount=5.0, tip_amount=1.0)
@@ -69,7 +96,7 @@ def test_predictions_stay_finite_with_absurd_input_and_little_to_learn(spark, tm
     earlier = [row | {"file_month": "2020-01-01"} for row in rows[:learned_rows]]
     data_dir = write_data_folder(tmp_path, yellow_trips=earlier + rows)
     for query, column, low, high in (
-        (payments.predict_tip, "predicted_tip", 0, 1e4),
+        (payments.predict_tip, "predicted_tip", 0, sys.float_info.max),
         (payments.impute_payment_type, "cash_probability", 0, 1),
         (duration.predict_trip_duration, "predicted_seconds", 1, 10_800),
     ):
@@ -124,7 +151,8 @@ def test_forecast_beats_repeating_the_last_week_without_seeing_the_future(spark,
     assert (result.forecast_trips[~result.locationid.isin(yellow.pulocationid)] == 0).all()
 
 
-def test_planted_faults_get_high_scores_for_the_right_reason(spark, small_data):
+@pytest.mark.parametrize("route_is_new", [False, True])
+def test_planted_faults_get_high_scores_for_the_right_reason(spark, small_data, route_is_new):
     trips = read_services(spark, small_data, CABS)
     scored = anomalies.score_anomalies(trips)
     complete = scored.dropna(subset=[name for name in trips.columns if name not in ("ehail_fee", "trip_type")])
@@ -139,6 +167,8 @@ def test_planted_faults_get_high_scores_for_the_right_reason(spark, small_data):
         "distance": {"trip_distance": 50_000.0},
     }
     planted = [usual | fault | {"store_and_fwd_flag": name} for name, fault in faults.items()]
+    if route_is_new:
+        planted = [row | {"dropoff_locationid": 9_000 + n, "ratecodeid": 9_000 + n} for n, row in enumerate(planted)]
 
     scores = anomalies.score_anomalies(trips.unionByName(frame(spark, dict(trips.dtypes), planted))).toPandas()
 
@@ -148,6 +178,11 @@ def test_planted_faults_get_high_scores_for_the_right_reason(spark, small_data):
     assert scores.anomaly_score.median() < 2
 
 
+def test_absurd_distances_score_among_the_oddest(spark, small_data):
+    scores = anomalies.trip_anomaly_scores(spark, small_data).toPandas()
+    assert scores.query("trip_distance > 500").anomaly_score.min() > scores.anomaly_score.quantile(0.98)
+
+
 def test_every_odd_trip_gets_a_finite_anomaly_score(spark, odd_data):
     scores = anomalies.trip_anomaly_scores(spark, odd_data).toPandas().anomaly_score
     assert len(scores) == read_services(spark, odd_data, CABS).count()
