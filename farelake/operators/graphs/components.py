@@ -12,7 +12,9 @@ from farelake.workspace import written
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to the ``nodes``: the smallest ``node`` that edges in either direction connect each to."""
-    return nodes.join(smallest_connected(edges), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    return nodes.join(smallest_connected(edges), "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:

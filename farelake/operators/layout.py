@@ -1,25 +1,14 @@
 """How rows are spread over tasks."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-# Spark does not cut files into splits smaller than this.
-SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 
-
-def busy_share(frame: DataFrame) -> float:
-    """The share of all cores that a scan of ``frame`` would keep busy, by the planner's estimate of its size."""
-    estimated_bytes = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    enough = frame.sparkSession.sparkContext.defaultParallelism * SMALLEST_SPLIT_BYTES
-    return min(estimated_bytes, enough) / enough
-
-
-def spread(frame: DataFrame, *keys: str | Column) -> DataFrame:
-    """Deal the rows out to all cores by ``keys``, keeping those of different splits apart.
-
-    For a small input this pays when the work per row or per key is heavy, such as parsing text or opening a file.
-    """
-    return frame.repartition(frame.sparkSession.sparkContext.defaultParallelism, *keys, F.spark_partition_id())
+def input_files(scan: DataFrame) -> DataFrame:
+    """The URI of each file that Spark has listed for ``scan``, including the empty ones, which give no row."""
+    spark = scan.sparkSession
+    listed = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(listed, as_text).toDF(), spark)
 
 
 def with_fixed_splits(scan: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from farelake.sources.downloads import open_downloads
 from farelake.sources.file_names import FileNames
 from farelake.sources.inference import read_inferred
 from farelake.sources.intake import Intake
-from farelake.sources.records import valid
+from farelake.sources.records import read_records, report_rejected, valid
 from farelake.sources.tables import trip_downloads
 from farelake.workspace import checkpointed
 
@@ -20,18 +20,29 @@ def scan_months(
     service: Service,
     months: MonthRange | None = None,
     times_by_position: bool = False,
+    report: bool = True,
 ) -> DataFrame:
     """The valid records of a service's files, each with its file, line and month.
 
     Without ``months`` all files are read. With it, a month that has no acceptable file is an error.
-    ``times_by_position`` takes the second and third columns as the times, whatever their names.
+    ``times_by_position`` takes the second and third columns as the times, whatever their names. ``report`` logs how
+    many lines are left out, at the cost of one more pass.
     """
     intake = Intake.of_trips(spark, source, service, months, times_by_position)
     if months and (missing := [delivery.period for delivery in intake.deliveries if not delivery.loadable]):
         raise FileNotFoundError(f"no {service.name} trip file for {', '.join(missing)} at {source}")
+    if report:
+        report_rejected(intake.records, service.name)
     return valid(intake.records)
 
 
+def scan_as_text(spark: SparkSession, source: str, service: Service) -> DataFrame:
+    """The valid records of all a service's files, with their values as written. What is left out is logged."""
+    intake = Intake.of_trips(spark, source, service)
+    report_rejected(intake.records, service.name)
+    return valid(read_records(intake.downloads, intake.files, service, as_text=True)).select(*service.columns)
+
+
 def scan_fhv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the for-hire files, each record with the month that its file is named for."""
     return scan_months(spark, trip_downloads(data_dir), FHV).select("period", *FHV.columns)

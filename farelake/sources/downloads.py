@@ -1,6 +1,5 @@
 """Downloaded CSV files as numbered lines, whether they lie in a folder or were packed into a Parquet archive."""
 
-import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
@@ -11,10 +10,10 @@ from pyspark.sql import functions as F
 from farelake.feeds import ddl
 from farelake.functions.csv_text import is_blank, split_fields
 from farelake.operators.joins import broadcast_if_small, join_lookup
-from farelake.operators.layout import busy_share, spread, with_fixed_splits
+from farelake.operators.layout import input_files, with_fixed_splits
 from farelake.operators.numbering import total_before
-from farelake.sources.file_names import FileNames, decoded_path
-from farelake.sources.files import Folder
+from farelake.sources.file_names import FileNames, decoded_path, relative_path
+from farelake.sources.files import Folder, literal_pattern
 from farelake.workspace import checkpointed
 
 LINE_COLUMNS = {"file_path": "string", "line_no": "bigint", "line_text": "string"}
@@ -57,17 +56,14 @@ class LineArchive(Downloads):
         else:
             self._lines = lines.fillna({"file_path": location.rpartition("/")[2]})
         self._names = names
-        self._is_small = busy_share(lines) < 1
         self.folder = Folder(spark, location).uri().rpartition("/")[0]
 
     @cached_property
     def files(self) -> DataFrame:
-        early = self._lines
-        if not self._is_small:
-            # Bounding the line number first lets Parquet skip nearly all of the text.
-            starts = early.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
-            [[latest_start]] = starts.agg(F.max("line_no")).collect()
-            early = early.where(f"line_no <= {latest_start or 0}")
+        # Bounding the line number first lets Parquet skip nearly all of the text.
+        starts = self._lines.groupBy("file_path").agg(F.min("line_no").alias("line_no"))
+        [[latest_start]] = starts.agg(F.max("line_no")).collect()
+        early = self._lines.where(f"line_no <= {latest_start or 0}")
         if self._names:
             early = early.where(self._names.matches("file_path"))
         first = early.groupBy("file_path").agg(
@@ -76,66 +72,80 @@ class LineArchive(Downloads):
         return checkpointed(first.selectExpr("file_path", "header_line_no", f"{split_fields('line_text')} AS header"))
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
-        block = F.expr(f"line_no DIV {LINES_PER_BLOCK}")
-        lines = spread(self._lines, "file_path", block) if self._is_small and self._names else self._lines
-        return join_lookup(lines, files, ["file_path"])
+        return join_lookup(self._lines, files, ["file_path"])
 
 
 class CsvFolder(Downloads):
     """A folder of CSV files at any depth, or one file. ``file_path`` is relative to the folder.
 
     Large files are read as many splits. One pass counts the lines of each split and takes the headers; later passes
-    number their lines from those counts, so that the text is not shuffled. Spark does not list files of zero bytes.
+    number their lines from those counts, so that the text is not shuffled. A file of zero bytes has a header
+    without columns.
 
     ``only`` names the files to read by their full locations, which saves listing the folder.
     """
 
-    _SPLIT = ("_uri", "_split_start")
-
     def __init__(self, spark: SparkSession, location: str, names: FileNames | None = None, only: Sequence[str] = ()):
         given = Folder(spark, location)
         self.folder = given.uri().rpartition("/")[0] if given.is_file() else given.uri()
         self._root = Folder(spark, self.folder).absolute_path()
-        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in only or [location]]
+        paths = [literal_pattern(path) for path in only] or [given.with_hidden_folders()]
         text = spark.read.text(paths, recursiveFileLookup=True)
+        self._listed = input_files(text).toDF("_uri")
         if names:
             text = text.where(names.matches(decoded_path("_metadata.file_path")))
-        lines = text.selectExpr(
-            "_metadata.file_path AS _uri",
-            "_metadata.file_block_start AS _split_start",
-            "monotonically_increasing_id() AS _position",
-            "value AS line_text",
-        )
-        self._lines = with_fixed_splits(lines)
+            self._listed = self._listed.where(names.matches(decoded_path("_uri")))
+        self._lines = with_fixed_splits(lines_by_split(text))
+
+    def _with_file_path(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("file_path", F.expr(relative_path("_uri", self._root)))
 
     @cached_property
     def _splits(self) -> DataFrame:
-        splits = self._lines.groupBy(*self._SPLIT).agg(
-            F.expr("count(*) AS _lines"),
-            F.expr("min(_position) AS _first_position"),
-            F.expr("min_by(if(_split_start = 0, line_text, NULL), _position) AS line_text"),
-        )
-        without_scheme = f"regexp_replace({decoded_path('_uri')}, '^[^:/]+:(//[^/]*)?', '')"
-        described = splits.withColumns(
+        described = self._with_file_path(summarise_splits(self._lines)).withColumns(
             {
                 "_first_line_no": total_before("_lines", ["_uri"], ["_split_start"]),
-                "file_path": F.expr(f"substr({without_scheme}, {len(self._root) + 2})"),
-                "header": F.expr(split_fields("line_text")),
+                "header": F.expr(split_fields("first_line")),
             }
         )
-        return checkpointed(described.drop("line_text"))
+        return checkpointed(described.drop("first_line"))
 
-    @property
+    @cached_property
     def files(self) -> DataFrame:
-        return self._splits.where("_split_start = 0").selectExpr("file_path", "0L AS header_line_no", "header")
+        headers = self._with_file_path(self._listed).join(self._splits.where("_split_start = 0"), "file_path", "left")
+        return checkpointed(
+            headers.selectExpr("file_path", "0L AS header_line_no", "coalesce(header, array()) AS header")
+        )
 
     def _lines_of(self, files: DataFrame) -> DataFrame:
         splits = checkpointed(self._splits.drop("header").join(files, "file_path"))
         # Splits are of bounded size, so even the shuffle join has no hot key.
-        lines = self._lines.join(broadcast_if_small(splits), list(self._SPLIT))
+        lines = self._lines.join(broadcast_if_small(splits), ["_uri", "_split_start"])
         return lines.selectExpr("_first_line_no + _position - _first_position AS line_no", "line_text", *files.columns)
 
 
+def lines_by_split(text: DataFrame, *carried: str) -> DataFrame:
+    """The lines of a text scan, each with its file, the start of its split and a position that rises through that."""
+    return text.selectExpr(
+        "_metadata.file_path AS _uri",
+        "_metadata.file_block_start AS _split_start",
+        "monotonically_increasing_id() AS _position",
+        "value AS line_text",
+        *carried,
+    )
+
+
+def summarise_splits(lines: DataFrame) -> DataFrame:
+    """Per split of :func:`lines_by_split`: ``_lines``, ``_first_position`` and, in a first split, ``first_line``."""
+    # With text among plain aggregates, Spark sorts all input. One collecting aggregate makes it use a hash table.
+    opens_file = "array_contains(collect_set(_split_start), 0L)"
+    return lines.groupBy(*lines.drop("_position", "line_text").columns).agg(
+        F.expr("count(*) AS _lines"),
+        F.expr("min(_position) AS _first_position"),
+        F.expr(f"if({opens_file}, min_by(line_text, _position), NULL) AS first_line"),
+    )
+
+
 def open_downloads(spark: SparkSession, location: str, names: FileNames | None = None) -> Downloads:
     """The files at ``location`` with the given names: a line archive if it ends in ``.parquet``, else plain files."""
     location = location.rstrip("/")

@@ -9,47 +9,78 @@ therefore a view in the catalog, resting on three helpers:
 """
 
 from functools import reduce
+from itertools import batched
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farelake.feeds import Feed
+from farelake.feeds import Service, service_named
 from farelake.functions.csv_text import is_blank, split_fields
 from farelake.functions.macros import literal
 from farelake.sources.catalog import create_external_table, create_view, replace_table
-from farelake.sources.file_names import FileNames, decoded_path, file_name
+from farelake.sources.downloads import lines_by_split, summarise_splits
+from farelake.sources.file_names import FileNames, decoded_path, delivered_path, file_name, relative_path
+from farelake.sources.files import Folder, literal_pattern
 from farelake.sources.records import bind_headers, rejected, typing_steps
+from farelake.workspace import checkpointed
 
 # A header is stored once per this many bytes of its file, so that no join key stands for a whole large file.
 SEGMENT_BYTES = 1024**3
+FILES_PER_JOB = 10_000
 
+_VERSION = ("_metadata.file_modification_time AS modified", "_metadata.file_size AS bytes")
 
-def create_external_csv_table(spark: SparkSession, name: str, location: str, wildcard: str, feed: Feed) -> DataFrame:
+
+def create_external_csv_table(
+    spark: SparkSession, name: str, location: str, wildcard: str, service: Service
+) -> DataFrame:
     """Create or replace the table of the valid records in the files under ``location`` that match ``wildcard``.
 
-    It has the feed's columns and ``file_name``. Call this again after files were added or changed: a query that
-    meets a file whose header is not on record fails instead of guessing.
+    It has the service's columns, ``file_name`` and ``file_path``. Query it through :func:`read_external_csv_table`,
+    which follows the files. Plain SQL sees it too, but fails on a file whose header is not on record.
     """
-    create_external_table(
-        spark, f"{name}_lines", location, {"value": "string"}, file_format="text", recursiveFileLookup="true"
-    )
-    lines = f"""
-        SELECT _metadata.file_path AS uri, _metadata.file_modification_time AS modified, _metadata.file_size AS bytes,
-               _metadata.file_block_start AS split_start, _metadata.file_block_start DIV {SEGMENT_BYTES} AS segment,
-               value AS line_text
-        FROM {name}_lines WHERE {FileNames.like(wildcard).matches(decoded_path("_metadata.file_path"))}"""
-    replace_table(_bound_headers(spark.sql(lines), feed), f"{name}_headers")
-
-    unknown_file = f"raise_error(concat(uri, {literal(f' is new or has changed; create {name} again')}))"
+    folder = Folder(spark, location)
+    lines = _list_anew(spark, name, folder)
+    replace_table(_bound_headers(lines.where("false"), folder, service), f"{name}_headers")
+
+    unknown_file = f"raise_error(concat(uri, {literal(f' is new or has changed; refresh {name}')}))"
     with_headers = f"""
-        SELECT uri, file_name, line_text, line_text = first_line AS equals_header,
+        SELECT uri, file_name, file_path, line_text, line_text = first_line AS equals_header,
                coalesce(accepted, {unknown_file}) AS accepted, width, positions
-        FROM ({lines}) LEFT JOIN {name}_headers USING (uri, modified, bytes, segment)
+        FROM (SELECT _metadata.file_path AS uri, {", ".join(_VERSION)},
+                     _metadata.file_block_start DIV {SEGMENT_BYTES} AS segment, value AS line_text
+              FROM {name}_lines WHERE {_matches(wildcard)})
+        LEFT JOIN {name}_headers USING (uri, modified, bytes, segment)
         WHERE NOT {is_blank("line_text")}"""
-    steps = typing_steps(feed, ["uri", "file_name", "equals_header"])
+    steps = typing_steps(service, ["uri", "file_name", "file_path", "equals_header"])
     typed = reduce(lambda query, step: f"SELECT {', '.join(step)} FROM ({query})", steps, with_headers)
     create_view(spark, f"{name}_records", typed)
-    columns = ", ".join([*feed.columns, "file_name"])
-    return create_view(spark, name, f"SELECT {columns} FROM {name}_records WHERE reason IS NULL")
+    columns = ", ".join([*service.columns, "file_name", "file_path"])
+    create_view(spark, name, f"SELECT {columns} FROM {name}_records WHERE reason IS NULL")
+    settings = f"folder = {literal(folder.uri())}, wildcard = {literal(wildcard)}, service = {literal(service.name)}"
+    spark.sql(f"ALTER VIEW {name} SET TBLPROPERTIES ({settings})")
+    return read_external_csv_table(spark, name)
+
+
+def read_external_csv_table(spark: SparkSession, name: str) -> DataFrame:
+    """The table over the files as they are now: added, replaced and removed ones all take effect."""
+    refresh_external_csv_table(spark, name)
+    return spark.table(name)
+
+
+def refresh_external_csv_table(spark: SparkSession, name: str) -> int:
+    """Put the headers of new and changed files on record, and return their number. No other file is opened."""
+    settings = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    folder, service = Folder(spark, settings["folder"]), service_named(settings["service"])
+    _list_anew(spark, name, folder)
+    spark.catalog.refreshTable(f"{name}_headers")
+    listing = spark.read.load(folder.with_hidden_folders(), "binaryFile", recursiveFileLookup=True)
+    files = listing.where(_matches(settings["wildcard"])).selectExpr("_metadata.file_path AS uri", *_VERSION)
+    unknown = checkpointed(files.subtract(spark.table(f"{name}_headers").select(*files.columns)))
+    for rows in batched(unknown.toLocalIterator(), FILES_PER_JOB):
+        text = spark.read.text([literal_pattern(unquote(row.uri)) for row in rows])
+        _bound_headers(text, folder, service).write.insertInto(f"{name}_headers")
+    return unknown.count()
 
 
 def all_records(spark: SparkSession, name: str) -> DataFrame:
@@ -63,17 +94,32 @@ def bad_records(spark: SparkSession, name: str) -> DataFrame:
     return grouped.selectExpr("uri", "line_text", "reason", "count - int(equals_header) AS copies").where("copies > 0")
 
 
-def _bound_headers(lines: DataFrame, feed: Feed) -> DataFrame:
-    first_lines = lines.sparkSession.sql(
-        """SELECT uri, modified, bytes, min_by(line_text, position) AS first_line
-           FROM (SELECT *, monotonically_increasing_id() AS position FROM {lines} WHERE split_start = 0)
-           GROUP BY uri, modified, bytes""",
-        lines=lines,
-    )
-    segments = first_lines.selectExpr(
-        "*",
-        f"{file_name(decoded_path('uri'))} AS file_name",
+def _matches(wildcard: str) -> str:
+    return FileNames.like(wildcard).matches(decoded_path("_metadata.file_path"))
+
+
+def _list_anew(spark: SparkSession, name: str, folder: Folder) -> DataFrame:
+    """Point the helper table of lines at all of the folder as it is now."""
+    lines, everything = f"{name}_lines", folder.with_hidden_folders()
+    if spark.catalog.tableExists(lines):
+        spark.sql(f"ALTER TABLE {lines} SET LOCATION {literal(everything)}")
+    else:
+        create_external_table(
+            spark, lines, everything, {"value": "string"}, file_format="text", recursiveFileLookup="true"
+        )
+    return spark.table(lines)
+
+
+def _bound_headers(text: DataFrame, folder: Folder, service: Service) -> DataFrame:
+    first_splits = summarise_splits(lines_by_split(text.where("_metadata.file_block_start = 0"), *_VERSION))
+    segments = first_splits.selectExpr(
+        "_uri AS uri",
+        "modified",
+        "bytes",
+        "first_line",
+        f"{file_name(decoded_path('_uri'))} AS file_name",
+        f"{delivered_path(relative_path('_uri', folder.absolute_path()))} AS file_path",
         f"{split_fields('first_line')} AS header",
         f"explode(sequence(0, bytes DIV {SEGMENT_BYTES})) AS segment",
     )
-    return bind_headers(segments, feed)
+    return bind_headers(segments, service)

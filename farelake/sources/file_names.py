@@ -34,6 +34,11 @@ def decoded_path(uri: str) -> str:
     return f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
 
 
+def relative_path(uri: str, root: str) -> str:
+    """Macro for the path of ``uri`` below the folder whose path, without scheme and host, is ``root``."""
+    return f"substr(regexp_replace({decoded_path(uri)}, '^[^:/]+:(//[^/]*)?', ''), {len(root) + 2})"
+
+
 @dataclass(frozen=True)
 class FileNames:
     """The names that match a regular expression in full. Each of them starts with one of ``prefixes``."""

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers lack, on any file system that Hadoop supports."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 from farelake.workspace import unique_name
@@ -7,6 +9,13 @@ from farelake.workspace import unique_name
 LISTING_COLUMNS = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 """The schema of Spark's ``binaryFile`` source, which opens no file unless ``content`` is selected."""
 
+_SPARE_LEVELS = 3
+
+
+def literal_pattern(path: str) -> str:
+    """The pattern that matches just ``path``. Spark reads every path that it is given as a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
 
 class Folder:
     """A location such as ``s3a://bucket/lake``. Names given to its methods are relative to it."""
@@ -14,6 +23,7 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
         self._file_system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _at(self, name: str):
@@ -33,11 +43,28 @@ class Folder:
     def is_file(self, name: str = "") -> bool:
         return self._file_system.isFile(self._at(name))
 
+    def create(self) -> None:
+        self._file_system.mkdirs(self._at(""))
+
     def children(self, name: str = "") -> list[str]:
         """The names directly inside a folder, without those that Spark hides."""
         names = (status.getPath().getName() for status in self._file_system.listStatus(self._at(name)))
         return sorted(child for child in names if not child.startswith(("_", ".")))
 
+    def with_hidden_folders(self) -> str:
+        """A pattern under which a recursive Spark reader finds all files, also those in folders like ``_late``.
+
+        Spark skips folders whose names start with ``_`` or ``.`` unless a pattern names them. This one names them at
+        every depth that the folder has, and at three more for what a stream may yet meet.
+        """
+        root = literal_pattern(self.uri().rstrip("/"))
+        if self.is_file() or not self.exists():
+            return root
+        depth = 0
+        while len(self._file_system.globStatus(self._hadoop_path(root + "/*" * (depth + 1)))):
+            depth += 1
+        return f"{root}/{{,{','.join('*/' * level + '[_.]*' for level in range(depth + _SPARE_LEVELS))}}}"
+
     def read_text(self, name: str) -> str:
         stream = self._file_system.open(self._at(name))
         try:
@@ -55,6 +82,14 @@ class Folder:
         finally:
             stream.close()
 
+    def copy(self, name: str, new_name: str) -> None:
+        """Copy a small file or folder to a name that is still free."""
+        system = self._file_system
+        if self.exists(new_name) or not self._copy(
+            system, self._at(name), system, self._at(new_name), False, system.getConf()
+        ):
+            raise OSError(f"could not copy {name} to {new_name} in {self.path}")
+
     def rename(self, name: str, new_name: str) -> None:
         """Give a file or folder a name that is still free."""
         target = self._at(new_name)

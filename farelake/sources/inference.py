@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from farelake.feeds import Feed
 from farelake.functions.csv_text import fold_case, is_number, null_if_missing, parse_value, split_fields
 from farelake.sources.downloads import Downloads
-from farelake.sources.records import bind_headers, read_records, valid
+from farelake.sources.records import bind_headers, report_rejected, type_lines, valid
 
 # The type in which each inferred type is stored.
 SQL_TYPES = {
@@ -17,6 +17,8 @@ SQL_TYPES = {
     "string": "string",
 }
 
+MOST_COLUMNS = 2_000
+
 # Each kind of value is a bit, so that the kinds seen in a column combine by OR in any order.
 _INTEGER, _DECIMAL, _TIME, _TEXT = 1, 2, 4, 8
 _KIND = f"""
@@ -33,21 +35,30 @@ _INFERRED_TYPE = f"""
          ELSE 'string' END"""
 
 
+def _values(downloads: Downloads, files: DataFrame) -> DataFrame:
+    """Each value of the well-formed records, and one row without a ``column_position`` for each other record."""
+    records = downloads.records(files.select("file_path", "header_line_no", "header"))
+    return (
+        records.selectExpr("file_path", "header", f"{split_fields('line_text')} AS fields")
+        .withColumn("repeats_header", F.expr("fields = header"))
+        .selectExpr("*", "posexplode_outer(if(size(fields) = size(header), fields, NULL)) AS (column_position, field)")
+        .selectExpr("file_path", "repeats_header", "column_position", f"{null_if_missing('field')} AS value")
+    )
+
+
+def _declared_columns(files: DataFrame) -> DataFrame:
+    return files.selectExpr("file_path", "posexplode(header) AS (column_position, column_name)")
+
+
 def infer_columns(downloads: Downloads, files: DataFrame) -> DataFrame:
     """One row per file and header column, with its ``inferred_type``, ``null_count`` and ``value_count``.
 
     Lines with another number of fields than the header play no part; ``malformed_lines`` counts them per file.
     """
-    records = downloads.records(files.selectExpr("file_path", "header_line_no", "size(header) AS width"))
-    values = (
-        records.selectExpr("file_path", "width", f"{split_fields('line_text')} AS fields")
-        .selectExpr("file_path", "posexplode_outer(if(size(fields) = width, fields, NULL)) AS (column_position, field)")
-        .selectExpr("file_path", "column_position", f"{null_if_missing('field')} AS value")
-    )
+    values, declared = _values(downloads, files), _declared_columns(files)
     seen = values.groupBy("file_path", "column_position").agg(
         F.expr(f"bit_or({_KIND}) AS kinds"), F.expr("count(*) AS lines"), F.expr("count(value) AS value_count")
     )
-    declared = files.selectExpr("file_path", "posexplode(header) AS (column_position, column_name)")
     malformed_lines = F.expr("sum(if(column_position IS NULL, lines, 0))").over(Window.partitionBy("file_path"))
     return (
         declared.join(seen, ["file_path", "column_position"], "full")
@@ -58,23 +69,37 @@ def infer_columns(downloads: Downloads, files: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(downloads: Downloads) -> DataFrame:
-    """The well-formed records of all files as one table, with inferred types.
+def read_inferred(downloads: Downloads, tolerance: float = 0.05) -> DataFrame:
+    """The records of all files as one table, with inferred types. What is left out is logged, by reason.
 
-    Columns are matched by name and named in lower case. Each takes the narrowest type that fits it in every file.
+    Columns are matched by name and named in lower case. One is a number or a time if at most the share ``tolerance``
+    of its values are something else. Records with such a value are left out, like malformed ones and repeated headers.
     """
-    columns = (
-        infer_columns(downloads, downloads.files)
-        .groupBy(F.expr(fold_case("column_name")).alias("name"))
-        .agg(F.expr("bit_or(kinds) AS kinds"), F.expr("avg(column_position) AS place"))
-        .orderBy("place", "name")
-        .selectExpr("name", _INFERRED_TYPE)
-        .collect()
-    )
-    if not columns:
-        raise FileNotFoundError("there are no CSV files to infer a schema from")
-    named = Feed("inferred", {name: SQL_TYPES[inferred_type] for name, inferred_type in columns})
+    named = Feed("inferred", _tolerant_types(downloads, tolerance))
     # Header names may be any text, so they are only put on at the end.
     numbered = Feed("inferred", {f"column_{i}": sql_type for i, sql_type in enumerate(named.columns.values())})
-    files = bind_headers(downloads.files, named).withColumn("accepted", F.lit(True))
-    return valid(read_records(downloads, files, numbered)).select(*numbered.columns).toDF(*named.columns)
+    files = bind_headers(downloads.files.selectExpr("*", "header AS names"), named).withColumn("accepted", F.lit(True))
+    lines = downloads.records(files).withColumn("repeats_header", F.expr(f"{split_fields('line_text')} = names"))
+    records = type_lines(lines.drop("names"), numbered)
+    records = records.withColumn("reason", F.expr("if(repeats_header, 'repeated_header', reason)"))
+    report_rejected(records, named.name)
+    return valid(records).select(*numbered.columns).toDF(*named.columns)
+
+
+def _tolerant_types(downloads: Downloads, tolerance: float) -> dict[str, str]:
+    values = _values(downloads, downloads.files).where("NOT repeats_header AND value IS NOT NULL")
+    seen = values.groupBy("file_path", "column_position", F.expr(f"{_KIND} AS kind")).count()
+    counted = _declared_columns(downloads.files).join(seen, ["file_path", "column_position"], "left")
+
+    def nearly_all(kinds: int) -> str:
+        return f"sum(if((kind & {kinds}) = 0, count, 0)) <= {tolerance}D * sum(count) THEN bit_or(kind) & {kinds}"
+
+    kinds = f"CASE WHEN {nearly_all(_INTEGER | _DECIMAL)} WHEN {nearly_all(_TIME)} ELSE {_TEXT} END AS kinds"
+    by_name = counted.groupBy(F.expr(f"{fold_case('column_name')} AS name"))
+    typed = by_name.agg(F.expr(kinds), F.expr("avg(column_position) AS place"))
+    columns = typed.orderBy("place", "name").selectExpr("name", _INFERRED_TYPE).take(MOST_COLUMNS + 1)
+    if not columns:
+        raise FileNotFoundError("there are no CSV files to infer a schema from")
+    if len(columns) > MOST_COLUMNS:
+        raise ValueError(f"the headers hold more than {MOST_COLUMNS} different names, too many for one table")
+    return {name: SQL_TYPES[inferred_type] for name, inferred_type in columns}

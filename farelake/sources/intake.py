@@ -89,9 +89,11 @@ class Intake:
         return cls(service, downloads, bind_headers(with_name_parts(downloads.files), service))
 
     @classmethod
-    def of_zones(cls, spark: SparkSession, source: str) -> "Intake":
+    def of_zones(cls, spark: SparkSession, source: str, require_ids: bool = True) -> "Intake":
+        """The zone lookup's file. Without ``require_ids``, it is accepted even if it has no ``locationid`` column."""
         downloads = open_downloads(spark, source)
-        return cls(ZONES, downloads, bind_headers(downloads.files.withColumn("period", F.lit(LATEST)), ZONES))
+        files = bind_headers(downloads.files.withColumn("period", F.lit(LATEST)), ZONES)
+        return cls(ZONES, downloads, files if require_ids else files.withColumn("accepted", F.col("width") > 0))
 
     @cached_property
     def deliveries(self) -> list[Delivery]:

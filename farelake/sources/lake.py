@@ -10,12 +10,16 @@ months, and replacing a month must not touch those months.
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.feeds import ZONES, Feed, Service
 from farelake.sources.downloads import LINE_COLUMNS
+from farelake.sources.files import ScratchFolder
 from farelake.sources.intake import Intake
 from farelake.sources.records import rejected
 from farelake.sources.stored import StoredTable
@@ -61,24 +65,53 @@ class Quarantine:
         columns = {"period": "string", "file_path": "string"}
         return StoredTable(self.spark, f"{self.root}/{feed.name}/files", columns, ["period"])
 
-    def replace_periods(self, intake: Intake) -> None:
-        """Replace all entries of the periods that ``intake`` has files for."""
+    def replace_periods(self, intake: Intake, bad_records: DataFrame | None = None) -> None:
+        """Replace all entries of the periods that ``intake`` has files for. Pass ``bad_records`` if at hand."""
         periods = [[delivery.period] for delivery in intake.deliveries if delivery.files_found]
-        for table, entries in self._entries(intake):
+        for table, entries in self._entries(intake, bad_records):
             table.overwrite_partitions(entries, periods)
 
-    def replace_files(self, intake: Intake) -> None:
+    def replace_files(self, intake: Intake, bad_records: DataFrame | None = None) -> None:
         """Replace the entries of the files of ``intake``, leaving those of other files alone."""
-        for table, entries in self._entries(intake):
+        for table, entries in self._entries(intake, bad_records):
             table.upsert(entries, intake.files.select("period", "file_path"))
 
-    def _entries(self, intake: Intake) -> Iterator[tuple[StoredTable, DataFrame]]:
-        yield self.records(intake.feed), rejected(intake.records)
+    def _entries(self, intake: Intake, bad_records: DataFrame | None) -> Iterator[tuple[StoredTable, DataFrame]]:
+        yield self.records(intake.feed), rejected(intake.records) if bad_records is None else bad_records
         refused_files = self.refused_files(intake.feed)
         if any(delivery.files_refused for delivery in intake.deliveries) or refused_files.exists():
             yield refused_files, intake.files.where("NOT accepted")
 
 
+class ParsedTrips(NamedTuple):
+    """The valid records as files for the lake, in a hidden ``folder`` of their table, and the bad records."""
+
+    folder: str
+    trips: StoredTable
+    bad_records: DataFrame
+
+
+@contextmanager
+def parsed_once(intake: Intake, table: StoredTable) -> Iterator[ParsedTrips]:
+    """Parse trip files in one pass that writes valid and bad records apart. Nothing is cached or shuffled."""
+    scratch = ScratchFolder(table.spark, table.path)
+
+    def outcome(is_valid: str) -> StoredTable:
+        return StoredTable(table.spark, f"{scratch.path}/is_valid={is_valid}", table.columns, table.partition_by)
+
+    # One write has one schema, and that must be the lake's. So a bad record packs its details into a text column.
+    packed = F.expr("if(reason IS NULL, file_path, concat_ws('\\n', reason, line_no, line_text, file_path))")
+    unpacked = ("parts[0] AS reason", "bigint(parts[1]) AS line_no", "parts[2] AS line_text", "parts[3] AS file_path")
+    records = intake.records.withColumns({"file_path": packed, "is_valid": F.isnull("reason")})
+    try:
+        writer = records.select(*table.columns, "is_valid").write.partitionBy("is_valid", *table.partition_by)
+        writer.parquet(scratch.path)
+        bad_records = outcome("false").read().selectExpr(SOURCE_PERIOD, "split(file_path, '\\n', 4) AS parts")
+        yield ParsedTrips(f"{scratch.name}/is_valid=true", outcome("true"), bad_records.selectExpr("period", *unpacked))
+    finally:
+        scratch.discard()
+
+
 def typed_trips_table(spark: SparkSession, path: str, service: Service) -> StoredTable:
     """Where trips that came typed, and not as CSV, are kept as they are: partitioned by their ``file_month``."""
     return StoredTable(spark, path, trip_columns(service), ["file_month"])

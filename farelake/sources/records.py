@@ -1,5 +1,6 @@
 """Typed records from CSV lines. Columns bind by header name, file by file, and bad records get a reason."""
 
+import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -10,6 +11,8 @@ from farelake.functions.csv_text import fold_case, null_if_missing, parse_value,
 from farelake.functions.macros import literal
 from farelake.sources.downloads import Downloads
 
+log = logging.getLogger(__name__)
+
 BINDING_COLUMNS = ("accepted", "width", "positions")
 
 
@@ -36,9 +39,11 @@ def bind_headers(files: DataFrame, feed: Feed, fixed_positions: Mapping[str, int
     )
 
 
-def typing_steps(feed: Feed, carried: Sequence[str]) -> list[list[str]]:
+def typing_steps(feed: Feed, carried: Sequence[str], as_text: bool = False) -> list[list[str]]:
     """The projections that lead from ``line_text`` and a bound header to typed columns and a ``reason``.
 
+    With ``as_text``, values are checked all the same but stay as they are written.
+
     Two details matter for speed. ``explode(array(x))`` is just ``x``, but filters are not pushed through it; without
     it, a filter on the result would split the line again for every field it mentions. And the lambda beside the
     parsed values keeps them out of whole-stage code generation, whose single method would be too large for the JVM
@@ -55,25 +60,30 @@ def typing_steps(feed: Feed, carried: Sequence[str]) -> list[list[str]]:
                   THEN 'bad_timestamp'
              ELSE 'bad_number' END"""
     in_feed_order = f"transform(positions, position -> {null_if_missing('get(fields, position)')})"
+    results = [f"{texts[name]} AS {name}" if as_text else name for name in feed.columns]
     kept = [*carried, "line_text", "accepted", "width"]
     return [
         ["*", f"explode(array({split_fields('line_text')})) AS fields"],
         [*kept, f"{in_feed_order} AS texts", "size(fields) AS fields"],
         ["*", "size(filter(texts, text -> text IS NOT NULL)) AS filled", *values],
-        [*carried, "line_text", f"explode(array({reason})) AS reason", *feed.columns],
+        [*carried, "line_text", f"explode(array({reason})) AS reason", *results],
         [*carried, "if(reason IS NULL, NULL, line_text) AS line_text", "reason", *feed.columns],
     ]
 
 
-def read_records(downloads: Downloads, bound_files: DataFrame, feed: Feed) -> DataFrame:
+def read_records(downloads: Downloads, bound_files: DataFrame, feed: Feed, as_text: bool = False) -> DataFrame:
     """Every record of the files bound by :func:`bind_headers`, with its ``line_no`` and the feed's typed columns.
 
     ``reason`` is null for a valid record. For a bad one it is the first that applies of ``bad_header``,
     ``field_count``, ``bad_timestamp`` and ``bad_number``, and ``line_text`` holds the line.
     """
-    lines = downloads.records(bound_files)
+    return type_lines(downloads.records(bound_files), feed, as_text)
+
+
+def type_lines(lines: DataFrame, feed: Feed, as_text: bool = False) -> DataFrame:
+    """Apply :func:`typing_steps` to lines that have their file's bound header. Other columns are carried along."""
     carried = [name for name in lines.columns if name not in ("line_text", *BINDING_COLUMNS)]
-    return reduce(lambda frame, step: frame.selectExpr(*step), typing_steps(feed, carried), lines)
+    return reduce(lambda frame, step: frame.selectExpr(*step), typing_steps(feed, carried, as_text), lines)
 
 
 def valid(records: DataFrame) -> DataFrame:
@@ -82,3 +92,9 @@ def valid(records: DataFrame) -> DataFrame:
 
 def rejected(records: DataFrame) -> DataFrame:
     return records.where("reason IS NOT NULL")
+
+
+def report_rejected(records: DataFrame, dataset: str) -> None:
+    """Log how many lines are bad, by reason. This takes a pass over the records."""
+    for reason, lines in sorted(rejected(records).groupBy("reason").count().collect()):
+        log.warning("%s: %d lines left out as %s", dataset, lines, reason)

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from farelake.feeds import Columns, ddl
 from farelake.operators.joins import fits_broadcast, join_lookup
-from farelake.operators.layout import busy_share, spread
 from farelake.sources.files import Folder, ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -95,11 +94,7 @@ class StoredTable:
         return reader.parquet(*paths).select(*self.columns)
 
     def _writer(self, rows: DataFrame, layout: Transform | None = None) -> DataFrameWriter:
-        if layout:
-            rows = layout(rows)
-        elif self.partition_by and busy_share(rows) < 0.25:
-            # A few tasks would open the files of all partitions one after the other. Larger inputs are not shuffled.
-            rows = spread(rows, *self.partition_by)
+        rows = layout(rows) if layout else rows
         return rows.select(*self.columns).write.format("parquet").partitionBy(*self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -128,6 +123,21 @@ class StoredTable:
             no_rows = empty_frame(self.spark, self.columns).drop(*self.partition_by)
             no_rows.write.parquet(f"{self.path}/{name}", mode="overwrite")
 
+    def adopt(self, name: str, partitions: Sequence[Partition]) -> None:
+        """Replace ``partitions`` with those that were written, laid out like this table, to its hidden folder ``name``.
+
+        New partitions are moved into place. Only those that exist already cost a copy, by Spark's overwrite.
+        """
+        self.recover()
+        staged, existing = StoredTable(self.spark, f"{self.path}/{name}", self.columns, self.partition_by), []
+        for partition, folder in zip(partitions, map(self._folder_name, partitions)):
+            if self._folder.exists(folder):
+                existing.append(partition)
+            elif self._folder.exists(f"{name}/{folder}"):
+                self._folder.rename(f"{name}/{folder}", folder)
+        if existing:
+            self._overwrite_partitions(staged.read(existing), existing)
+
     def rewrite(
         self,
         partitions: Sequence[Partition],

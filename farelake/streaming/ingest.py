@@ -14,12 +14,11 @@ from farelake.months import MonthRange
 from farelake.operators.combine import union_all
 from farelake.plans.ingest.landing import ALL_MONTHS
 from farelake.sources.file_names import FileNames, delivered_path, with_name_parts
-from farelake.sources.files import LISTING_COLUMNS
+from farelake.sources.files import LISTING_COLUMNS, Folder
 from farelake.sources.intake import Intake
-from farelake.sources.lake import SOURCE_MONTH, SOURCE_PERIOD, Lake
-from farelake.sources.records import valid
+from farelake.sources.lake import SOURCE_MONTH, SOURCE_PERIOD, Lake, parsed_once
 from farelake.streaming.batches import ANY_AGE, FILES_PER_BATCH, UNTIL_CAUGHT_UP, Trigger, start
-from farelake.workspace import cached, run_together
+from farelake.workspace import run_together
 
 
 def ingest_arrivals(
@@ -40,7 +39,7 @@ def ingest_arrivals(
         lake.spark.readStream.format("binaryFile")
         .schema(ddl(LISTING_COLUMNS))
         .options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_AGE)
-        .load(source)
+        .load(Folder(lake.spark, source).with_hidden_folders())
         .selectExpr("path AS file_path")
         .where(FileNames.of_trips(services, months).matches("file_path"))
     )
@@ -56,10 +55,10 @@ def ingest_arrivals(
 
 def load_files(service: Service, source: str, paths: list[str], lake: Lake) -> None:
     """Add some of a service's files under ``source`` to the lake, replacing what it holds from those very files."""
-    intake = Intake.of_trip_files(lake.spark, source, service, paths)
-    with cached(intake.records):
-        lake.trips(service).upsert(valid(intake.records), intake.files.select(*SOURCE_MONTH, "file_path"))
-        lake.quarantine.replace_files(intake)
+    intake, table = Intake.of_trip_files(lake.spark, source, service, paths), lake.trips(service)
+    with parsed_once(intake, table) as parsed:
+        table.upsert(parsed.trips.read(), intake.files.select(*SOURCE_MONTH, "file_path"))
+        lake.quarantine.replace_files(intake, parsed.bad_records)
 
 
 def landed_files(lake: Lake) -> DataFrame:

@@ -23,6 +23,8 @@ TABLE_COLUMNS = {
     "zone_snapshots": SNAPSHOT_COLUMNS,
 }
 
+HIDDEN_AND_PLAIN_FOLDERS = ("a", "_late", ".old", "a/b/c/d/_deep/e/.deeper")
+
 _ARROW_TYPES = {
     "int": pa.int32(),
     "bigint": pa.int64(),

@@ -8,14 +8,14 @@ from datetime import datetime
 
 import pytest
 
-from farelake.feeds import FHV, YELLOW
+from farelake.feeds import FHV, GREEN, YELLOW
 from farelake.months import MonthRange
 from farelake.plans.ingest.scans import scan_green_files_inferred, scan_months
-from farelake.sources.downloads import LINE_COLUMNS, open_downloads
+from farelake.sources.downloads import LINE_COLUMNS, lines_by_split, open_downloads, summarise_splits
 from farelake.sources.inference import read_inferred
 from farelake.sources.intake import Intake
 from tests.building import write_csv, write_parquet
-from tests.comparing import bag, rows_of
+from tests.comparing import bag, plan_of, rows_of
 from tests.odd_data import odd_csv_files
 
 HEADER = "dispatching_base_num,pickup_datetime,pulocationid"
@@ -90,9 +90,39 @@ def test_inferred_types_fit_every_file(spark, tmp_path):
     )
 
 
-def test_inferred_scan_keeps_every_well_formed_green_record(spark, odd_data):
+def test_repeated_headers_and_stray_values_spoil_no_type_and_are_reported(spark, tmp_path, caplog):
+    write_csv(tmp_path / "a.csv", "n,note", *[f"{n},{n}" for n in range(40)], "n,note", "4x,y", "cut")
+    write_csv(tmp_path / "b.csv", "note", *["text"] * 20, "note")
+    records = read_inferred(open_downloads(spark, str(tmp_path)))
+    assert (records.dtypes, records.count()) == ([("n", "bigint"), ("note", "string")], 60)
+    left_out = re.findall(r"(\d+) lines left out as (\w+)", caplog.text)
+    assert left_out == [("1", "bad_number"), ("1", "field_count"), ("2", "repeated_header")]
+
+
+def test_inferred_scan_types_the_green_files(spark, small_data, caplog):
+    records = scan_green_files_inferred(spark, small_data)
+    types = dict(records.dtypes)
+    assert [types[name] for name in (GREEN.pickup, GREEN.dropoff)] == ["timestamp_ntz"] * 2
+    assert {types[name] for name in ("fare_amount", "tip_amount", "total_amount")} == {"double"}
+    assert records.where("lower(store_and_fwd_flag) = 'store_and_fwd_flag'").isEmpty()
+    assert "lines left out as repeated_header" in caplog.text
+
+
+def test_inferred_scan_keeps_or_reports_every_green_record(spark, odd_data, caplog):
     name = re.compile(r".*/green_tripdata_\d{4}-(0\d|1[012])\.csv")
-    files = [list(csv.reader(lines)) for path, lines in odd_csv_files().items() if name.fullmatch(path)]
+    files = [lines for path, lines in odd_csv_files().items() if name.fullmatch(path)]
     records = scan_green_files_inferred(spark, odd_data)
-    assert set(records.columns) == {column.lower() for header, *_ in files for column in header}
-    assert records.count() == sum(len(fields) == len(header) for header, *rest in files for fields in rest)
+    assert set(records.columns) == {column.lower() for lines in files for column in next(csv.reader(lines))}
+    left_out = sum(map(int, re.findall(r"(\d+) lines left out", caplog.text)))
+    assert records.count() + left_out == sum(bool(line.strip(" ")) for lines in files for line in lines[1:])
+
+
+def test_a_scan_reports_its_bad_lines(spark, tmp_path, caplog):
+    scan_months(spark, write_csv(tmp_path / "fhv_tripdata_2019-01.csv", HEADER, f"B1,{TIME},1", "cut", "cut"), FHV)
+    assert "fhv: 2 lines left out as field_count" in caplog.text
+
+
+def test_counting_lines_and_taking_headers_sorts_no_text(spark, tmp_path):
+    splits = summarise_splits(lines_by_split(spark.read.text(write_csv(tmp_path / "a.csv", "z", "a"))))
+    assert "Sort" not in plan_of(splits)
+    assert rows_of(splits, "_lines", "first_line") == bag((2, "z"))

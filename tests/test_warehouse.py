@@ -12,8 +12,9 @@ from farelake.months import MonthRange
 from farelake.plans.ingest.landing import land_typed_trips
 from farelake.plans.warehouse import build, fhv, staging
 from farelake.sources.catalog import NamedSources, refresh_registered_table, replace_table
+from farelake.sources.external_csv import read_external_csv_table, refresh_external_csv_table
 from farelake.sources.tables import trip_columns
-from tests.building import data_files, frame, trip, write_csv
+from tests.building import HIDDEN_AND_PLAIN_FOLDERS, data_files, frame, trip, write_csv
 from tests.comparing import bag, plan_of, rows_of, run_sql
 
 
@@ -46,6 +47,22 @@ def test_external_csv_table_does_not_guess_the_header_of_a_new_file(spark, tmp_p
     assert fhv.expose_files(spark, str(tmp_path), warehouse).count() == 2
 
 
+def test_external_csv_table_follows_its_files_reading_only_new_headers(spark, tmp_path, warehouse):
+    name, folder = f"{warehouse}.{fhv.EXTERNAL_TABLE}", tmp_path / "in 100%"
+    folder.mkdir()
+    assert fhv.expose_files(spark, str(folder), warehouse).isEmpty()
+    paths = [f"{parent}/fhv_tripdata_2019-01.csv" for parent in HIDDEN_AND_PLAIN_FOLDERS]
+    for path in paths:
+        write_csv(folder / path, "pickup_datetime,pulocationid", "NA,1")
+    assert rows_of(read_external_csv_table(spark, name), "file_path") == bag(*paths)
+
+    write_csv(folder / paths[0], "pulocationid,pickup_datetime", "22,NA")
+    (folder / paths[1]).unlink()
+    assert [refresh_external_csv_table(spark, name) for _ in range(2)] == [1, 0]
+    current = read_external_csv_table(spark.newSession(), name)
+    assert rows_of(current, "file_path", "pulocationid") == bag((paths[0], 22), (paths[2], 1), (paths[3], 1))
+
+
 def test_warehouse_table_is_replaced_clustered_and_pruned(spark, warehouse):
     name = f"{warehouse}.trips"
     fhv.replace_fhv_table(frame(spark, FHV.columns, [trip(FHV, "2018-01-01")]), name)
