@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,34 +13,39 @@ from farelake.sources.files import Folder, ScratchFolder
 from farelake.sources.inference import SQL_TYPES, infer_columns
 from farelake.sources.stored import StoredTable
 from farelake.sources.tables import trip_downloads
-from farelake.workspace import checkpointed, new_folder, run_together
+from farelake.workspace import checkpointed, new_folder, run_together, unique_name
 
 _FILE_KEY = "file_key"
+_AT_ONCE = 1_000
 
 
 def convert_files(spark: SparkSession, source: str, destination: str | None = None) -> DataFrame:
     """Convert the file or the files at ``source``, and return what became of each.
 
-    ``FOLDER/NAME.csv`` is written to ``FOLDER/NAME.parquet`` under ``destination``, by default beside the source,
-    replacing what is there. A file with another suffix is ``refused``. One with a record of the wrong number of
-    fields has ``failed``. Nothing is written for either, and neither affects the others.
+    ``FOLDER/NAME.csv`` is written to ``FOLDER/NAME.parquet`` under ``destination``, by default beside the source. What
+    was there is kept under ``_previous``, which Spark's readers skip. A file with another suffix is ``refused``. One
+    with a record of the wrong number of fields has ``failed``. Nothing is written for either, and neither affects the
+    others.
 
     One write can have only one schema, so the lines are first sorted into a folder per schema. The number of Spark
-    jobs then follows the number of different schemas, not the number of files.
+    jobs then follows the number of different schemas, not the number of files, also on a rerun.
     """
     downloads = open_downloads(spark, source)
     outcomes = checkpointed(_plan_conversion(downloads))
     converted = outcomes.where("status = 'converted'").selectExpr(
         "*", "md5(to_json(columns)) AS layout", f"md5(file_path) AS {_FILE_KEY}"
     )
-    layouts = converted.groupBy("layout", "columns").agg(F.expr(f"collect_list(struct({_FILE_KEY}, dest_path))"))
     target = Folder(spark, destination or downloads.folder)
     scratch = ScratchFolder(spark, target.path)
     try:
         line_columns = {"line_text": "string", _FILE_KEY: "string", "layout": "string"}
         lines = StoredTable(spark, f"{scratch.path}/lines", line_columns, ["layout"])
         lines.overwrite(downloads.records(converted.select("file_path", "header_line_no", "layout", _FILE_KEY)))
-        run_together(spark, *[partial(_write_layout, lines, scratch, target, *layout) for layout in layouts.collect()])
+        for layouts in batched(converted.select("layout", "columns").distinct().toLocalIterator(), _AT_ONCE):
+            run_together(spark, *[partial(_write_layout, lines, scratch, *layout) for layout in layouts])
+        previous = f"_previous/{unique_name('run')}"
+        for files in batched(converted.select("layout", _FILE_KEY, "dest_path").toLocalIterator(), _AT_ONCE):
+            run_together(spark, *[partial(_publish, target, scratch, previous, *file) for file in files])
     finally:
         scratch.discard()
     return outcomes.select("file_path", "status", "dest_path", "row_count", "column_count")
@@ -70,25 +76,27 @@ def _plan_conversion(downloads: Downloads) -> DataFrame:
     )
 
 
-def _write_layout(
-    lines: StoredTable, scratch: ScratchFolder, target: Folder, layout: str, columns: list[Row], files: list[Row]
-) -> None:
-    """Type all files of one schema in one job, then give each its place."""
+def _write_layout(lines: StoredTable, scratch: ScratchFolder, layout: str, columns: list[Row]) -> None:
+    """Type all files of one schema in one job."""
     texts = f"transform({split_fields('line_text')}, field -> {null_if_missing('field')}) AS fields"
     fields = lines.read([[layout]]).selectExpr(_FILE_KEY, texts)
     values = [f"CAST(get(fields, {position}) AS {SQL_TYPES[inferred_type]})" for position, _, inferred_type in columns]
-    *names, file_key = unique_names([*(column.column_name for column in columns), _FILE_KEY])
+    # The scratch folder's name is one that no header can hold.
+    names, file_key = unique_names([column.column_name for column in columns]), scratch.name
     typed = fields.selectExpr(*values, _FILE_KEY).toDF(*names, file_key)
     typed.write.partitionBy(file_key).parquet(f"{scratch.path}/{layout}")
-    for key, dest_path in files:
-        written = f"{scratch.name}/{layout}/{file_key}={key}"
-        if not target.exists(written):
-            typed.drop(file_key).limit(0).write.parquet(f"{target.path}/{dest_path}", mode="overwrite")
-        elif target.exists(dest_path):
-            rows = lines.spark.read.parquet(f"{target.path}/{written}")
-            rows.write.parquet(f"{target.path}/{dest_path}", mode="overwrite")
-        else:
-            target.rename(written, dest_path)
+    if all(column.inferred_type == "empty" for column in columns):
+        typed.drop(file_key).limit(0).write.parquet(f"{scratch.path}/{layout}/no_rows")
+
+
+def _publish(target: Folder, scratch: ScratchFolder, previous: str, layout: str, key: str, dest_path: str) -> None:
+    """Give one converted file its place, without a Spark job."""
+    converted = f"{scratch.name}/{layout}/{scratch.name}={key}"
+    if not target.exists(converted):
+        target.copy(f"{scratch.name}/{layout}/no_rows", converted)
+    if target.exists(dest_path):
+        target.rename(dest_path, f"{previous}/{dest_path}")
+    target.rename(converted, dest_path)
 
 
 def unique_names(header: Sequence[str]) -> list[str]:

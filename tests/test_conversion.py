@@ -40,6 +40,21 @@ def test_a_single_file_is_converted_beside_itself_and_replaces_the_earlier_resul
     for lines in (["a", "1", "2"], ["b", "x"]):
         convert_files(spark, write_csv(tmp_path / "one.csv", *lines))
     assert pq.read_table(tmp_path / "one.parquet").to_pydict() == {"b": ["x"]}
+    [earlier] = tmp_path.glob("_previous/*/one.parquet")
+    assert pq.read_table(earlier).to_pydict() == {"a": [1, 2]}
+
+
+def test_a_rerun_needs_no_more_jobs_for_more_files(spark, tmp_path):
+    jobs, context = [], spark.sparkContext
+    for files in (2, 30):
+        for number in range(files):
+            write_csv(tmp_path / str(files) / f"{number}.csv", "a", *["1"] * (number % 2))
+        for group in (f"first of {files}", f"rerun of {files}"):
+            context.setLocalProperty("spark.jobGroup.id", group)
+            convert_files(spark, str(tmp_path / str(files)), str(tmp_path / "out"))
+        jobs.append(len(context.statusTracker().getJobIdsForGroup(group)))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[1] <= jobs[0] + 2
 
 
 def test_empty_and_repeated_header_names_are_made_unique():
