@@ -19,15 +19,16 @@ SESSION_COLUMNS = {"base": "string", "first_pickup": "timestamp_ntz", "last_pick
 
 
 def sessions_table(spark: SparkSession, target: str) -> StoredTable:
-    """One row per base and session, stored under the month in which it began."""
-    return StoredTable(spark, f"{target}/sessions", {**SESSION_COLUMNS, "month": "date"}, ["month"])
+    """One row per base and session, stored under the months in which it began and ended."""
+    months = {"first_month": "date", "last_month": "date"}
+    return StoredTable(spark, f"{target}/sessions", SESSION_COLUMNS | months, months)
 
 
 def merge_sessions(table: StoredTable, pickups: DataFrame, batch_id: int, gap: int = GAP_SECONDS) -> None:
     """Merge a batch of ``base`` and ``second`` into the stored sessions, exactly once.
 
     New pickups and the stored sessions in their reach are joined up afresh. A session that took in a new pickup
-    replaces the stored ones that it swallowed, and only the months in which those began are rewritten.
+    replaces the stored ones that it swallowed, and only the partitions of those are rewritten.
     """
     if table.has_applied(change_id(batch_id)):
         return
@@ -44,19 +45,24 @@ def merge_sessions(table: StoredTable, pickups: DataFrame, batch_id: int, gap: i
 
     def replace_swallowed(stored: DataFrame) -> DataFrame:
         kept = stored.join(swallowed, ["base", "first_pickup"], "left_anti")
-        return kept.unionByName(_as_sessions(merged)).hint("rebalance", "month")
+        return kept.unionByName(_as_sessions(merged)).hint("rebalance", *table.partition_by)
 
-    table.rewrite(table.partitions_of(_as_sessions(touched)), replace_swallowed, change_id=change_id(batch_id))
+    changed = table.partitions_of(swallowed.union(_as_sessions(merged)))
+    table.rewrite(changed, replace_swallowed, change_id=change_id(batch_id))
 
 
 def _stored_in_reach(table: StoredTable, new: DataFrame, gap: int) -> DataFrame:
     """The stored sessions that come near a day on which their base has new pickups.
 
-    Going by the batch's time span instead would take in the whole table as soon as one clock is years off.
+    Only partitions that span the month of such a day are opened. Going by the batch's time span instead would take in
+    the whole table as soon as one clock is years off.
     """
     first_day, last_day = (f"floor(({edge}) / {SECONDS_PER_DAY})" for edge in (f"first - {gap}", f"last + {gap}"))
     day = F.expr(f"explode(sequence({first_day}, {last_day})) AS day")
-    sessions = table.read().select("base", to_seconds("first_pickup"), to_seconds("last_pickup"), "trips")
+    new_months = new.select(day).selectExpr("CAST(trunc(date_from_unix_date(int(day)), 'MONTH') AS string)").distinct()
+    months = [month for (month,) in new_months.collect()]
+    nearby = [(first, last) for first, last in table.partitions() if any(first <= month <= last for month in months)]
+    sessions = table.read(nearby).select("base", to_seconds("first_pickup"), to_seconds("last_pickup"), "trips")
     stored_days = sessions.toDF(*new.columns).select("*", day)
     near = stored_days.join(broadcast_if_small(new.select("base", day).distinct()), ["base", "day"], "left_semi")
     return near.drop("day").distinct()
@@ -64,7 +70,7 @@ def _stored_in_reach(table: StoredTable, new: DataFrame, gap: int) -> DataFrame:
 
 def _as_sessions(spans: DataFrame) -> DataFrame:
     sessions = spans.select("base", from_seconds("first"), from_seconds("last"), "points").toDF(*SESSION_COLUMNS)
-    return sessions.withColumn("month", month_of("first_pickup"))
+    return sessions.withColumns({"first_month": month_of("first_pickup"), "last_month": month_of("last_pickup")})
 
 
 def track_base_sessions(

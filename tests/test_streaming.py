@@ -16,7 +16,7 @@ from farelake.sources.tables import read_zones, trip_columns, trips_path
 from farelake.streaming import routing, sessions, totals
 from farelake.streaming.batches import read_trip_stream
 from farelake.streaming.ingest import ingest_arrivals, landed_files
-from tests.building import data_files, trip, write_csv, write_parquet
+from tests.building import HIDDEN_AND_PLAIN_FOLDERS, data_files, trip, write_csv, write_parquet
 from tests.comparing import assert_matches_sql, bag, rows_of
 
 
@@ -105,7 +105,7 @@ def test_zone_pair_prices(spark, odd_data, target, feed_in_two_batches):
 
 def test_base_sessions(spark, odd_data, target, feed_in_two_batches):
     feed_in_two_batches(lambda streams: sessions.track_base_sessions(streams[FHV], target))
-    stored = sessions.sessions_table(spark, target).read().drop("month")
+    stored = sessions.sessions_table(spark, target).read().select(*sessions.SESSION_COLUMNS)
     assert_matches_sql(stored, expected_sql(sessions.stream_base_sessions), odd_data)
 
 
@@ -119,6 +119,28 @@ def test_a_late_pickup_joins_two_sessions_across_a_month_end(spark, tmp_path, ta
     assert (session.trips, (session.last_pickup - session.first_pickup).total_seconds()) == (3, 3600)
 
 
+def test_a_batch_opens_no_distant_month_of_sessions(spark, target):
+    def pickups(*days: int):
+        return spark.createDataFrame([("B1", day * 86_400) for day in days], "base string, second long")
+
+    table = sessions.sessions_table(spark, target)
+    sessions.merge_sessions(table, pickups(10, 100, 200), 0)
+    [distant] = data_files(table.location(["1970-04-01"] * 2))
+    distant.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    sessions.merge_sessions(table, pickups(10, 200), 1)
+    assert rows_of(table.read([["1970-01-01"] * 2, ["1970-07-01"] * 2]), "trips") == bag(2, 2)
+
+
+def test_files_that_arrive_in_hidden_folders_are_loaded(tmp_path, lake):
+    (inbox := tmp_path / "inbox").mkdir()
+    ingest_arrivals(str(inbox), lake).awaitTermination()
+    paths = [f"{folder}/yellow_tripdata_2019-01.csv" for folder in HIDDEN_AND_PLAIN_FOLDERS]
+    for path in paths:
+        write_csv(inbox / path, "tpep_pickup_datetime", "2019-01-01 00:00:00")
+    ingest_arrivals(str(inbox), lake).awaitTermination()
+    assert rows_of(landed_files(lake), "file_path", "trips") == bag(*((path, 1) for path in paths))
+
+
 def test_each_csv_file_is_loaded_once(tmp_path, lake, stopped_before_commit):
     inbox, name = tmp_path / "inbox", "yellow_tripdata_2019-01.csv"
     lines = ["tpep_pickup_datetime,total_amount", "2019-01-01 00:00:00,5", "not a time,5"]
