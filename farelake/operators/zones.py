@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from farelake.operators.joins import fits_broadcast, join_lookup
 
 ENDS = ("pickup", "dropoff")
 ROUTE = ("pickup_locationid", "dropoff_locationid")
+MOST_PUSHED_IDS = 1_000
 
 
 def zones_as(zones: DataFrame, end: str, attributes: Sequence[str] = ()) -> DataFrame:
@@ -16,6 +18,12 @@ def zones_as(zones: DataFrame, end: str, attributes: Sequence[str] = ()) -> Data
     return listed.selectExpr(*[f"{name} AS {end}_{name}" for name in ("locationid", *attributes)])
 
 
+def may_start_in(zones: DataFrame) -> Column:
+    """A filter that the trip scan can use, ahead of a join with ``zones``. It passes all trips if they are too many."""
+    ids = [row.locationid for row in zones.select("locationid").dropna().take(MOST_PUSHED_IDS + 1)]
+    return F.col("pickup_locationid").isin(ids) if len(ids) <= MOST_PUSHED_IDS else F.lit(True)
+
+
 def label_totals(
     totals: DataFrame, zones: DataFrame, attributes: Sequence[str] = (), ends: Sequence[str] = ENDS, how: str = "inner"
 ) -> DataFrame:

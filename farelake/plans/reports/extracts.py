@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 from farelake.feeds import CABS, CHARGES, FHV, GREEN, SERVICES, YELLOW
 from farelake.functions.clock import with_duration
 from farelake.functions.predicates import between_days, equals_ignore_case, on_day
-from farelake.operators.zones import ROUTE, label_trips
+from farelake.operators.combine import union_all
+from farelake.operators.zones import ROUTE, label_trips, may_start_in
+from farelake.plans.ingest.scans import scan_as_text
 from farelake.plans.reports.headlines import ORIGIN_ZONE, VOLUME_DAY
 from farelake.plans.warehouse.fhv import BASES, FIRST_DAY, LAST_DAY
 from farelake.plans.warehouse.staging import read_staged, stage_trips
-from farelake.sources.tables import read_services, read_trips, read_zones
+from farelake.sources.tables import of_service, read_services, read_trips, read_zones, trip_downloads
 
 TIMES = ("pickup_datetime", "dropoff_datetime")
 
@@ -28,15 +30,21 @@ def trip_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staged(spark, data_dir, CABS).select("service", "tripid", "vendorid", "pickup_datetime")
 
 
+def _staged_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of the downloaded cab files, which reach the staging models as text."""
+    source = trip_downloads(data_dir)
+    return union_all(of_service(cab, stage_trips(scan_as_text(spark, source, cab), cab)) for cab in CABS)
+
+
 def trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each cab trip's ids, codes and counts as integers."""
+    """List each downloaded cab trip's ids, codes and counts as integers, also where a file writes them like 1.0."""
     codes = ("vendorid", "ratecodeid", *ROUTE, "passenger_count", "payment_type")
-    return read_staged(spark, data_dir, CABS).select("service", *codes)
+    return _staged_from_text(spark, data_dir).select("service", *codes)
 
 
 def trip_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each cab trip's wall-clock times and its duration."""
-    return with_duration(read_staged(spark, data_dir, CABS).select("service", *TIMES))
+    """List each downloaded cab trip's wall-clock times, read from their text, and its duration."""
+    return with_duration(_staged_from_text(spark, data_dir).select("service", *TIMES))
 
 
 def fare_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +62,7 @@ def trips_from_zone(spark: SparkSession, data_dir: str, zone: str = ORIGIN_ZONE)
     """List the yellow trips that started in a zone of the given name, in any case."""
     trips = read_services(spark, data_dir, [YELLOW]).select(*TIMES, *ROUTE, "total_amount")
     named = read_zones(spark, data_dir).where(equals_ignore_case("zone", zone))
-    return label_trips(trips, named, ["zone"], ["pickup"])
+    return label_trips(trips.where(may_start_in(named)), named, ["zone"], ["pickup"])
 
 
 def fhv_trips_in_period(

@@ -18,6 +18,12 @@ MAX_BATCH_SIZE = 100_000
 LOAD_ATTEMPTS = 3
 SETTING_PREFIX = "spark.farelake.database."
 
+_OPTIONS_BY_KIND = {
+    # Without this, the connector sends a batch as single inserts.
+    "postgresql": {"reWriteBatchedInserts": "true"},
+    # Derby stores text as CLOB, which it cannot compare.
+    "derby": {"pushDownPredicate": "false"},
+}
 _DERBY_PROPERTIES = {
     # Writers take turns at a table. Row locks would pile up in memory, one for each row of a bulk load.
     "derby.storage.rowLocking": "false",
@@ -37,19 +43,20 @@ class Database:
     user: str | None = None
     password: str | None = field(default=None, repr=False)
     max_connections: int = 4
-    batch_size: int = 10_000
+    batch_size: int = MAX_BATCH_SIZE
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     _loading: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     def __post_init__(self):
         if not 0 < self.batch_size <= MAX_BATCH_SIZE:
             raise ValueError(f"batch_size must lie between 1 and {MAX_BATCH_SIZE}")
+        if self.max_connections < 1:
+            raise ValueError("max_connections must be at least 1")
 
     @classmethod
     def postgres(cls, host: str, port: int, name: str, user: str, password: str, **settings) -> "Database":
         """A PostgreSQL database. Its JDBC jar has to be on Spark's class path."""
-        url = f"jdbc:postgresql://{host}:{port}/{name}"
-        return cls(url, user, password, options={"reWriteBatchedInserts": "true"}, **settings)
+        return cls(f"jdbc:postgresql://{host}:{port}/{name}", user, password, **settings)
 
     @classmethod
     def embedded(cls, spark: SparkSession, location: str) -> "Database":
@@ -59,8 +66,7 @@ class Database:
         path = Folder(spark, location).absolute_path()
         for key, value in _DERBY_PROPERTIES.items():
             spark._jvm.System.setProperty(key, value)
-        # Derby stores text as CLOB, which it cannot compare.
-        return cls(f"jdbc:derby:{path};create=true", options={"pushDownPredicate": "false"})
+        return cls(f"jdbc:derby:{path};create=true")
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> "Database":
@@ -70,7 +76,8 @@ class Database:
 
     def _options(self) -> dict[str, str]:
         login = {key: value for key, value in (("user", self.user), ("password", self.password)) if value is not None}
-        return {"url": self.url, "preferTimestampNTZ": "true", **login, **self.options}
+        by_kind = _OPTIONS_BY_KIND.get(self.url.removeprefix("jdbc:").partition(":")[0], {})
+        return {"url": self.url, "preferTimestampNTZ": "true", **by_kind, **login, **self.options}
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options())

@@ -37,10 +37,15 @@ def test_result_is_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_d
     assert_matches_sql(QUERIES[name](spark, odd_data), expected_sql(QUERIES[name]), odd_data)
 
 
-@pytest.mark.parametrize("name", ["backfill_fhv_lake", "replace_reissued_months"])
-def test_result_is_the_same_when_no_input_counts_as_small(spark, odd_data, monkeypatch, name):
-    monkeypatch.setattr("farelake.operators.layout.SMALLEST_SPLIT_BYTES", 1)
-    assert_matches_sql(QUERIES[name](spark, odd_data), expected_sql(QUERIES[name]), odd_data)
+@pytest.mark.parametrize(
+    ("name", "cast", "sql_type"), [
+        ("trip_codes", "cast_integer", "bigint"), ("trip_times", "cast_timestamp", "timestamp_ntz")
+    ]
+)
+def test_extracts_from_text_depend_on_their_cast(spark, odd_data, monkeypatch, name, cast, sql_type):
+    monkeypatch.setattr(f"farelake.functions.macros.{cast}", lambda value: f"CAST(NULL AS {sql_type})")
+    with pytest.raises(AssertionError):
+        assert_matches_sql(QUERIES[name](spark, odd_data), expected_sql(QUERIES[name]), odd_data)
 
 
 @pytest.mark.parametrize(

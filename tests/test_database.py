@@ -6,8 +6,10 @@ import pytest
 from farelake.feeds import YELLOW
 from farelake.months import Month, MonthRange
 from farelake.plans.ingest.database_loads import load_monthly_tables, load_trips_and_zones
+from farelake.plans.reports import headlines
 from farelake.sources.database import LOAD_ATTEMPTS, Database
 from farelake.sources.stored import RowCountMismatch
+from farelake.workspace import written
 from tests.building import frame, write_csv
 from tests.comparing import bag, plan_of, rows_of
 
@@ -84,3 +86,15 @@ def test_unsafe_names_and_oversized_batches_are_refused(spark, database):
 
 def test_postgres_url_holds_no_login():
     assert Database.postgres("host", 5432, "taxi", "loader", PASSWORD).url == "jdbc:postgresql://host:5432/taxi"
+
+
+def test_headline_answers_fetch_the_trips_once_and_only_what_they_need(spark, tiny_data, monkeypatch):
+    fetched = []
+    monkeypatch.setattr(headlines, "written", lambda rows: fetched.append(plan_of(rows)) or written(rows))
+    assert "JDBCRelation" not in plan_of(headlines.headline_answers_from_database(spark, tiny_data))
+    [trip_scan] = [plan for plan in fetched if "JDBCRelation(yellow_trips)" in plan]
+    assert "Output [5]" in trip_scan
+
+
+def test_postgres_batches_are_rewritten_however_the_connection_is_made():
+    assert Database("jdbc:postgresql://host/taxi")._options()["reWriteBatchedInserts"] == "true"

@@ -1,12 +1,15 @@
 """Landing CSV files in the lake. The corrupted lines and error pages in here are made up for the tests."""
 
+import os
+
 import pytest
 
 from farelake.feeds import FHV, GREEN, ZONES
 from farelake.months import Month, MonthRange
+from farelake.plans.ingest.database_loads import load_trips_and_zones_to_database
 from farelake.plans.ingest.inspection import quarantine_files
-from farelake.plans.ingest.landing import land_months, land_year, land_zones
-from tests.building import data_files, write_csv
+from farelake.plans.ingest.landing import land_all_feeds, land_months, land_year, land_zones, refresh_zone_lookup
+from tests.building import HIDDEN_AND_PLAIN_FOLDERS, data_files, write_csv, write_data_folder
 from tests.comparing import bag, rows_of
 
 HEADER = "dispatching_base_num,pickup_datetime"
@@ -39,8 +42,27 @@ def test_relanding_a_month_replaces_only_that_month(source, lake):
     assert rows_of(quarantined, "period", "line_no", "reason") == bag(("2019-01", 2, "bad_timestamp"))
 
 
-def test_landing_in_several_jobs_gives_the_same_lake(source, lake):
-    deliveries = land_months(FHV, MonthRange.parse("2018-12", "2019-02"), str(source), lake, months_per_job=2)
+def test_landing_caches_nothing_and_leaves_only_the_lakes_own_files(spark, source, lake, monkeypatch):
+    monkeypatch.setattr(type(spark.range(0)), "persist", None)
+    land_months(FHV, BOTH_MONTHS, str(source), lake)
+    assert os.listdir(lake.trips(FHV).path) == ["source_year=2019"]
+    assert dict(spark.read.parquet(lake.trips(FHV).path).dtypes) == lake.trips(FHV).columns
+
+
+def test_files_in_hidden_folders_land_and_an_empty_file_fails(tmp_path, lake):
+    paths = [f"{folder}/fhv_tripdata_2019-01.csv" for folder in HIDDEN_AND_PLAIN_FOLDERS]
+    for path in paths:
+        write_csv(tmp_path / "in {1}" / path, HEADER, f"A,{JANUARY}")
+    write_csv(tmp_path / "in {1}" / "fhv_tripdata_2019-02.csv")
+    deliveries = land_months(FHV, BOTH_MONTHS, str(tmp_path / "in {1}"), lake)
+    assert [(delivery.status, delivery.files_found) for delivery in deliveries] == [("landed", 4), ("failed", 1)]
+    assert rows_of(lake.trips(FHV).read(), "file_path") == bag(*paths)
+    assert rows_of(lake.quarantine.refused_files(FHV).read(), "file_path") == bag("fhv_tripdata_2019-02.csv")
+
+
+@pytest.mark.parametrize("last", ["2019-02", None])
+def test_landing_in_several_jobs_gives_the_same_lake(source, lake, last):
+    deliveries = land_months(FHV, MonthRange.parse("2018-12", last), str(source), lake, months_per_job=2)
     assert [delivery.status for delivery in deliveries] == ["missing", "landed", "landed"]
     assert _landed(lake) == bag((1, "A"), (2, "B"))
 
@@ -78,6 +100,13 @@ def test_a_bad_download_leaves_the_zone_lookup_in_place(tmp_path, lake):
     assert rows_of(lake.zones.read()) == bag((1, None, "Harbour", None))
 
 
+def test_a_zone_file_without_ids_is_refused_only_where_that_is_asked_for(spark, tmp_path):
+    data_dir = write_data_folder(tmp_path, zone_file_lines=[(0, "Zone"), (1, "Hill")], taxi_zones=[{"locationid": 1}])
+    assert rows_of(refresh_zone_lookup(spark, data_dir), "locationid", "zone") == bag((None, "Hill"))
+    assert rows_of(load_trips_and_zones_to_database(spark, data_dir), "locationid", "zone") == bag((None, "Hill"))
+    assert rows_of(land_all_feeds(spark, data_dir).where("dataset = 'zones'"), "status") == bag("failed")
+
+
 def test_quarantining_again_replaces_just_the_entries_of_the_files_seen(tmp_path, lake):
     name = "fhv_tripdata_2019-01.csv"
     for folder in "abc":

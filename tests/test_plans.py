@@ -5,7 +5,7 @@ import re
 import pytest
 
 from farelake.plans.reports import headlines, timing
-from farelake.plans.reports.extracts import fhv_trips_with_zones
+from farelake.plans.reports.extracts import fhv_trips_with_zones, trips_from_zone
 from farelake.plans.warehouse.staging import stage_yellow_tripdata
 from tests.comparing import plan_of
 
@@ -16,6 +16,11 @@ def test_a_day_is_pushed_into_the_scan_as_a_range_of_one_column(spark, tiny_data
     assert "ReadSchema: struct<tpep_pickup_datetime:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize("query", [trips_from_zone, headlines.popular_destinations])
+def test_the_ids_of_a_named_zone_are_pushed_into_the_trip_scan(spark, tiny_data, query):
+    assert re.search(r"PushedFilters: .*In\(pulocationid", plan_of(query(spark, tiny_data)))
+
+
 def test_staging_views_are_bare_projections_that_let_filters_through(spark, tiny_data):
     plan = plan_of(stage_yellow_tripdata(spark, tiny_data).where("pickup_locationid = 7"))
     assert "EqualTo(pulocationid,7)" in plan
