@@ -12,11 +12,14 @@ from farelake.feeds import service_named
 from farelake.months import Month, MonthRange
 from farelake.plans.ingest import conversion, database_loads, inspection, landing
 from farelake.plans.maintenance import repair
+from farelake.plans.quality import clean_trips
+from farelake.plans.reports import headlines, questions
 from farelake.plans.warehouse import build, fhv, staging
 from farelake.ready_made import ready_made_queries
 from farelake.session import build_session
 from farelake.sources.catalog import NamedSources
-from farelake.sources.database import Database
+from farelake.sources.database import MAX_BATCH_SIZE, Database
+from farelake.sources.external_csv import read_external_csv_table
 from farelake.sources.intake import Delivery
 from farelake.sources.lake import Lake, Quarantine
 from farelake.streaming.ingest import ingest_arrivals
@@ -40,6 +43,15 @@ _OPTIONS = {
     "destination": {"help": "the folder to write to (default: beside the source)"},
     "url": {"required": True, "help": f"a JDBC URL; the password is read from ${PASSWORD_VARIABLE}"},
     "user": {"help": "the database user"},
+    "batch-size": {"type": int, "default": MAX_BATCH_SIZE, "metavar": "N", "help": "rows sent or fetched at once"},
+    "connections": {"type": int, "default": Database.max_connections, "metavar": "N", "help": "the most connections"},
+    "slice-by": {"default": "index", "help": "the numeric column by which connections share the table"},
+    "zone-table": {"default": database_loads.ZONE_TABLE, "help": "the name of the zone table"},
+    "question": {"choices": questions.QUESTIONS, "required": True},
+    "first-day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the first pickup day, or the only one"},
+    "last-day": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the last pickup day, or the only one"},
+    "zone": {"default": headlines.ORIGIN_ZONE, "help": "the zone whose destinations are asked for"},
+    "bases": {"nargs": "+", "default": (), "metavar": "BASE", "help": "only the trips that these bases dispatched"},
     "table": {"default": database_loads.TRIP_TABLE, "help": "the name of the trip table"},
     "database": {"required": True, "help": "the database in Spark's catalog"},
     "wildcard": {"default": fhv.WILDCARD, "help": "the names of the files"},
@@ -49,6 +61,8 @@ _OPTIONS = {
     "data": {"required": True, "help": "the folder with the Parquet tables"},
     "output": {"help": "a new folder for the whole result as Parquet (default: show its first rows)"},
 }
+_CONNECTION = ("url", "user", "batch-size", "connections")
+_REQUEST = ("service", "question", "first-day", "last-day", "zone", "bases", "output")
 
 _Command = Callable[[SparkSession, argparse.Namespace], Sequence[Delivery] | DataFrame | None]
 _COMMANDS: dict[str, tuple[_Command, tuple[str, ...]]] = {}
@@ -63,7 +77,15 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
 
 
 def _database(args: argparse.Namespace) -> Database:
-    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
+    return Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE), args.connections, args.batch_size)
+
+
+def _days(args: argparse.Namespace) -> questions.Days | None:
+    return (day, args.last_day or day) if (day := args.first_day or args.last_day) else None
+
+
+def _ask(store: questions.Store, args: argparse.Namespace) -> DataFrame:
+    return questions.ask(store, args.service, args.question, _days(args), args.zone, args.bases)
 
 
 @_command("backfill", "service", "first", "last", "source", "lake", "months-per-job")
@@ -97,7 +119,7 @@ def _ingest(spark, args):
     ingest_arrivals(args.source, Lake(spark, args.lake)).awaitTermination()
 
 
-@_command("load", "url", "user", "table", "month", "source", "zones", "quarantine")
+@_command("load", *_CONNECTION, "table", "month", "source", "zones", "quarantine")
 def _load(spark, args):
     """Load the zones and one yellow month into a relational database."""
     quarantine = Quarantine(spark, args.quarantine)
@@ -106,7 +128,7 @@ def _load(spark, args):
     )
 
 
-@_command("load-months", "url", "user", "service", "first", "last", "source", "quarantine")
+@_command("load-months", *_CONNECTION, "service", "first", "last", "source", "quarantine")
 def _load_months(spark, args):
     """Load each month into a relational table of its own."""
     months, quarantine = MonthRange(args.first, args.last), Quarantine(spark, args.quarantine)
@@ -159,11 +181,43 @@ def _unify_types(spark, args):
     repair.unify_types(Lake(spark, args.lake).trips(args.service))
 
 
+@_command("publish-clean", "database", "lake", "first-day", "last-day")
+def _publish_clean(spark, args):
+    """Split the staged cab trips into the tables clean_trips and trips_set_aside."""
+    staged = staging.publish_cab_views(spark, NamedSources(args.database), is_test_run=False)
+    zones = questions.LakeStore(Lake(spark, args.lake)).zones()
+    tables = f"{args.database}.clean_trips", f"{args.database}.trips_set_aside"
+    clean_trips.publish_trips(staged, zones, *tables, _days(args) or clean_trips.PICKUP_DAYS)
+
+
+@_command("ask-lake", "lake", *_REQUEST)
+def _ask_lake(spark, args):
+    """Answer a question from the lake as it is."""
+    return _ask(questions.LakeStore(Lake(spark, args.lake)), args)
+
+
+@_command("ask-warehouse", "table", "zone-table", *_REQUEST)
+def _ask_warehouse(spark, args):
+    """Answer a question from a table in Spark's catalog."""
+    return _ask(questions.WarehouseStore(spark, args.table, args.zone_table), args)
+
+
+@_command("ask-database", *_CONNECTION, "table", "zone-table", "slice-by", *_REQUEST)
+def _ask_database(spark, args):
+    """Answer a question from a table in a relational database."""
+    return _ask(questions.DatabaseStore(spark, _database(args), args.table, args.zone_table, args.slice_by), args)
+
+
+@_command("follow-fhv", "database", "output")
+def _follow_fhv(spark, args):
+    """Let the external for-hire table take in new and changed files, and describe its files."""
+    return fhv.describe_files(read_external_csv_table(spark, f"{args.database}.{fhv.EXTERNAL_TABLE}"))
+
+
 @_command("query", "name", "data", "output")
 def _query(spark, args):
     """Run a ready-made query on a data folder."""
-    result = ready_made_queries()[args.name](spark, args.data)
-    return result.write.parquet(args.output) if args.output else result
+    return ready_made_queries()[args.name](spark, args.data)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -192,7 +246,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     run, _ = _COMMANDS[args.command]
     outcome = run(SparkSession.getActiveSession() or build_session(args.master), args)
     if isinstance(outcome, DataFrame):
-        outcome.show(SHOWN_ROWS, truncate=False)
+        if getattr(args, "output", None):
+            outcome.write.parquet(args.output)
+        else:
+            outcome.show(SHOWN_ROWS, truncate=False)
         return 0
     for delivery in outcome or ():
         print(delivery.dataset, delivery.period, delivery.status)
