@@ -1,7 +1,8 @@
 """The plain SQL that states what a ready-made query returns. Tests run it on DuckDB and compare.
 
 It lies beside the query's module as ``sql/FUNCTION_NAME.sql``. Inside it, ``{{ name }}`` stands for the subquery in
-``name.sql``, from the same folder or else from the shared ``farelake/sql``.
+``name.sql``, from the same folder or else from the shared ``farelake/sql``. These files are in the checkout
+only; an installed library does not carry them.
 """
 
 import inspect
