@@ -91,8 +91,8 @@ def _near_links(signatures: DataFrame, texts: DataFrame, forest: LshForest) -> D
     pairs = pairs.where("id != other").selectExpr("greatest(id, other) AS source", "least(id, other) AS target")
     pairs = written(pairs.distinct())
 
-    involved = pairs.select(F.explode(F.array("source", "target")).alias("id")).distinct()
-    texts = written(texts.join(involved, "id", "left_semi").distinct())
+    involved = written(pairs.select(F.explode(F.array("source", "target")).alias("id")).distinct())
+    texts = written(texts.join(broadcast_if_small(involved), "id", "left_semi").distinct())
     with_texts = pairs.join(texts.toDF("source", "one"), "source").join(texts.toDF("target", "another"), "target")
     compared = with_computed(
         with_texts, lambda *both: [_similar_pairs(*both, forest)], [F.col("one"), F.col("another")], "similar boolean"
