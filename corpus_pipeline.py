@@ -17,7 +17,7 @@ from farelake.workspace import written
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier rejects. A null text is judged as an empty one; without labels all stay."""
+    """Drop the documents that the classifier rejects. A null text counts as empty; without labels all stay."""
     labels = queries.read_table(spark, sf_dir, "labels").where(~queries.held_out())
     return keep_good_documents(docs, fit_quality_model(docs, labels))
 

@@ -108,7 +108,7 @@ def _window_hashes(codes: np.ndarray, widths: set[int]) -> Iterator[tuple[int, n
 
 
 def _build_index(items: pa.Table, window: int) -> dict:
-    """The benchmark's words as codes from 1, and per window width the sorted hashes with the word that each starts at."""
+    """The benchmark's words as codes from 1, and per window width the sorted hashes with their first words."""
     words = _words(items["text"].combine_chunks())
     codes = words.ids.astype(np.uint32) + 1
     item_of = owners(words.offsets)
@@ -170,7 +170,8 @@ class _Scan:
             counts = np.searchsorted(wanted, hashes[starts], "right") - places
             # A window that many items share multiplies its hits, so they are verified a bounded number at a time.
             for part in np.array_split(np.flatnonzero(counts), tasks_for(counts.sum(), 1 << 18)):
-                first, sources = np.repeat(starts[part], counts[part]), wanted_starts[ranges(places[part], counts[part])]
+                first = np.repeat(starts[part], counts[part])
+                sources = wanted_starts[ranges(places[part], counts[part])]
                 rows = np.searchsorted(words.offsets, first, "right") - 1
                 real = first + width <= words.offsets[rows + 1]
                 for shift in range(width):

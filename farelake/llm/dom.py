@@ -29,9 +29,9 @@ IMPLIED_ENDS = {
 # Words in class, id and role attributes that authors use for the parts around an article, and for the article itself.
 FURNITURE_WORDS = """
     ad ads advert advertisement alert banner breadcrumb breadcrumbs byline comment comments complementary consent
-    contentinfo cookie cookies discussion footer header login masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply search share side sidebar signup social sponsor sponsored subscribe
-    toolbar widget
+    contentinfo cookie cookies discussion footer header login masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies reply search share side sidebar signup social sponsor sponsored
+    subscribe toolbar widget
 """.split()
 ARTICLE_WORDS = ("article", "body", "content", "entry", "main", "post", "story", "text")
 

@@ -35,7 +35,7 @@ _ROUTED_AT_ONCE = 2_000
 class ForestSettings:
     """What makes two vectors near duplicates, and how hard they are looked for.
 
-    The planes are placed by a sample of up to ``most_sampled`` vectors, and then every vector is indexed. Trees are deep
+    The planes are placed by a sample of up to ``most_sampled`` vectors, but every vector is indexed. Trees are deep
     enough for leaves of about ``leaf_size``. They are added until ``recall`` of some probe pairs, whose cosine is just
     the ``threshold``, share a leaf; closer pairs are found more surely. ``spill`` is the margin on each side of a
     plane, in standard deviations of the distance that such a pair has across it.
@@ -63,7 +63,9 @@ def embedding_groups(
     """
     ship_library(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
-    usable = rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)")
+    usable = rows.where(
+        "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
+    )
     distinct = written(usable.groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     repeated = distinct.where("copies > 1").selectExpr("vector", "id AS first")
     copies = written(usable.join(repeated, "vector").groupBy("id").agg(F.min("first").alias("first")))
@@ -72,8 +74,12 @@ def embedding_groups(
     indexed = written(distinct.mapInArrow(forest.index, f"{distinct.schema.toDDL()}, clique long, leaves array<long>"))
     members = indexed.select("*", F.explode("leaves").alias("bucket"), F.lit(1).alias("load"))
     tiles = deal_into_tiles(members, settings.block_rows).groupBy(*TILE_KEYS)
-    in_leaves = tiles.applyInArrow(lambda tile: _compare(tile, settings.threshold), "id long, target long, n_links long")
-    found = written(in_leaves.union(_certain_links(indexed)).groupBy("id", "target").agg(F.sum("n_links").alias("n_links")))
+    in_leaves = tiles.applyInArrow(
+        lambda tile: _compare(tile, settings.threshold), "id long, target long, n_links long"
+    )
+    found = written(
+        in_leaves.union(_certain_links(indexed)).groupBy("id", "target").agg(F.sum("n_links").alias("n_links"))
+    )
 
     counts = written(found.groupBy(F.col("id").alias("first")).agg(F.sum("n_links").alias("n_links")))
     counted = rows.join(copies, "id", "left").select("id", F.coalesce("first", "id").alias("first"))
@@ -83,7 +89,9 @@ def embedding_groups(
 
 def _certain_links(indexed: DataFrame) -> DataFrame:
     """The links that need no comparing: between copies, and within a hub, of which there are at most a hundred."""
-    hubs = indexed.where("clique IS NOT NULL").groupBy("clique").agg(F.min("id").alias("first"), F.sum("copies").alias("rows"))
+    hubs = indexed.where("clique IS NOT NULL").groupBy("clique").agg(
+        F.min("id").alias("first"), F.sum("copies").alias("rows")
+    )
     joined = indexed.where("clique IS NOT NULL OR copies > 1").join(F.broadcast(hubs), "clique", "left")
     return joined.selectExpr("id", "coalesce(first, id) AS target", "coalesce(rows, copies) - 1 AS n_links")
 
@@ -123,7 +131,7 @@ class _Forest:
         self.descend(sample, len(self.centres) - 1, fit=True)
 
     def descend(self, units: np.ndarray, tree: int, fit: bool = False) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of row and leaf in one tree. The root is node 1, and the children of ``n`` are ``2n`` and ``2n + 1``."""
+        """The pairs of row and leaf in one tree. Node 1 is the root, and node n has the children 2n and 2n + 1."""
         centres, units = self.centres[tree], units.astype(np.float32)
         rows, nodes = np.arange(len(units)), np.ones(len(units), np.int64)
         for level in range(self.depth):
@@ -140,7 +148,7 @@ class _Forest:
         return rows, nodes
 
     def index(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Add each vector's hub, if any, and its leaves in all trees. Vectors of other lengths get leaves of their own."""
+        """Add each vector's hub, if any, and its leaves in all trees. Each length of vector has its own leaves."""
         width = self.directions.shape[1]
         for whole in batches:
             for batch in pa.Table.from_batches([whole]).to_batches(_ROUTED_AT_ONCE):

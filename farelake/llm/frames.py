@@ -56,7 +56,7 @@ def _typed(values: Sequence, field: pa.Field) -> pa.Array:
 
 
 def bounded_sample(rows: DataFrame, most: int, *keys: str) -> DataFrame:
-    """Up to ``most`` rows for fitting a model, drawn by a hash of ``keys``, so the same however rows are partitioned."""
+    """Up to ``most`` rows for fitting a model, drawn by a hash of ``keys``, whatever the partitioning."""
     draw = F.xxhash64(*keys)
     return rows.where(F.pmod(draw, F.lit(max(rows.count(), 1))) < most).orderBy(draw).limit(most)
 
@@ -71,4 +71,6 @@ def attach(rows: DataFrame, key: Column, results: DataFrame) -> DataFrame:
     found_by, *outputs = results.columns
     joint, other = unique_name("key"), unique_name("key")
     left = rows.withColumn(joint, key).drop(*outputs)
-    return left.join(results.withColumnRenamed(found_by, other), F.col(joint) == F.col(other), "left").drop(joint, other)
+    return left.join(
+        results.withColumnRenamed(found_by, other), F.col(joint) == F.col(other), "left"
+    ).drop(joint, other)

@@ -21,14 +21,16 @@ from farelake.workspace import written
 def bootstrap_pages(
     pages: DataFrame, *, key: str = "page_id", html: str = "html", most_pages: int = 300, layouts: int = 1_200
 ) -> DataFrame:
-    """Rows of ``html`` and ``content``: those of up to ``most_pages`` pages that label themselves, and about ``layouts`` more."""
+    """Rows of ``html`` and ``content``: up to ``most_pages`` that label themselves, and about ``layouts`` more."""
     chosen = written(bounded_sample(pages.select(key, html), most_pages, key))
     each = layouts // max(chosen.count(), 1)
 
     def label(batch: pa.Array) -> list:
         return [[list(_labelled(page, each)) for page in batch.to_pylist()]]
 
-    made = with_computed(chosen, label, [text_or_empty(html)], "made array<struct<html: string, content: array<string>>>")
+    made = with_computed(
+        chosen, label, [text_or_empty(html)], "made array<struct<html: string, content: array<string>>>"
+    )
     return written(made.select(F.inline("made")))
 
 
@@ -67,7 +69,8 @@ class _Layout:
         columns = [self._wrapper(middle, "main"), self._some([self._sidebar()], 2)]
         self._chance.shuffle(columns)
         footer = self._part("footer", "footer", self._paragraph(3, 15) + self._some([self._links()], 2))
-        body = self._some([*top, self._notice()], 1.5) + self._wrapper("".join(columns), "div") + self._some([footer], 1.2)
+        above, below = self._some([*top, self._notice()], 1.5), self._some([footer], 1.2)
+        body = above + self._wrapper("".join(columns), "div") + below
         return f"<html><body>{self._wrapper(body, 'div')}</body></html>"
 
     def _one_in(self, odds: float) -> bool:
@@ -134,7 +137,9 @@ class _Layout:
         if self._one_in(4):
             blocks.append(self._part("footer", "share", self._links()))
         body = self._part("div", "entry-content", "".join(blocks)) if self._one_in(3) else "".join(blocks)
-        return self._part("div" if self._one_in(5) else "article", self._chance.choice(["post", "column"]), title + body)
+        return self._part(
+            "div" if self._one_in(5) else "article", self._chance.choice(["post", "column"]), title + body
+        )
 
     def _block(self) -> str:
         match self._chance.randrange(14):

@@ -2,7 +2,7 @@
 
 Every node is boilerplate, content, or a wrapper around the article. A node's own features score its states, and learned
 parent-child potentials tie it to its neighbours, so that a long reader comment falls with the comment section and a
-one-word paragraph stays with the article. Sum-product messages, passed up the tree and down again, give exact marginals.
+one-word paragraph stays with the article. Sum-product messages, passed up and then down, give exact marginals.
 """
 
 from collections.abc import Sequence
@@ -61,7 +61,9 @@ class Forest:
         # A node's own features weigh more as its children multiply, or their faintest leanings would add up and win.
         self.emphasis = np.maximum(np.bincount(self.parents, minlength=len(depths)) / _USUAL_CHILDREN, 1)[:, None]
         roles = np.array([_ROLE_OF_TAG.get(tag, 0) for tag in joined("tags")], np.int64)
-        self.features = self._features(roles, np.array(joined("hints"), np.int64), np.array(joined("link_chars"), np.int64))
+        self.features = self._features(
+            roles, np.array(joined("hints"), np.int64), np.array(joined("link_chars"), np.int64)
+        )
 
     def beneath(self, values: np.ndarray) -> np.ndarray:
         """For each node, the sum of ``values`` over its subtree."""
@@ -71,7 +73,7 @@ class Forest:
         return totals
 
     def _relation(self, marked: np.ndarray) -> np.ndarray:
-        """Whether the page has no marked node (0), or a node is one (1), or lies in (2), around (3) or beside (4) one."""
+        """Whether the page has no marked node (0), or a node is (1), is in (2), holds (3) or is beside (4) one."""
         holds, inside = self.beneath(marked) > 0, np.zeros(len(marked), bool)
         for nodes in self.levels:
             inside[nodes] = inside[self.parents[nodes]] | marked[self.parents[nodes]]
@@ -89,7 +91,8 @@ class Forest:
         article, main = self._relation(role == _ROLE["article"]), self._relation(role == _ROLE["main"])
         named = self._relation(hint == dom.ARTICLE_HINT)
         # Class names such as "with-sidebar" also turn up on wrappers, which hold a title and most of the prose.
-        looks_aside = (role == _ROLE["furniture"]) | (hint == dom.FURNITURE_HINT) | (role == _ROLE["header"]) & (article != 2)
+        looks_aside = (role == _ROLE["furniture"]) | (hint == dom.FURNITURE_HINT)
+        looks_aside |= (role == _ROLE["header"]) & (article != 2)
         furniture = self._relation(looks_aside & ((self.beneath(is_title) == 0) | (2 * prose < prose[self.roots])))
         titles_before = np.cumsum(is_title) - np.cumsum(is_title)[self.roots]
         title = self._relation(is_title) + 5 * (titles_before > 0)
@@ -109,13 +112,16 @@ class Forest:
             (role, links),
             (share, share[self.parents]),
         ]
-        return np.column_stack([(number * _VALUES + one) * _VALUES + other for number, (one, other) in enumerate(pairs)])
+        return np.column_stack(
+            [(number * _VALUES + one) * _VALUES + other for number, (one, other) in enumerate(pairs)]
+        )
 
     def states(self, is_content: np.ndarray) -> np.ndarray:
-        """The true state of each node, given which leaves are content. Wrappers lie above the node that holds it all."""
+        """Each node's state, given which leaves are content. Wrappers lie above the node that holds it all."""
         held = self.beneath(is_content)
         states = np.where(held > 0, CONTENT, BOILERPLATE)
-        states[self.parents[(held > 0) & (held == held[self.roots]) & ~is_content & (self.roots != np.arange(len(held)))]] = WRAPPER
+        holds_all = (held > 0) & (held == held[self.roots]) & ~is_content
+        states[self.parents[holds_all & (self.roots != np.arange(len(held)))]] = WRAPPER
         return states
 
 
@@ -168,15 +174,19 @@ class ContentModel:
 
 
 def fit_content_model(labelled: DataFrame, most_pages: int = 1_500, epochs: int = 12) -> ContentModel:
-    """Train by maximum likelihood on up to ``most_pages`` rows of ``html`` and ``content``, the texts of its main blocks.
+    """Train on up to ``most_pages`` rows of ``html`` and ``content``, the texts of its main blocks.
 
     Rows with a null are ignored. Without any page, the model extracts nothing.
     """
     sample = bounded_sample(labelled.select("html", "content").dropna(), most_pages, "html").toArrow().combine_chunks()
     batches = []
     for batch in filter(len, sample.to_batches(_PAGES_PER_BATCH)):
-        forest, wanted = Forest(batch["html"].to_pylist()), [set(blocks) - {""} for blocks in batch["content"].to_pylist()]
-        is_content = np.array([text in wanted[page] for text, page in zip(forest.texts, owners(forest.offsets).tolist())])
+        forest, wanted = Forest(batch["html"].to_pylist()), [
+            set(blocks) - {""} for blocks in batch["content"].to_pylist()
+        ]
+        is_content = np.array(
+            [text in wanted[page] for text, page in zip(forest.texts, owners(forest.offsets).tolist())]
+        )
         batches.append((forest, forest.states(is_content)))
     model = ContentModel(np.zeros((_TEMPLATES * _VALUES**2, len(STATES))), np.zeros((len(STATES), len(STATES))))
     adagrad([model.weights, model.ties], lambda batch: model.gradients(*batch), batches, epochs, rate=0.5)

@@ -63,7 +63,9 @@ def near_duplicate_groups(
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
     outputs = "n_shingles long, digest binary, signature binary"
-    sketches = written(with_computed(texts, lambda batch: _sketch(batch, forest), [F.col("text")], outputs).drop("text"))
+    sketches = written(
+        with_computed(texts, lambda batch: _sketch(batch, forest), [F.col("text")], outputs).drop("text")
+    )
 
     linkable = sketches.where("n_shingles > 0 AND id IS NOT NULL")
     firsts = linkable.groupBy("digest", "signature").agg(F.min("id").alias("first"), F.count("*").alias("rows"))
@@ -108,11 +110,9 @@ def _near_links(signatures: DataFrame, texts: DataFrame, forest: LshForest) -> D
 
 def _walk_trees(signatures: DataFrame, forest: LshForest) -> DataFrame:
     """Sort all trees as one table. Ranges, unlike hashes, also cut a region that holds much of the corpus."""
-    paths = signatures.selectExpr(
-        "id", "concat(signature, signature) AS ring", f"explode(sequence(0, {forest.trees - 1})) AS tree"
-    ).selectExpr(
-        "id", f"concat(unhex(hex(tree % 256)), substring(ring, tree * {forest.least_depth} + 1, {forest.most_depth})) AS path"
-    )
+    trees = signatures.selectExpr("*", f"explode(sequence(0, {forest.trees - 1})) AS tree")
+    stretch = f"substring(concat(signature, signature), tree * {forest.least_depth} + 1, {forest.most_depth})"
+    paths = trees.selectExpr("id", f"concat(unhex(hex(tree % 256)), {stretch}) AS path")
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -144,7 +144,9 @@ def _neighbours(ids: np.ndarray, paths: np.ndarray, forest: LshForest) -> pa.Rec
     rows = np.concatenate(rows)
     prefixes = arrays.binaries(paths[rows, :root].ravel(), np.arange(len(rows) + 1) * root).cast(pa.binary())
     regions = pc.if_else(crowded[rows], prefixes, None)
-    return pa.record_batch({"id": ids[rows], "other": np.concatenate(others), "shared": shared[rows], "region": regions})
+    return pa.record_batch(
+        {"id": ids[rows], "other": np.concatenate(others), "shared": shared[rows], "region": regions}
+    )
 
 
 def _crowds(crowded: DataFrame) -> DataFrame:
@@ -202,7 +204,9 @@ def _sketch(texts: pa.Array, forest: LshForest) -> list:
     shingles = _Shingles(texts, forest.shingle_words)
     hashes, filled = shingles.hashes(), np.diff(shingles.offsets) > 0
     starts = shingles.offsets[:-1][filled]
-    multipliers = np.random.default_rng(forest.seed).integers(2**32, size=forest.trees * forest.least_depth, dtype=np.uint32)
+    multipliers = np.random.default_rng(forest.seed).integers(
+        2**32, size=forest.trees * forest.least_depth, dtype=np.uint32
+    )
     permuted = np.empty_like(hashes)
     minima = [np.minimum.reduceat(np.multiply(hashes, odd, out=permuted), starts) for odd in multipliers | 1]
     signatures = np.zeros((len(texts), len(multipliers)), np.uint8)

@@ -55,7 +55,9 @@ def cut_into_pieces(encoded: DataFrame, capacity: int) -> DataFrame:
 
     def piece_ending_at(end, number):
         start = F.greatest(end - capacity, F.lit(0))
-        ids = F.substring("ids", (start * ID_TYPE.itemsize + 1).cast("int"), ((end - start) * ID_TYPE.itemsize).cast("int"))
+        ids = F.substring(
+            "ids", (start * ID_TYPE.itemsize + 1).cast("int"), ((end - start) * ID_TYPE.itemsize).cast("int")
+        )
         return F.struct(number.alias("piece"), start.alias("start"), (end - start).alias("length"), ids.alias("ids"))
 
     pieces = F.transform(F.sequence(first, size, F.lit(capacity).cast("long")), piece_ending_at)

@@ -70,7 +70,7 @@ PERSONAL_PATTERNS = (
 )
 
 ANCHOR_HINT = rf"[0-9@]|[\[(]\s*at\s*[\])]|(?:\p{{Lu}}\p{{Ll}}+|(?:{'|'.join(TITLES)})\.) \p{{Lu}}\p{{Ll}}"
-"""Every entity holds an anchor: a digit, an at sign, also spelled out in brackets, or the second capitalised word in a row."""
+"""Every entity holds an anchor: a digit, "@" or "[at]", or the second capitalised word in a row."""
 
 _TOKEN = re.compile(rf"((?:{'|'.join(TITLES)})\.|\w+(?:[.%+@'/:-]\w+)*|\S)")
 _CAPITALISED = regex.compile(r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*\.?")
@@ -162,7 +162,10 @@ def _describe(token: str) -> tuple[int, ...]:
 
 
 class _Candidates:
-    """All segments of up to :data:`LONGEST_ENTITY_TOKENS` that hold an anchor. ``places`` has each one's text, start and end."""
+    """All segments of up to :data:`LONGEST_ENTITY_TOKENS` that hold an anchor.
+
+    ``places`` has each one's text, start and end.
+    """
 
     def __init__(self, texts: pa.Array):
         # Empty tokens part the texts, and serve as the context at their ends.
@@ -191,7 +194,9 @@ class _Candidates:
 
         def sequence(values: np.ndarray) -> np.ndarray:
             inside = ranges(first, length)
-            return np.add.reduceat(scramble(values[inside] << 8 | inside - np.repeat(first, length)), offsets_of(length)[:-1])
+            return np.add.reduceat(
+                scramble(values[inside] << 8 | inside - np.repeat(first, length)), offsets_of(length)[:-1]
+            )
 
         parity = np.cumsum(digits) % 2
         luhn = np.where(parity[last], *(total(np.where(parity == own, even_sum, odd_sum)) for own in (1, 0))) % 10 == 0

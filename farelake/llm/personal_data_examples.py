@@ -1,4 +1,4 @@
-"""Labelled passages for a corpus that comes without any: invented personal data, and look-alikes, set into its own words."""
+"""Labelled passages for a corpus without any: invented personal data and look-alikes, set into its own words."""
 
 import random
 import re
@@ -93,7 +93,9 @@ def bootstrap_examples(
     def invent(texts: pa.Array) -> list:
         return [[list(_examples(own, each)) for own in texts.to_pylist()]]
 
-    made = with_computed(chosen, invent, [text_or_empty(text)], f"made array<struct<text: string, spans: {SPANS_TYPE}>>")
+    made = with_computed(
+        chosen, invent, [text_or_empty(text)], f"made array<struct<text: string, spans: {SPANS_TYPE}>>"
+    )
     return written(made.select(F.inline("made")))
 
 

@@ -50,7 +50,7 @@ _HASH_BITS = 40
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """One row of :data:`STATISTICS` per text. They need no word list, so they suit any language that spaces its words."""
+    """One row of :data:`STATISTICS` per text. They need no word list, only spaces between the words."""
     words = Words(texts, NOT_WHITE_SPACE)
     kind_of = np.zeros(256, np.uint8)
     for kind, members in enumerate(BYTE_KINDS.values(), 1):
@@ -133,7 +133,9 @@ class QualityModel:
 
         Only the text counts. Null and empty texts are scored like any other, with all their statistics at 0.
         """
-        scored = with_computed(documents, lambda texts: [self.probabilities(texts)], [text_or_empty(text)], "score double")
+        scored = with_computed(
+            documents, lambda texts: [self.probabilities(texts)], [text_or_empty(text)], "score double"
+        )
         return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -155,7 +157,9 @@ def fit_quality_model(
     through weights that were fitted without it. A repeated label counts each time. Without labels, all scores are 0.5.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label IN (0, 1)")
-    texts = narrow_down(documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text")), marks.select("key"))
+    texts = narrow_down(
+        documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text")), marks.select("key")
+    )
     columns = ", ".join(f"{name} double" for name in STATISTICS)
     measured = with_computed(texts, lambda batch: text_statistics(batch).T, [F.col("text")], columns)
     fold = F.pmod(F.xxhash64("key"), F.lit(FOLDS)).alias("fold")
@@ -190,7 +194,7 @@ def _unpack(batch: pa.RecordBatch, features: FourierFeatures) -> tuple[np.ndarra
 
 
 def _normal_equations(examples: DataFrame, features: FourierFeatures) -> np.ndarray:
-    """Per fold, the matrix ``[X'X | X'y]``. Partitions sum their rows, and one task per equation sums the partitions."""
+    """Per fold, the matrix ``[X'X | X'y]``. Partitions sum their rows, and one task per equation sums those."""
     shape = (features.size, FOLDS, features.size + 1)
     schema = "equation long, terms array<double>"
 
@@ -216,17 +220,22 @@ def _solve(equations: np.ndarray, ridge: float) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1] + ridge * np.eye(len(equations)), equations[:, -1])
 
 
-def _calibrate(examples: DataFrame, features: FourierFeatures, without_fold: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _calibrate(
+    examples: DataFrame, features: FourierFeatures, without_fold: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Fit the rising curve to a fixed number of score bins, which all examples are counted into."""
 
     def score_unseen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             folds, inputs, targets = _unpack(batch, features)
-            yield pa.record_batch({"score": np.clip((inputs * without_fold[folds]).sum(1), -0.5, 1.5), "label": targets})
+            yield pa.record_batch(
+                {"score": np.clip((inputs * without_fold[folds]).sum(1), -0.5, 1.5), "label": targets}
+            )
 
     scores = examples.mapInArrow(score_unseen, "score double, label double")
-    bins = scores.groupBy(F.floor(F.col("score") * CALIBRATION_BINS / 2)).agg(F.sum("score"), F.sum("label"), F.count("*"))
-    _, score_sums, label_sums, counts = np.array(sorted(bins.collect()), float).T
+    bins = scores.groupBy(F.floor(F.col("score") * CALIBRATION_BINS / 2))
+    totals = bins.agg(F.sum("score"), F.sum("label"), F.count("*"))
+    _, score_sums, label_sums, counts = np.array(sorted(totals.collect()), float).T
     return isotonic_curve(score_sums, label_sums, counts)
 
 

@@ -114,7 +114,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document goes in the training sequences, with a checksum in place of its ids."""
     documents = read_table(spark, data_dir, "documents")
-    pieces = document_pieces(documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID, SEQUENCE_TOKENS)
+    pieces = document_pieces(
+        documents, tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), PACKING_END_ID, SEQUENCE_TOKENS
+    )
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 

@@ -46,16 +46,16 @@ KEY_ALPHABETS = (
 # Words that are common in source code and addresses, so that a corpus of prose alone still teaches such identifiers.
 CODE_WORDS = """
     abstract account action adapter address application array attribute authentication background batch block buffer
-    build cache callback channel check class client collection column command component config connection content context
-    controller count create current data database default delete directory display document download element engine entry
-    environment error event exception execute export factory field file filter find folder format function get global
-    group handler header height helper http image implementation import index information input instance interface
-    international item java json key layout length library limit list listener load local manager maximum memory message
-    method minimum model module name network notification number object offset option output package page parameter path
-    policy process product project property provider public query queue read registry remove report repository request
-    resource response result row schema search security service session set settings size source standard start state
-    static storage stream string struct support system table target template test thread timeout transaction type update
-    user utility validate value version view width window with worker write
+    build cache callback channel check class client collection column command component config connection content
+    context controller count create current data database default delete directory display document download element
+    engine entry environment error event exception execute export factory field file filter find folder format function
+    get global group handler header height helper http image implementation import index information input instance
+    interface international item java json key layout length library limit list listener load local manager maximum
+    memory message method minimum model module name network notification number object offset option output package page
+    parameter path policy process product project property provider public query queue read registry remove report
+    repository request resource response result row schema search security service session set settings size source
+    standard start state static storage stream string struct support system table target template test thread timeout
+    transaction type update user utility validate value version view width window with worker write
 """.split()
 
 _SYMBOLS = len(TOKEN_CHARACTERS) + 1
@@ -197,5 +197,7 @@ def _identifier(word: str, chance: random.Random) -> str:
     parts.insert(chance.randint(0, len(parts)), word.lower())
     if chance.random() < 0.3:
         parts.append(chance.choice(["", "v", "x"]) + str(chance.randrange(10 ** chance.choice([1, 2, 4, 8, 16]))))
-    case, joint = chance.choice([(str.title, ""), (str.upper, "_"), (str.title, "_"), *((str.lower, mark) for mark in "_-/")])
+    case, joint = chance.choice(
+        [(str.title, ""), (str.upper, "_"), (str.title, "_"), *((str.lower, mark) for mark in "_-/")]
+    )
     return joint.join(map(case, parts))

@@ -28,7 +28,9 @@ class Lattice:
     def __init__(self, first_tokens: np.ndarray, lengths: np.ndarray, features: np.ndarray):
         self.lengths, self.features = lengths, features
         size = (first_tokens + lengths).max(initial=0) + 1
-        covered = np.cumsum(np.bincount(first_tokens, minlength=size) - np.bincount(first_tokens + lengths, minlength=size))
+        covered = np.cumsum(
+            np.bincount(first_tokens, minlength=size) - np.bincount(first_tokens + lengths, minlength=size)
+        )
         begin, end = np.flatnonzero(np.diff(covered > 0, prepend=False)).reshape(-1, 2).T
         bounds = offsets_of(end - begin + 1)
         self.firsts, self.lasts, self.sequence_of = bounds[:-1], bounds[1:] - 1, owners(bounds)
@@ -74,7 +76,9 @@ class SemiCrf:
         before, entering = _sweep(lattice, by_end, self.transitions, lattice.firsts, 1, log_sum_exp)
         after, leaving = _sweep(lattice, by_start, self.transitions.T, lattice.lasts, -1, log_sum_exp)
         total = entering[lattice.lasts, OUTSIDE][lattice.sequence_of]
-        segments = np.exp(entering[lattice.starts, 1:] + scores + leaving[lattice.ends, 1:] - total[lattice.starts, None])
+        segments = np.exp(
+            entering[lattice.starts, 1:] + scores + leaving[lattice.ends, 1:] - total[lattice.starts, None]
+        )
         return segments, np.exp(before[:, :, None] + self.transitions + after[:, None] - total[:, None, None]).sum(0)
 
     def gradients(self, lattice: Lattice, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

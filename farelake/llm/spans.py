@@ -70,4 +70,6 @@ def redact(texts: pa.Array, spans: Sequence[list[Span]], placeholder: str) -> pa
     """Apply :func:`replace_spans` to a batch. Texts without spans are not touched."""
     affected = pa.array([bool(own) for own in spans], pa.bool_())
     pairs = zip(texts.filter(affected).to_pylist(), filter(None, spans))
-    return pc.replace_with_mask(texts, affected, pa.array([replace_spans(*pair, placeholder) for pair in pairs], texts.type))
+    return pc.replace_with_mask(
+        texts, affected, pa.array([replace_spans(*pair, placeholder) for pair in pairs], texts.type)
+    )

@@ -47,8 +47,8 @@ def deal_into_tiles(members: DataFrame, block_load: int) -> DataFrame:
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The rows of the tile's left block and those of its right block."""
-    block = tile["block"].to_numpy()
-    return np.flatnonzero(block == tile["left_block"][0].as_py()), np.flatnonzero(block == tile["right_block"][0].as_py())
+    block, left, right = (tile[name].to_numpy() for name in ("block", "left_block", "right_block"))
+    return np.flatnonzero(block == left), np.flatnonzero(block == right)
 
 
 def open_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -60,7 +60,7 @@ def open_pairs(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarra
 
 
 def shared_items(rows: np.ndarray, items: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """How many items each ``left`` row has in common with each other ``right`` row, given distinct (row, item) pairs."""
+    """How many items each ``left`` row shares with each other ``right`` row, given distinct (row, item) pairs."""
     involved = np.union1d(left, right)
     wanted = np.isin(rows, involved)
     _, items, holders = np.unique(items[wanted], return_inverse=True, return_counts=True)

@@ -85,14 +85,16 @@ def write_token_store(
 
     texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"), F.xxhash64(text).alias("tie"))
     size = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
-    ordered = texts.repartitionByRange(tasks_for(size, shard_text_bytes), "key", "tie").sortWithinPartitions("key", "tie")
+    shards = tasks_for(size, shard_text_bytes)
+    ordered = texts.repartitionByRange(shards, "key", "tie").sortWithinPartitions("key", "tie")
     key_type = texts.schema["key"].dataType.simpleString()
     placed = written(ordered.mapInArrow(write_shard, f"key {key_type}, n_tokens long, offset long, shard string"))
 
     totals = placed.groupBy("shard").agg(F.sum("n_tokens").alias("n_ids"))
     shard_starts = written(totals.select("shard", total_before("n_ids", [], ["shard"]).alias("before")))
     located = placed.join(broadcast_if_small(shard_starts), "shard").withColumn("start", F.expr("before + `offset`"))
-    located.select(F.col("key").alias(key), "start", "n_tokens", "shard", "offset").write.parquet(f"{folder.path}/documents")
+    index = located.select(F.col("key").alias(key), "start", "n_tokens", "shard", "offset")
+    index.write.parquet(f"{folder.path}/documents")
 
 
 def read_token_store(spark: SparkSession, location: str) -> DataFrame:

@@ -67,11 +67,13 @@ def tokenize(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, ids, offsets in encoder.encode_rows(batches, text, end_id):
-            packed = binaries(ids, offsets).cast(pa.binary())
-            yield rows.append_column("ids", packed).append_column("n_tokens", pa.array(np.diff(offsets))).drop_columns(text)
+            with_ids = rows.append_column("ids", binaries(ids, offsets).cast(pa.binary()))
+            yield with_ids.append_column("n_tokens", pa.array(np.diff(offsets))).drop_columns(text)
 
     texts = documents.drop("ids", "n_tokens").withColumn(text, text_or_empty(text))
-    return texts.mapInArrow(encode, StructType([*texts.drop(text).schema, *StructType.fromDDL("ids binary, n_tokens long")]))
+    return texts.mapInArrow(
+        encode, StructType([*texts.drop(text).schema, *StructType.fromDDL("ids binary, n_tokens long")])
+    )
 
 
 class Encoder:

@@ -43,7 +43,9 @@ def _parts() -> list[Column]:
 
 
 def _words(part: Column, name: str) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0), lambda word: F.concat(F.lit(f"{name}:"), word))
+    return F.transform(
+        F.regexp_extract_all(F.lower(part), F.lit(r"\p{L}+"), 0), lambda word: F.concat(F.lit(f"{name}:"), word)
+    )
 
 
 def apply_listed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -54,8 +56,11 @@ def apply_listed_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """
     rules = rules.dropna(subset=["verdict", "host", "path"]).selectExpr("host AS domain", "path AS prefix", "verdict")
     most_labels = rules.agg(F.max(F.size(F.split("domain", r"\.")))).first()[0] or 1
-    domains = F.array_distinct(F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1))))
-    candidates = urls.select("url", "path", F.explode(domains).alias("domain")).join(broadcast_if_small(rules), "domain")
+    domains = F.array_distinct(
+        F.array(*(F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1)))
+    )
+    by_domain = urls.select("url", "path", F.explode(domains).alias("domain"))
+    candidates = by_domain.join(broadcast_if_small(rules), "domain")
     rule = F.concat("domain", "prefix").alias("rule")
     best = F.max(F.struct(F.length(rule), F.col("verdict") == "block", rule, "verdict")).alias("best")
     fitting = candidates.where(F.startswith("path", "prefix")).groupBy("url").agg(best)
@@ -121,7 +126,9 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     The inverted index lists a rule under its first token only, which is its rarest, so few rules are tried in vain.
     """
-    index = rules.select(F.col("tokens")[0].alias("token"), F.struct("confidence", "support", "tokens").alias("matched"))
+    index = rules.select(
+        F.col("tokens")[0].alias("token"), F.struct("confidence", "support", "tokens").alias("matched")
+    )
     tried = rows.select("*", F.explode("tokens").alias("token")).join(broadcast_if_small(index), "token")
     return tried.where("forall(matched.tokens, needed -> array_contains(tokens, needed))")
 
