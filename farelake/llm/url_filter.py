@@ -16,7 +16,7 @@ from farelake.operators.joins import broadcast_if_small
 from farelake.workspace import written
 
 LISTED_RULE_SCHEMA = "verdict string, host string, path string"
-MINED_RULE_SCHEMA = "tokens array<string>, support long, confidence double"
+MINED_RULE_SCHEMA = "confidence double, support long, tokens array<string>"
 
 # Words in host names that mark gambling, adult, pill, advertising and link-farm sites.
 UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
@@ -88,37 +88,47 @@ def mine_block_rules(
     """The combinations of up to ``longest_rule`` tokens that predict ``blocked``, from all distinct labelled URLs.
 
     A rule needs ``least_support`` of all labelled URLs, and ``least_count`` of them, to match it and be blocked. It is
-    pruned if a part of it is a rule already. FP-growth lists every frequent subset, which doubles with each token, so a
-    URL enters it with the ``tokens_per_url`` tokens that go most with blocking. Null labels are ignored.
+    pruned if a part of it is a rule already. Null labels are ignored.
+
+    FP-growth lists every frequent subset, which doubles with each token. So a URL proposes rules from those
+    ``tokens_per_url`` of its tokens that go most with blocking, but every proposal is then counted on all tokens.
     """
     examples = labelled.where("blocked IS NOT NULL").select(text_or_empty("url").alias("url"), "blocked").distinct()
     examples = written(examples.select("url", "blocked", _parts()[-1]))
     needed = max(least_count, least_support * examples.count())
+    strong = (F.col("support") >= needed) & (F.col("confidence") >= least_confidence)
 
     occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
     tallies = occurrences.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
     promising = broadcast_if_small(written(tallies.where(F.col("blocks") >= needed)))
     ranked = F.sort_array(F.collect_list(F.struct(F.expr("-blocks / urls AS rank"), "token")))["token"]
+    baskets = occurrences.join(promising, "token").groupBy("url", "blocked")
+    frequent = _frequent_rules(baskets.agg(F.slice(ranked, 1, tokens_per_url).alias("tokens")), needed)
+    proposed = written(_rarest_first(frequent.where(strong & (F.size("tokens") <= longest_rule)), promising))
+
+    counted = _matches(examples.drop("url"), proposed).groupBy("matched.tokens")
+    rules = counted.agg(F.expr("avg(int(blocked)) AS confidence"), F.count_if("blocked").alias("support"))
+    rules = written(rules.where(strong).select("confidence", "support", "tokens"))
+    redundant = _matches(rules.select("tokens"), rules).where("size(matched.tokens) < size(tokens)").select("tokens")
+    return written(rules.join(redundant, "tokens", "left_anti").select(*rules.columns))
+
+
+def _frequent_rules(baskets: DataFrame, needed: float) -> DataFrame:
+    """Every set of tokens that is in ``needed`` baskets, with the support and confidence that it has among them."""
     label = F.when(F.col("blocked"), F.lit([_BLOCK_ITEM])).otherwise(F.array())
-    baskets = occurrences.join(promising, "token").groupBy("url", "blocked").agg(ranked.alias("ranked"))
-    baskets = written(baskets.select(F.concat(F.slice("ranked", 1, tokens_per_url), label).alias("items")))
+    baskets = written(baskets.select(F.concat("tokens", label).alias("items")))
     if (count := baskets.count()) < needed:
-        return labelled.sparkSession.createDataFrame([], MINED_RULE_SCHEMA)
-
+        return baskets.sparkSession.createDataFrame([], MINED_RULE_SCHEMA)
     itemsets = FPGrowth(minSupport=(needed - 1e-6) / count).fit(baskets).freqItemsets
-    tokens = F.sort_array(F.array_remove("items", _BLOCK_ITEM))
     support = F.max(F.when(F.array_contains("items", _BLOCK_ITEM), F.col("freq")))
-    short = itemsets.where(F.size(tokens).between(1, longest_rule)).groupBy(tokens.alias("tokens"))
-    rules = short.agg(support.alias("support"), (support / F.max("freq")).alias("confidence"))
-    rules = written(_rarest_first(rules.where(F.col("confidence") >= least_confidence), promising))
-    redundant = _matches(rules.select("tokens"), rules).where("size(matched.tokens) < size(tokens)").select("tokens")
-    return written(rules.join(redundant, "tokens", "left_anti"))
+    by_tokens = itemsets.groupBy(F.sort_array(F.array_remove("items", _BLOCK_ITEM)).alias("tokens"))
+    return by_tokens.agg((support / F.max("freq")).alias("confidence"), support.alias("support"))
 
 
 def _rarest_first(rules: DataFrame, tallies: DataFrame) -> DataFrame:
-    counted = rules.select("*", F.explode("tokens").alias("token")).join(tallies, "token")
-    ordered = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"].alias("ordered")
-    return counted.groupBy(*rules.columns).agg(ordered).selectExpr("ordered AS tokens", "support", "confidence")
+    counted = rules.select(F.col("tokens").alias("rule"), F.explode("tokens").alias("token")).join(tallies, "token")
+    ordered = F.sort_array(F.collect_list(F.struct("urls", "token")))["token"]
+    return counted.groupBy("rule").agg(ordered.alias("tokens")).drop("rule")
 
 
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
@@ -126,9 +136,7 @@ def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
 
     The inverted index lists a rule under its first token only, which is its rarest, so few rules are tried in vain.
     """
-    index = rules.select(
-        F.col("tokens")[0].alias("token"), F.struct("confidence", "support", "tokens").alias("matched")
-    )
+    index = rules.select(F.col("tokens")[0].alias("token"), F.struct("*").alias("matched"))
     tried = rows.select("*", F.explode("tokens").alias("token")).join(broadcast_if_small(index), "token")
     return tried.where("forall(matched.tokens, needed -> array_contains(tokens, needed))")
 
