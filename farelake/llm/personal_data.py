@@ -5,52 +5,23 @@ adds what they cannot: other spellings, account numbers, names and street addres
 by features of the whole span, such as its shape, its digits and their checksum, and picks boundaries and kinds jointly.
 """
 
-import re
-import zlib
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 
-from farelake.llm.arrays import offsets_of, ranges, scramble
 from farelake.llm.descent import adagrad
 from farelake.llm.frames import bounded_sample, text_or_empty, with_computed
-from farelake.llm.semi_crf import Lattice, SemiCrf
-from farelake.llm.spans import SPANS_TYPE, Pattern, Span, add_uncovered, match_patterns, redact, texts_with
+from farelake.llm.segments import FEATURES, are_octets, candidate_segments, digits_of, luhn_sum
+from farelake.llm.semi_crf import SemiCrf
+from farelake.llm.spans import SPANS_TYPE, Pattern, Span, add_uncovered, match_patterns, redact
 
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "name", "address")
-LONGEST_ENTITY_TOKENS = 10
-
-# Forms of address and common given names in English, German, French and Spanish. They are features, not rules.
-TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Sr", "Sra")
-GIVEN_NAMES = """
-    Alice Ana Andrea Andreas Anna Antonio Barbara Camille Carlos Carmen Catherine Charles Claire Daniel David Elena
-    Elizabeth Emily Emma François Hans Isabel James Jane Javier Jean Jennifer John José Juan Julia Jürgen Karen Klaus
-    Laura Linda Louis Lucía Lukas Manuel Maria Marie Mark Martin Mary Michael Michel Monika Nathalie Nicolas Olivia
-    Patricia Paul Peter Pierre Richard Robert Sabine Sarah Sophie Stefan Susan Thomas Ursula William
-""".split()
-
-_DOUBLED = (0, 2, 4, 6, 8, 1, 3, 5, 7, 9)
-
-
-def _digits(text: str) -> list[int]:
-    return [int(digit) for digit in re.findall("[0-9]", text)]
-
-
-def luhn_sum(digits: Sequence[int]) -> int:
-    """The sum that is a multiple of 10 for a valid card number."""
-    return sum(digits[::-2]) + sum(_DOUBLED[digit] for digit in digits[-2::-2])
-
-
-def _is_ip(text: str) -> bool:
-    return all(len(part := number.lstrip("0")) < 3 or (len(part) == 3 and part <= "255") for number in text.split("."))
 
 
 def _is_card(text: str) -> bool:
-    return 14 <= len(digits := _digits(text)) <= 19 and luhn_sum(digits) % 10 == 0
+    return 14 <= len(digits := digits_of(text)) <= 19 and luhn_sum(digits) % 10 == 0
 
 
 # A match that starts inside a run would also start at its beginning, or where the last match ended. Saying so changes
@@ -61,35 +32,33 @@ PERSONAL_PATTERNS = (
         "ip",
         r"(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}",
         hint=r"[0-9]\.[0-9]+\.[0-9]",
-        check=lambda match: _is_ip(match[0]),
+        check=lambda match: are_octets(match[0]),
     ),
     Pattern("card", r"[0-9](?:[\x20-]?[0-9])++", hint="(?:[0-9][ -]?){14}", check=lambda match: _is_card(match[0])),
     Pattern(
-        "phone", r"\+[0-9][\x20().0-9-]+[0-9]", hint=r"\+[0-9]", check=lambda match: 10 <= len(_digits(match[0])) <= 15
+        "phone",
+        r"\+[0-9][\x20().0-9-]+[0-9]",
+        hint=r"\+[0-9]",
+        check=lambda match: 10 <= len(digits_of(match[0])) <= 15,
     ),
 )
 
-ANCHOR_HINT = rf"[0-9@]|[\[(]\s*at\s*[\])]|(?:\p{{Lu}}\p{{Ll}}+|(?:{'|'.join(TITLES)})\.) \p{{Lu}}\p{{Ll}}"
-"""Every entity holds an anchor: a digit, "@" or "[at]", or the second capitalised word in a row."""
-
-_TOKEN = re.compile(rf"((?:{'|'.join(TITLES)})\.|\w+(?:[.%+@'/:-]\w+)*|\S)")
-_CAPITALISED = regex.compile(r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)*\.?")
-_FEATURES = 1 << 17
-_CONTEXT = 2
 _EXAMPLES_PER_BATCH = 250
 _SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
 class PersonalDataTagger:
+    """The patterns together with a trained model."""
+
     model: SemiCrf
 
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """What the model alone finds in each text."""
         spans = [[] for _ in range(len(texts))]
-        candidates = _Candidates(texts)
-        labels = self.model.decode(candidates.lattice)
-        for label, (row, start, end) in zip(labels[labels > 0].tolist(), candidates.places[labels > 0].tolist()):
+        lattice, places = candidate_segments(texts)
+        labels = self.model.decode(lattice)
+        for label, (row, start, end) in zip(labels[labels > 0].tolist(), places[labels > 0].tolist()):
             spans[row].append((KINDS[label - 1], start, end))
         return spans
 
@@ -131,107 +100,9 @@ def fit_personal_data_tagger(examples: DataFrame, most_examples: int = 5_000, ep
             for span in spans
             if span["kind"] in KINDS
         }
-        candidates = _Candidates(batch["text"])
-        labels = np.array([label_at.get(tuple(place), 0) for place in candidates.places.tolist()], np.int64)
-        batches.append((candidates.lattice, labels))
-    model = SemiCrf.untrained(_FEATURES, len(KINDS))
+        lattice, places = candidate_segments(batch["text"])
+        labels = np.array([label_at.get(tuple(place), 0) for place in places.tolist()], np.int64)
+        batches.append((lattice, labels))
+    model = SemiCrf.untrained(FEATURES, len(KINDS))
     adagrad([model.weights, model.transitions], lambda batch: model.gradients(*batch), batches, epochs, rate=0.6)
     return PersonalDataTagger(model)
-
-
-def _describe(token: str) -> tuple[int, ...]:
-    """A token's word, shape, rough shape, digits, two Luhn sums (as the last digits, and before an odd number of them),
-    and whether it is capitalised and whether it is an anchor by itself."""
-    capitalised = bool(_CAPITALISED.fullmatch(token))
-    digits = [] if token.isalpha() else _digits(token)
-    if capitalised:
-        shape = "title" if token.rstrip(".") in TITLES else "given" if token in GIVEN_NAMES else "Aa"
-    elif token.isalpha():
-        shape = token if token in ("at", "dot") else "A" if token.isupper() else "a"
-    elif re.fullmatch(r"[0-9]+(?:\.[0-9]+){3}", token):
-        shape = "ipv4" if _is_ip(token) else "dotted"
-    elif re.fullmatch("[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){7}", token):
-        shape = "ipv6"
-    elif "@" in token[1:]:
-        shape = "mailbox" if re.search(r"\.[^\W\d]{2,24}$", token) else "handle"
-    else:
-        shape = re.sub("[0-9]", "9", re.sub(r"[^\W\d]+", lambda run: "A" if run[0].isupper() else "a", token))
-    names = (re.sub("[0-9]", "9", token.lower()), shape, re.sub("9+", "9", shape) + "0" * token.startswith("0"))
-    sums = (luhn_sum(digits), luhn_sum([*digits, 0])) if digits else (0, 0)
-    return *(zlib.crc32(name.encode()) for name in names), len(digits), *sums, capitalised, bool(digits) or "@" in token
-
-
-class _Candidates:
-    """All segments of up to :data:`LONGEST_ENTITY_TOKENS` that hold an anchor.
-
-    ``places`` has each one's text, start and end.
-    """
-
-    def __init__(self, texts: pa.Array):
-        # Empty tokens part the texts, and serve as the context at their ends.
-        tokens, places = [""] * _CONTEXT, [np.full((_CONTEXT, 3), -1)]
-        for row, text in texts_with(texts, ANCHOR_HINT):
-            parts = _TOKEN.split(text)
-            bounds = np.cumsum(np.fromiter(map(len, parts), np.int64))[:-1].reshape(-1, 2)
-            tokens += parts[1::2] + [""] * _CONTEXT
-            places += [np.insert(bounds, 0, row, axis=1), places[0]]
-        rows, starts, ends = np.concatenate(places).T
-        encoded = pa.array(tokens).dictionary_encode()
-        described = np.array([_describe(token) for token in encoded.dictionary.to_pylist()], np.int64)
-        word, shape, rough, digits, even_sum, odd_sum, capitalised, anchor = described[encoded.indices.to_numpy()].T
-
-        def is_any(*wanted: str) -> np.ndarray:
-            return np.isin(word, [zlib.crc32(one.encode()) for one in wanted])
-
-        anchor = (anchor > 0) | (capitalised & np.roll(capitalised, 1) & (starts == np.roll(ends, 1) + 1) > 0)
-        anchor |= is_any("at") & np.roll(is_any("[", "("), 1) & np.roll(is_any("]", ")"), -1)
-        first, after = _anchored_segments(anchor, rows < 0)
-        last, length = after - 1, after - first
-
-        def total(values: np.ndarray) -> np.ndarray:
-            before = offsets_of(values)
-            return before[after] - before[first]
-
-        def sequence(values: np.ndarray) -> np.ndarray:
-            inside = ranges(first, length)
-            return np.add.reduceat(
-                scramble(values[inside] << 8 | inside - np.repeat(first, length)), offsets_of(length)[:-1]
-            )
-
-        parity = np.cumsum(digits) % 2
-        luhn = np.where(parity[last], *(total(np.where(parity == own, even_sum, odd_sum)) for own in (1, 0))) % 10 == 0
-        shapes, outline, count = sequence(shape), sequence(rough), np.minimum(total(digits), 40)
-        templates = [
-            (length,),
-            (shapes,),
-            (outline,),
-            (outline, count),
-            (count, luhn & (count >= 13), total(digits == 0) > 0),
-            (rough[first], shape[last]),
-            (word[last], length > 1, count > 0),
-            (word[first] == word[last], length),
-            (word[first - 1], rough[first]),
-            (word[first - 2], word[first - 1], rough[first]),
-            (shape[first - 1], rough[first]),
-            (shape[last], shape[after]),
-        ]
-        features = np.column_stack([_feature(number, parts) for number, parts in enumerate(templates)])
-        self.lattice = Lattice(first, length, features)
-        self.places = np.column_stack([rows[first], starts[first], ends[last]])
-
-
-def _anchored_segments(anchor: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first token and the one after the last, of each short segment with an anchor and without a gap."""
-    anchors_before, gaps_before = offsets_of(anchor), offsets_of(gap)
-    firsts = [
-        np.flatnonzero((anchors_before[size:] > anchors_before[:-size]) & (gaps_before[size:] == gaps_before[:-size]))
-        for size in range(1, LONGEST_ENTITY_TOKENS + 1)
-    ]
-    return np.concatenate(firsts), np.concatenate([first + size for size, first in enumerate(firsts, 1)])
-
-
-def _feature(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
-    mixed = scramble(np.array([template]))
-    for part in parts:
-        mixed = scramble(mixed + part.astype(np.uint64))
-    return (mixed % np.uint64(_FEATURES)).astype(np.int32)

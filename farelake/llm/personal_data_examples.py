@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.llm.frames import bounded_sample, text_or_empty, with_computed
-from farelake.llm.personal_data import GIVEN_NAMES, TITLES, luhn_sum
+from farelake.llm.segments import GIVEN_NAMES, TITLES, luhn_sum
 from farelake.llm.spans import SPANS_TYPE, Span
 from farelake.workspace import written
 
