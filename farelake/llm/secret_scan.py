@@ -59,6 +59,8 @@ CODE_WORDS = """
 """.split()
 
 _SYMBOLS = len(TOKEN_CHARACTERS) + 1
+# However rare they are in identifiers, fewer trigrams than this never make a secret.
+_LEAST_TELLING_TRIGRAMS = 4
 _UNSEEN_COUNT = 8.0
 _ORDER_WEIGHTS = (0.05, 0.25, 0.7)
 
@@ -164,7 +166,8 @@ def fit_secret_scanner(samples: DataFrame, threshold: float = 12.0) -> SecretSca
     counts = np.zeros(2 * cells)
     counts[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     ordinary, secret = map(_log_probabilities, counts.reshape(2, cells))
-    return SecretScanner((secret - ordinary).astype(np.float32), threshold)
+    log_ratios = np.minimum(secret - ordinary, threshold / _LEAST_TELLING_TRIGRAMS)
+    return SecretScanner(log_ratios.astype(np.float32), threshold)
 
 
 def bootstrap_samples(
