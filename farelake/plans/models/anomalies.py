@@ -8,7 +8,6 @@ trips have the fewest peers, so a trip with too few is measured against all trip
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farelake.feeds import CABS, CHARGES
 from farelake.functions.clock import with_duration

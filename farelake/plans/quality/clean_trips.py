@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.feeds import CABS
 from farelake.functions.predicates import between_days
 from farelake.operators.combine import union_all
 from farelake.operators.joins import join_lookup

@@ -45,6 +45,7 @@ class Database:
     max_connections: int = 4
     batch_size: int = MAX_BATCH_SIZE
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    # Loads that run side by side take turns, so that they keep within the connection limit and cannot deadlock.
     _loading: threading.Lock = field(default_factory=threading.Lock, init=False, repr=False, compare=False)
 
     def __post_init__(self):
@@ -82,13 +83,13 @@ class Database:
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         writer = rows.write.format("jdbc").options(**self._options())
         writer.options(dbtable=_checked(table), batchsize=self.batch_size, numPartitions=self.max_connections)
-        # Loads that run side by side take turns here, so that together they keep within the connection limit.
         with self._loading:
             writer.save(mode=mode)
 
     def _aggregate(self, spark: SparkSession, table: str, expressions: str) -> Row:
         query = f"SELECT {expressions} FROM {_checked(table)}"
-        [row] = spark.read.format("jdbc").options(**self._options()).load(query=query).collect()
+        with self._loading:
+            [row] = spark.read.format("jdbc").options(**self._options()).load(query=query).collect()
         return row
 
     def count(self, spark: SparkSession, table: str) -> int:

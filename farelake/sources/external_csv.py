@@ -84,13 +84,13 @@ def refresh_external_csv_table(spark: SparkSession, name: str) -> int:
 
 
 def all_records(spark: SparkSession, name: str) -> DataFrame:
-    """The valid and the bad records behind the table. Caching this also serves queries of the table."""
+    """The valid and the bad records behind the table."""
     return spark.table(f"{name}_records")
 
 
-def bad_records(spark: SparkSession, name: str) -> DataFrame:
-    """The lines that the table leaves out: ``uri``, ``line_text``, ``reason`` and the number of ``copies``."""
-    grouped = rejected(all_records(spark, name)).groupBy("uri", "line_text", "reason", "equals_header").count()
+def bad_records(records: DataFrame) -> DataFrame:
+    """What the table leaves out of :func:`all_records`: ``uri``, ``line_text``, ``reason`` and ``copies``."""
+    grouped = rejected(records).groupBy("uri", "line_text", "reason", "equals_header").count()
     return grouped.selectExpr("uri", "line_text", "reason", "count - int(equals_header) AS copies").where("copies > 0")
 
 

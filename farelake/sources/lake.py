@@ -99,15 +99,21 @@ def parsed_once(intake: Intake, table: StoredTable) -> Iterator[ParsedTrips]:
     def outcome(is_valid: str) -> StoredTable:
         return StoredTable(table.spark, f"{scratch.path}/is_valid={is_valid}", table.columns, table.partition_by)
 
-    # One write has one schema, and that must be the lake's. So a bad record packs its details into a text column.
-    packed = F.expr("if(reason IS NULL, file_path, concat_ws('\\n', reason, line_no, line_text, file_path))")
-    unpacked = ("parts[0] AS reason", "bigint(parts[1]) AS line_no", "parts[2] AS line_text", "parts[3] AS file_path")
-    records = intake.records.withColumns({"file_path": packed, "is_valid": F.isnull("reason")})
+    # One write has one schema, and that must be the lake's. So a bad record packs its details into a text column,
+    # and those of all months share a file.
+    details = ("period", "reason", "line_no", "line_text", "file_path")
+    is_valid = F.isnull("reason")
+    records = intake.records.withColumns(
+        {"file_path": F.when(is_valid, F.col("file_path")).otherwise(F.concat_ws("\n", *details))}
+        | {name: F.when(is_valid, F.col(name)) for name in table.partition_by}
+    )
     try:
-        writer = records.select(*table.columns, "is_valid").write.partitionBy("is_valid", *table.partition_by)
-        writer.parquet(scratch.path)
-        bad_records = outcome("false").read().selectExpr(SOURCE_PERIOD, "split(file_path, '\\n', 4) AS parts")
-        yield ParsedTrips(f"{scratch.name}/is_valid=true", outcome("true"), bad_records.selectExpr("period", *unpacked))
+        writer = records.select(*table.columns, is_valid.alias("is_valid")).write
+        writer.partitionBy("is_valid", *table.partition_by).parquet(scratch.path)
+        parts = F.split("file_path", "\n", len(details))
+        bad_records = outcome("false").read().select(*(parts[place].alias(name) for place, name in enumerate(details)))
+        bad_records = bad_records.withColumn("line_no", F.col("line_no").cast("long"))
+        yield ParsedTrips(f"{scratch.name}/is_valid=true", outcome("true"), bad_records)
     finally:
         scratch.discard()
 
