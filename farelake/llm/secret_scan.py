@@ -147,7 +147,7 @@ def _long_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
 def fit_secret_scanner(samples: DataFrame, threshold: float = 12.0) -> SecretScanner:
     """Train both chains on all rows of ``sample`` and ``is_secret``. Rows with a null are ignored.
 
-    Only the counts reach the driver, at most two for each of the 67³ trigrams. Without samples, the chains are equal
+    Only the counts are collected, at most two for each of the 67³ trigrams. Without samples, the chains are equal
     and only the patterns find anything.
     """
     ship_library(samples.sparkSession)

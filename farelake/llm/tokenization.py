@@ -60,7 +60,7 @@ def tokenize(
     """Replace the text by ``ids``, its token ids followed by ``end_id`` (see :data:`ID_TYPE`), and ``n_tokens``.
 
     The tokenizer adds no tokens of its own. With ``special_as_text``, the spelling of a special token in a text is
-    encoded as ordinary text. A null or empty text gives the end id alone. Only the driver needs the file.
+    encoded as ordinary text. A null or empty text gives the end id alone. Executors do not need the file.
     """
     ship_library(documents.sparkSession)
     encoder = Encoder.from_file(tokenizer_file, special_as_text)
