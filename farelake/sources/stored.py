@@ -204,10 +204,10 @@ class StoredTable:
         self.recover()
         return self._folder.exists(_applied(change_id))
 
-    def recover(self) -> None:
-        """Finish a :meth:`rewrite` that was stopped while it replaced files."""
+    def recover(self) -> list[Partition]:
+        """Finish a :meth:`rewrite` that was stopped while it replaced files, and return its partitions."""
         if not self._folder.exists(_PENDING):
-            return
+            return []
         note = json.loads(self._folder.read_text(_PENDING))
         copy = self._safety_copy(note["copy"])
         if not copy.exists():
@@ -215,6 +215,7 @@ class StoredTable:
         self._overwrite_partitions(copy.read(), note["partitions"])
         self._folder.rename(_PENDING, _applied(note["id"]))
         log.warning("finished an interrupted change of %s; %s is no longer needed", self.path, note["copy"])
+        return note["partitions"]
 
     def _safety_copy(self, scratch_name: str) -> "StoredTable":
         return StoredTable(self.spark, f"{self.path}/{scratch_name}/rows", self.columns)

@@ -40,3 +40,7 @@ def test_a_refresh_rewrites_only_its_days_and_survives_a_stop(spark, tmp_path, w
     )
     assert spark.sql(f"SHOW PARTITIONS {table}").count() == 3
     assert untouched_files() == before
+
+    lake.overwrite_partitions(frame(spark, lake.columns, trips("02", None)))
+    refresh_month(YELLOW, date(2021, 2, 1), lake, table, ISSUED)
+    assert rows_of(spark.table(table).where("pickup_date IS NULL"), "file_month") == bag(date(2021, 2, 1))
