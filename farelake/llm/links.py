@@ -30,22 +30,32 @@ def smallest_reachable(size: int, sources: np.ndarray, targets: np.ndarray) -> n
 def link_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """``id`` and ``component_id``, the smallest id that it reaches, for each linked id that reaches a smaller one.
 
-    Each task first collapses its own share of the links, which leaves few passes for the joins that connect the shares.
+    Each task first collapses its own links, about ``links_per_task`` at a time. That leaves few passes for the joins
+    that connect the results.
     """
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ends = [np.stack([batch["source"].to_numpy(), batch["target"].to_numpy()]) for batch in batches]
-        if ends:
-            ids, places = np.unique(np.hstack(ends), return_inverse=True)
-            yield pa.record_batch({"source": ids, "target": ids[smallest_reachable(len(ids), *places.reshape(2, -1))]})
+        share = []
+        for batch in batches:
+            share.append(batch)
+            if sum(map(len, share)) >= links_per_task:
+                yield _stars(pa.concat_batches(share))
+                share = []
+        if share:
+            yield _stars(pa.concat_batches(share))
 
     ship_library(links.sparkSession)
     stored = written(links.toDF("source", "target").where("source != target"))
-    order = F.least("source", "target"), F.greatest("source", "target")
-    shares = stored.repartitionByRange(tasks_for(stored.count(), links_per_task), *order)
+    shares = stored.coalesce(tasks_for(stored.count(), links_per_task))
     return smallest_connected(shares.mapInArrow(collapse, LINK_SCHEMA)).toDF("id", "component_id")
 
 
+def _stars(links: pa.RecordBatch) -> pa.RecordBatch:
+    """The same groups, with each id linked straight to the smallest of its group."""
+    ids, places = np.unique([links["source"].to_numpy(), links["target"].to_numpy()], return_inverse=True)
+    return pa.record_batch({"source": ids, "target": ids[smallest_reachable(len(ids), *places.reshape(2, -1))]})
+
+
 def with_groups(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component_id`` and ``kept`` by ``id``. A null id belongs to no group and is kept."""
     grouped = rows.join(link_groups(links), "id", "left")

@@ -73,7 +73,8 @@ def test_dropping_keeps_the_first_of_each_group_with_null_and_repeated_keys(spar
     assert rows_of(kept, "doc_id") == bag(-2, -2, None, 7, 8, 9)
 
 
-def test_links_are_joined_across_tasks(spark):
+def test_links_are_joined_across_tasks(spark, set_conf):
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 15)
     chance = random.Random(16)
     chain = chance.sample(range(150), 150)
     links = [*zip(chain, chain[1:]), *((chance.randrange(150, 400), chance.randrange(150, 400)) for _ in range(150))]
