@@ -42,6 +42,8 @@ def with_computed(
         for part in bounded_slices(columns[0], slice_bytes):
             results = zip(compute(*(column[part] for column in columns)), fields, strict=True)
             parts.append(pa.StructArray.from_arrays([_typed(*result) for result in results], fields=fields))
+            # Workers are reused, and would otherwise each keep the most memory that they ever needed.
+            pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     # Otherwise the optimiser copies the call into each filter on its result, and every text is processed twice.
