@@ -21,7 +21,7 @@ MINED_RULE_SCHEMA = "confidence double, support long, tokens array<string>"
 # Words in host names that mark gambling, adult, pill, advertising and link-farm sites.
 UNWANTED_HOST_WORDS = ("casino", "poker", "bets", "betting", "adult", "porn", "xxx", "pills", "viagra", "ads", "spam")
 
-_BLOCK_ITEM = "label:block"
+_TOKENS_PER_RUN = 3
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -83,46 +83,57 @@ def mine_block_rules(
     least_count: int = 2,
     least_confidence: float = 0.95,
     longest_rule: int = 3,
-    tokens_per_url: int = 10,
 ) -> DataFrame:
     """The combinations of up to ``longest_rule`` tokens that predict ``blocked``, from all distinct labelled URLs.
 
     A rule needs ``least_support`` of all labelled URLs, and ``least_count`` of them, to match it and be blocked. It is
-    pruned if a part of it is a rule already. Null labels are ignored.
-
-    FP-growth lists every frequent subset, which doubles with each token. So a URL proposes rules from those
-    ``tokens_per_url`` of its tokens that go most with blocking, but every proposal is then counted on all tokens.
+    pruned if a part of it is a rule already. Tokens that occur in just the same URLs would make the same combinations
+    over and over, so the first in the alphabet stands for them there. Null labels are ignored.
     """
     examples = labelled.where("blocked IS NOT NULL").select(text_or_empty("url").alias("url"), "blocked").distinct()
-    examples = written(examples.select("url", "blocked", _parts()[-1]))
+    examples = written(examples.select(F.monotonically_increasing_id().alias("example"), "blocked", _parts()[-1]))
     needed = max(least_count, least_support * examples.count())
+    measures = [F.expr("avg(int(blocked)) AS confidence"), F.count_if("blocked").alias("support")]
     strong = (F.col("support") >= needed) & (F.col("confidence") >= least_confidence)
 
-    occurrences = examples.select("url", "blocked", F.explode("tokens").alias("token"))
-    tallies = occurrences.groupBy("token").agg(F.count("*").alias("urls"), F.count_if("blocked").alias("blocks"))
-    promising = broadcast_if_small(written(tallies.where(F.col("blocks") >= needed)))
-    ranked = F.sort_array(F.collect_list(F.struct(F.expr("-blocks / urls AS rank"), "token")))["token"]
-    baskets = occurrences.join(promising, "token").groupBy("url", "blocked")
-    frequent = _frequent_rules(baskets.agg(F.slice(ranked, 1, tokens_per_url).alias("tokens")), needed)
-    proposed = written(_rarest_first(frequent.where(strong & (F.size("tokens") <= longest_rule)), promising))
-
-    counted = _matches(examples.drop("url"), proposed).groupBy("matched.tokens")
-    rules = counted.agg(F.expr("avg(int(blocked)) AS confidence"), F.count_if("blocked").alias("support"))
+    occurrences = examples.select("example", "blocked", F.explode("tokens").alias("token"))
+    holders = F.bit_xor(F.xxhash64("example")).alias("holders")
+    tallies = occurrences.groupBy("token").agg(*measures, F.count("*").alias("urls"), holders)
+    # A token that is a rule by itself gets baskets of its own, as every longer rule with it would be pruned.
+    tallies = tallies.where(F.col("support") >= needed).withColumn("alone", F.when(strong, F.col("token")))
+    items = broadcast_if_small(written(tallies.groupBy("urls", "holders", "alone").agg(F.min("token").alias("token"))))
+    baskets = occurrences.where("blocked").join(items, "token").groupBy("example", "alone")
+    baskets = baskets.agg(F.sort_array(F.collect_list("token")).alias("tokens"))
+    proposed = written(_rarest_first(_frequent_sets(baskets, needed, longest_rule), items))
+
+    rules = _matches(examples, proposed).groupBy("matched.tokens").agg(*measures)
     rules = written(rules.where(strong).select("confidence", "support", "tokens"))
     redundant = _matches(rules.select("tokens"), rules).where("size(matched.tokens) < size(tokens)").select("tokens")
     return written(rules.join(redundant, "tokens", "left_anti").select(*rules.columns))
 
 
-def _frequent_rules(baskets: DataFrame, needed: float) -> DataFrame:
-    """Every set of tokens that is in ``needed`` baskets, with the support and confidence that it has among them."""
-    label = F.when(F.col("blocked"), F.lit([_BLOCK_ITEM])).otherwise(F.array())
-    baskets = written(baskets.select(F.concat("tokens", label).alias("items")))
-    if (count := baskets.count()) < needed:
-        return baskets.sparkSession.createDataFrame([], MINED_RULE_SCHEMA)
-    itemsets = FPGrowth(minSupport=(needed - 1e-6) / count).fit(baskets).freqItemsets
-    support = F.max(F.when(F.array_contains("items", _BLOCK_ITEM), F.col("freq")))
-    by_tokens = itemsets.groupBy(F.sort_array(F.array_remove("items", _BLOCK_ITEM)).alias("tokens"))
-    return by_tokens.agg((support / F.max("freq")).alias("confidence"), support.alias("support"))
+def _frequent_sets(baskets: DataFrame, needed: float, longest: int) -> DataFrame:
+    """Every set of up to ``longest`` tokens that is in ``needed`` baskets, and perhaps some rarer ones."""
+    parts = written(_small_baskets(baskets, longest))
+    if (count := parts.count()) < needed:
+        return baskets.sparkSession.createDataFrame([], "tokens array<string>")
+    itemsets = FPGrowth(minSupport=(needed - 1e-6) / count).fit(parts).freqItemsets
+    return itemsets.where(F.size("items") <= longest).select(F.col("items").alias("tokens"))
+
+
+def _small_baskets(baskets: DataFrame, longest: int) -> DataFrame:
+    """Cut the tokens into short runs, and make ``items`` of every choice of ``longest`` runs.
+
+    FP-growth lists all frequent subsets, which double with each token of a basket. This bounds the baskets, while any
+    ``longest`` tokens still meet in at least one. A basket that is small enough already comes out as it is.
+    """
+    runs = F.greatest(F.ceil(F.size("tokens") / _TOKENS_PER_RUN), F.lit(longest)).cast("int")
+    run_tokens = F.slice("tokens", F.col("run") * _TOKENS_PER_RUN + 1, _TOKENS_PER_RUN)
+    parts = baskets.select("tokens", F.array().cast("array<string>").alias("items"), F.lit(-1).alias("run"))
+    for still_to_choose in range(longest, 0, -1):
+        parts = parts.withColumn("run", F.explode(F.sequence(F.col("run") + 1, runs - still_to_choose)))
+        parts = parts.withColumn("items", F.concat("items", run_tokens))
+    return parts.select("items")
 
 
 def _rarest_first(rules: DataFrame, tallies: DataFrame) -> DataFrame:

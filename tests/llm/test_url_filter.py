@@ -46,21 +46,26 @@ def _labelled(seed: int, count: int) -> list[tuple[str, bool]]:
     return [(url, "casino" in url or ("free" in url and "download" in url)) for url in urls]
 
 
+def plain_rules(labelled: list[tuple[str, bool]], needed: int) -> dict[frozenset, int]:
+    """The support of each rule, from counting every combination of up to three tokens."""
+    seen, blocked = Counter(), Counter()
+    for url, label in labelled:
+        parts = re.fullmatch("https://(?P<host>[^/]*)(?P<path>.*)", url).groupdict()
+        tokens = {f"{name}:{word}" for name, part in parts.items() for word in re.findall("[a-z]+", part)}
+        subsets = [frozenset(subset) for size in (1, 2, 3) for subset in combinations(tokens, size)]
+        seen.update(subsets)
+        blocked.update(subsets * label)
+    strong = {tokens for tokens, count in blocked.items() if count >= needed and count / seen[tokens] >= 0.95}
+    return {tokens: blocked[tokens] for tokens in strong if not any(other < tokens for other in strong)}
+
+
 def test_mined_rules_are_those_of_counting_every_combination_and_judge_unseen_urls(spark):
     labelled = _labelled(19, 600)
     rules = url_filter.mine_block_rules(
         frame(spark, LABELS, [*labelled, *labelled[:1] * 300, ("x://y", None)]), least_support=0.02
     )
 
-    seen, blocked = Counter(), Counter()
-    for url, label in labelled:
-        host, path = re.fullmatch("https://([^/]*)/([a-z]*)/.*", url).groups()
-        tokens = [*(f"host:{word}" for word in re.split("[-.]", host)), f"path:{path}"]
-        subsets = [frozenset(subset) for size in (1, 2, 3) for subset in combinations(tokens, size)]
-        seen.update(subsets)
-        blocked.update(subsets * label)
-    strong = {tokens for tokens, count in blocked.items() if count >= 12 and count / seen[tokens] >= 0.95}
-    expected = {tokens: blocked[tokens] for tokens in strong if not any(other < tokens for other in strong)}
+    expected = plain_rules(labelled, 12)
     assert {frozenset(rule.tokens): rule.support for rule in rules.collect()} == expected
     assert set(expected) == {frozenset({"host:casino"}), frozenset({"host:free", "path:download"})}
 
@@ -68,6 +73,21 @@ def test_mined_rules_are_those_of_counting_every_combination_and_judge_unseen_ur
     assert by_id(_judge(spark, urls, rules), "verdict") == ["block" if label else "allow" for label in labels]
 
 
+def test_long_urls_lose_no_rule_whose_tokens_tell_nothing_alone(spark):
+    chance, labelled = random.Random(22), []
+    hints = [first + second for first in "bcdn" for second in "aeiou"]
+    for number in range(400):
+        present = [word for word in ("aa", "mm", "zz") if chance.random() < 0.5]
+        blocked = len(present) in (0, 3)
+        words = present + [hint for hint in hints if chance.random() < (0.8 if blocked else 0.6)]
+        labelled.append((f"https://site.example/{'-'.join(words)}/{number}", blocked))
+    rules = url_filter.mine_block_rules(frame(spark, LABELS, labelled), least_support=0.05)
+
+    expected = plain_rules(labelled, 20)
+    assert frozenset({"path:aa", "path:mm", "path:zz"}) in expected
+    assert {frozenset(rule.tokens): rule.support for rule in rules.collect()} == expected
+
+
 def test_many_tokens_on_a_hot_host_do_not_blow_up_the_mining(spark):
     query = "&".join(first + second for first in "abcdef" for second in "ghijklmnop")
     labelled = [(f"https://{'spam' if n % 3 else 'news'}.example/{n}?{query}", bool(n % 3)) for n in range(300)]
