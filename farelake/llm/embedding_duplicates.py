@@ -21,6 +21,7 @@ from farelake.llm.frames import bounded_sample
 from farelake.llm.links import smallest_reachable, with_groups
 from farelake.llm.shipping import ship_library
 from farelake.llm.tiles import TILE_KEYS, deal_into_tiles, open_pairs, shared_items, tile_sides
+from farelake.operators.joins import broadcast_if_small
 from farelake.workspace import written
 
 _DIRECTIONS = 512
@@ -28,6 +29,7 @@ _FITTED_LEVELS = 9
 _LEAST_FITTED_POINTS = 8
 _PROBES = 2_000
 _HUB_SHARE = 0.01
+_CROWDED_BLOCKS = 2
 _ROUTED_AT_ONCE = 2_000
 
 
@@ -50,6 +52,11 @@ class ForestSettings:
     most_sampled: int = 4_096
     seed: int = 0
 
+    @property
+    def hub_cosine(self) -> float:
+        """Half the angle of the threshold. All vectors this close to one hub are linked by the triangle inequality."""
+        return math.cos(math.acos(self.threshold) / 2) + 1e-9
+
 
 def embedding_groups(
     vectors: DataFrame, settings: ForestSettings = ForestSettings(), *, key: str = "vec_id", vector: str = "embedding"
@@ -61,7 +68,6 @@ def embedding_groups(
     links with nothing, and neither do vectors of different lengths. A row with a null key links with nothing, is kept
     and has a null group. Rows that share a key share their group and add up their links.
     """
-    ship_library(vectors.sparkSession)
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"))
     usable = rows.where(
         "id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf')) AND exists(vector, x -> x != 0)"
@@ -70,8 +76,7 @@ def embedding_groups(
     repeated = distinct.where("copies > 1").selectExpr("vector", "id AS first")
     copies = written(usable.join(repeated, "vector").groupBy("id").agg(F.min("first").alias("first")))
 
-    forest = _fit_forest(distinct, settings)
-    indexed = written(distinct.mapInArrow(forest.index, f"{distinct.schema.toDDL()}, clique long, leaves array<long>"))
+    indexed = index_vectors(distinct, settings)
     members = indexed.select("*", F.explode("leaves").alias("bucket"), F.lit(1).alias("load"))
     tiles = deal_into_tiles(members, settings.block_rows).groupBy(*TILE_KEYS)
     in_leaves = tiles.applyInArrow(
@@ -87,13 +92,57 @@ def embedding_groups(
     return with_groups(counted, found.select("id", "target").union(copies)).withColumnRenamed("id", key)
 
 
+def index_vectors(distinct: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Add to distinct, usable rows of ``id`` and ``vector`` their ``leaves`` in all trees and their ``clique``.
+
+    A clique is the vectors around one hub, the centre of a large group. They are all linked, and need no comparing with
+    each other. It is null for the other vectors.
+    """
+    ship_library(distinct.sparkSession)
+    forest = _fit_forest(distinct, settings)
+    indexed = distinct.mapInArrow(forest.index, f"{distinct.schema.toDDL()}, clique long, leaves array<long>")
+    return _with_leaf_hubs(written(indexed), settings)
+
+
+def _with_leaf_hubs(indexed: DataFrame, settings: ForestSettings) -> DataFrame:
+    """Find hubs for the groups that crowd a leaf, but are too small a share of all rows for the forest to know them.
+
+    Each vector turns to its fullest leaf, where its group is most likely to be whole. These hubs have negative numbers.
+    """
+    loose = indexed.where("clique IS NULL").select("vector", F.explode("leaves").alias("leaf"))
+    crowded = written(loose.groupBy("leaf").count().where(F.col("count") > _CROWDED_BLOCKS * settings.block_rows))
+    if crowded.isEmpty():
+        return indexed
+    fullest = F.max(F.struct("count", "leaf")).alias("fullest")
+    homes = loose.join(broadcast_if_small(crowded), "leaf").groupBy("vector").agg(fullest)
+    homes = written(homes.select("vector", "fullest.*"))
+
+    def place_hubs(leaf: pa.Table) -> pa.Table:
+        vectors = leaf["vector"].combine_chunks()
+        sample = _unit_vectors(vectors, len(vectors[0]))
+        centres = pa.array(_hubs(sample, sample @ sample.T >= settings.threshold).tolist(), pa.list_(pa.float64()))
+        return pa.table({"leaf": leaf["leaf"][: len(centres)], "centre": centres})
+
+    sampled = homes.where(F.pmod(F.xxhash64("vector"), "count") < settings.block_rows)
+    hubs = sampled.groupBy("leaf").applyInArrow(place_hubs, "leaf long, centre array<double>")
+    hubs = written(hubs.withColumn("hub", -1 - F.monotonically_increasing_id()))
+    is_near = F.arrow_udf(_cosines, "double")("vector", "centre") >= settings.hub_cosine
+    near = homes.join(broadcast_if_small(hubs), "leaf").where(is_near).groupBy("vector").agg(F.max("hub").alias("hub"))
+    return written(indexed.join(near, "vector", "left").withColumn("clique", F.coalesce("clique", "hub")).drop("hub"))
+
+
+def _cosines(ones: pa.Array, others: pa.Array) -> pa.Array:
+    width = ones.value_lengths().to_numpy().max()
+    return pa.array(np.einsum("ij,ij->i", _unit_vectors(ones, width), _unit_vectors(others, width)))
+
+
 def _certain_links(indexed: DataFrame) -> DataFrame:
-    """The links that need no comparing: between copies, and within a hub, of which there are at most a hundred."""
-    hubs = indexed.where("clique IS NOT NULL").groupBy("clique").agg(
-        F.min("id").alias("first"), F.sum("copies").alias("rows")
-    )
-    joined = indexed.where("clique IS NOT NULL OR copies > 1").join(F.broadcast(hubs), "clique", "left")
-    return joined.selectExpr("id", "coalesce(first, id) AS target", "coalesce(rows, copies) - 1 AS n_links")
+    """The links that need no comparing: between copies, and within a clique."""
+    cliques = indexed.where("clique IS NOT NULL").groupBy("clique")
+    cliques = written(cliques.agg(F.min("id").alias("first"), F.sum("copies").alias("rows")))
+    in_cliques = indexed.join(broadcast_if_small(cliques), "clique").select("id", "first", "rows")
+    others = indexed.where("clique IS NULL AND copies > 1").select("id", "id", "copies")
+    return in_cliques.union(others).selectExpr("id", "first AS target", "rows - 1 AS n_links")
 
 
 def _unit_vectors(vectors: pa.Array, width: int) -> np.ndarray:
@@ -115,8 +164,7 @@ class _Forest:
     """A node's plane has one of the ``directions``, picked by a hash. So deep trees take no room, except for the
     centres that the planes of their top levels pass through. Deeper nodes use the centre of their ancestor.
 
-    ``hubs`` are the centres of very large groups. All vectors within ``hub_cosine``, half the angle of the threshold,
-    of the same hub are linked by the triangle inequality.
+    ``hubs`` are the centres of the groups that are large enough to stand out in the sample.
     """
 
     directions: np.ndarray
@@ -176,7 +224,7 @@ def _fit_forest(distinct: DataFrame, settings: ForestSettings) -> _Forest:
         depth=max(1, math.ceil(math.log2(max(distinct.count(), 1) / settings.leaf_size))),
         margin=settings.spill * math.sqrt(2 - 2 * settings.threshold) + 1e-5,
         hubs=_hubs(sample, close),
-        hub_cosine=math.cos(math.acos(settings.threshold) / 2) + 1e-9,
+        hub_cosine=settings.hub_cosine,
     )
     # A group of near copies counts once. Otherwise it would draw the planes through itself and spill at every level.
     thinned = sample[~np.tril(close, -1).any(1)]

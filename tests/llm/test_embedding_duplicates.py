@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from farelake.llm.embedding_duplicates import ForestSettings, embedding_groups
+from farelake.llm.embedding_duplicates import ForestSettings, embedding_groups, index_vectors
 from tests.comparing import bag, rows_of
 from tests.llm.corpus import by_id, frame, groups_of, with_clutter
 
@@ -34,6 +34,20 @@ def test_links_are_counted_once_across_trees_tiles_hubs_and_copies(spark):
     assert by_id(found, "n_links", "component_id") == plain_groups(vectors)
 
 
+def test_groups_that_the_sample_misses_become_cliques_with_the_right_links(spark):
+    chance = np.random.default_rng(23)
+    loose = chance.normal(size=(600, 32))
+    groups = [_turned(chance, loose[[centre] * 300], 0.9995) for centre in range(3)]
+    vectors = np.vstack([*groups, _turned(chance, loose[[0] * 30], 0.96), loose[3:]])
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    settings = ForestSettings(leaf_size=32, block_rows=100, least_trees=24, most_sampled=5)
+
+    cliques = by_id(index_vectors(rows.toDF("id", "vector"), settings).select("id", "clique"), "clique")
+    assert None not in cliques[:900]
+    assert set(cliques[930:]) == {None}
+    assert by_id(embedding_groups(rows, settings), "n_links", "component_id") == plain_groups(vectors)
+
+
 @pytest.mark.parametrize("shift", [0, 1.5], ids=["all directions", "a narrow cone"])
 def test_deep_trees_find_pairs_at_the_threshold_and_none_below(spark, shift):
     chance = np.random.default_rng(18)
