@@ -59,7 +59,7 @@ class _Layout:
 
     def __init__(self, words: list[str], chance: random.Random):
         self._words, self._chance, self._blocks = words, chance, 0
-        self._semantic, self._named = self._one_in(2), not self._one_in(4)
+        self._semantic, self._named = self._one_in(2), not self._one_in(3)
         self.content = []
 
     def page(self) -> str:
@@ -70,7 +70,10 @@ class _Layout:
         self._chance.shuffle(columns)
         footer = self._part("footer", "footer", self._paragraph(3, 15) + self._some([self._links()], 2))
         above, below = self._some([*top, self._notice()], 1.5), self._some([footer], 1.2)
-        body = above + self._wrapper("".join(columns), "div") + below
+        if not self._semantic and self._one_in(4):
+            body = f"<table><tr><td>{above}<tr><td>{'<td>'.join(columns)}<tr><td>{below}</table>"
+        else:
+            body = above + self._wrapper("".join(columns), "div") + below
         return f"<html><body>{self._wrapper(body, 'div')}</body></html>"
 
     def _one_in(self, odds: float) -> bool:
@@ -107,7 +110,7 @@ class _Layout:
         return " | ".join(links) if self._one_in(3) else f"<ul><li>{'</li><li>'.join(links)}</li></ul>"
 
     def _notice(self) -> str:
-        inner = self._paragraph(3, 30) if self._one_in(3) else self._text(1, 25)
+        inner = self._chance.choice(["{}", "{}", "<p>{}</p>", '<a href="/">{}</a>']).format(self._text(1, 30))
         inner += self._some(["<button>OK</button>", ' <a href="/">More</a>'], 4)
         return self._part("div", self._chance.choice(["ad", "cookie-notice"]), inner)
 
@@ -120,13 +123,18 @@ class _Layout:
 
     def _comments(self) -> str:
         tag, name = self._chance.choice(["div", "div", "article"]), self._chance.choice(["comment", "item", "text"])
-        comments = [self._part(tag, name, self._paragraph(3, 90)) for _ in range(self._count(1, 4))]
+        author = self._chance.choice(["", "<b>{}</b>", '<a href="/">{}</a>', "<h4>{}</h4>"])
+        reply = self._some(['<a href="/">Reply</a>'], 2)
+        texts = (author.format(self._text(1, 2)) + self._paragraph(3, 90) + reply for _ in range(self._count(1, 4)))
+        comments = [self._part(tag, name, text) for text in texts]
         return self._part("section", "comments", self._some([f"<h3>{self._text(1, 2)}</h3>"], 2) + "".join(comments))
 
     def _article(self) -> str:
         heading = "h2" if self._one_in(6) else "h1"
         title = "" if self._one_in(8) else f"<{heading}>{self._text(1, 10, True)}</{heading}>"
-        title = f"<header>{title}</header>" if self._semantic and self._one_in(5) else title
+        if self._one_in(3):
+            lead = "" if self._one_in(3) else f"<p>{self._text(8, 40, True)}</p>"
+            title = self._part(self._chance.choice(["header", "section", "div"]), "intro", title + lead)
         blocks = [self._block() for _ in range(self._count(1, 8))]
         if self._named and self._one_in(2):
             inset = self._chance.choice([self._notice, self._sidebar, self._comments, self._form])()

@@ -12,6 +12,7 @@ from itertools import chain, compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from farelake.llm import dom
 from farelake.llm.arrays import log_sum_exp, offsets_of, owners
@@ -38,7 +39,8 @@ TAG_ROLES = {
 _ROLE = {name: number for number, name in enumerate(TAG_ROLES)}
 _ROLE_OF_TAG = {tag: _ROLE[name] for name, tags in TAG_ROLES.items() for tag in tags}
 _VALUES = 16
-_TEMPLATES = 14
+_TEMPLATES = 17
+_LEAST_BODY_CHARS = 50
 _USUAL_CHILDREN = 8
 _PAGES_PER_BATCH = 50
 
@@ -79,6 +81,10 @@ class Forest:
             inside[nodes] = inside[self.parents[nodes]] | marked[self.parents[nodes]]
         return np.select([~holds[self.roots], inside, marked, holds], [0, 2, 1, 3], 4)
 
+    def _innermost(self, marked: np.ndarray) -> np.ndarray:
+        """The marked nodes that hold no other marked node."""
+        return marked & (self.beneath(marked) == 1)
+
     def _features(self, role: np.ndarray, hint: np.ndarray, link_chars: np.ndarray) -> np.ndarray:
         own_chars = np.fromiter(map(len, self.texts), np.int64)
         chars, linked = self.beneath(own_chars), self.beneath(link_chars)
@@ -96,6 +102,9 @@ class Forest:
         furniture = self._relation(looks_aside & ((self.beneath(is_title) == 0) | (2 * prose < prose[self.roots])))
         titles_before = np.cumsum(is_title) - np.cumsum(is_title)[self.roots]
         title = self._relation(is_title) + 5 * (titles_before > 0)
+        # Where a title first meets some prose is usually the article, whatever the tags and class names are.
+        title_chars = self.beneath(prose * is_title)
+        titled = self._relation(self._innermost((title_chars > 0) & (prose - title_chars >= _LEAST_BODY_CHARS)))
         pairs = [
             (role, hint),
             (role, role[self.parents]),
@@ -105,6 +114,9 @@ class Forest:
             (article, furniture),
             (article, main),
             (article, named),
+            (article, titled),
+            (role, titled),
+            (titled, titled[self.parents]),
             (hint, title),
             (hint, share),
             (is_leaf, size),
@@ -173,21 +185,22 @@ class ContentModel:
         return with_computed(pages, texts, [text_or_empty(html)], "text string")
 
 
-def fit_content_model(labelled: DataFrame, most_pages: int = 1_500, epochs: int = 12) -> ContentModel:
+def fit_content_model(
+    labelled: DataFrame, most_pages: int = 1_500, page_bytes: int = 256 << 10, epochs: int = 12
+) -> ContentModel:
     """Train on up to ``most_pages`` rows of ``html`` and ``content``, the texts of its main blocks.
 
-    Rows with a null are ignored. Without any page, the model extracts nothing.
+    Rows with a null are ignored, and so are pages of more than ``page_bytes``, which bounds the sample's size. The
+    model still extracts from pages of any length. Without any page to train on, it extracts nothing.
     """
-    sample = bounded_sample(labelled.select("html", "content").dropna(), most_pages, "html").toArrow().combine_chunks()
+    usable = labelled.select("html", "content").dropna().where(F.octet_length("html") <= page_bytes)
+    sample = bounded_sample(usable, most_pages, "html").toArrow().combine_chunks()
     batches = []
     for batch in filter(len, sample.to_batches(_PAGES_PER_BATCH)):
-        forest, wanted = Forest(batch["html"].to_pylist()), [
-            set(blocks) - {""} for blocks in batch["content"].to_pylist()
-        ]
-        is_content = np.array(
-            [text in wanted[page] for text, page in zip(forest.texts, owners(forest.offsets).tolist())]
-        )
-        batches.append((forest, forest.states(is_content)))
+        forest = Forest(batch["html"].to_pylist())
+        wanted = [set(blocks) - {""} for blocks in batch["content"].to_pylist()]
+        is_content = [text in wanted[page] for text, page in zip(forest.texts, owners(forest.offsets).tolist())]
+        batches.append((forest, forest.states(np.array(is_content))))
     model = ContentModel(np.zeros((_TEMPLATES * _VALUES**2, len(STATES))), np.zeros((len(STATES), len(STATES))))
     adagrad([model.weights, model.ties], lambda batch: model.gradients(*batch), batches, epochs, rate=0.5)
     return model

@@ -10,6 +10,7 @@ from farelake.llm import dom
 from farelake.llm.html_examples import bootstrap_pages
 from farelake.llm.html_extraction import ContentModel, Forest, fit_content_model
 from tests.llm.corpus import by_id, frame, prose, with_clutter
+from tests.llm.sites import STYLES, site_page
 
 PAGES = "page_id long, html string"
 STORY = "The harbour reopened on Monday after a winter of repairs, and the first ferries left on time."
@@ -60,9 +61,16 @@ def test_message_passing_agrees_with_summing_over_every_labelling():
 def test_held_out_layouts(spark, model):
     held_out = bootstrap_pages(_crawl(spark, 9), layouts=500).toArrow().to_pydict()
     found = model.main_texts(held_out["html"])
-    assert np.mean(
-        [sorted(text.split()) == sorted(" ".join(own).split()) for text, own in zip(found, held_out["content"])]
-    ) > 0.85
+    exact = [sorted(text.split()) == sorted(" ".join(own).split()) for text, own in zip(found, held_out["content"])]
+    assert np.mean(exact) > 0.85
+
+
+@pytest.mark.parametrize("boxed_lead", [False, True], ids=["plain title", "boxed lead"])
+@pytest.mark.parametrize("style", STYLES)
+def test_whole_sites_lose_their_comments_sidebars_and_notices(model, style, boxed_lead):
+    chance = random.Random(24)
+    pages, texts = zip(*(site_page(style, chance, boxed_lead) for _ in range(200)))
+    assert np.mean([found == text for found, text in zip(model.main_texts(pages), texts)]) > 0.9
 
 
 @pytest.mark.parametrize(
