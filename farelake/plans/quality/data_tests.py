@@ -1,15 +1,18 @@
 """Tests of the staging models and of the keys that they rely on."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelake.feeds import CABS, SERVICES
 from farelake.functions.macros import PAYMENT_TYPES, trip_key
 from farelake.operators.combine import union_all
-from farelake.operators.joins import narrow_down
+from farelake.operators.joins import join_null_safe, narrow_down
 from farelake.operators.zones import label_trips
 from farelake.plans.warehouse.staging import read_staged
 from farelake.sources.tables import of_service, read_services, read_zones
+from farelake.workspace import written
 
 # When a single staged row fails each test. A null condition is a pass.
 ROW_TESTS = {
@@ -23,6 +26,7 @@ ROW_TESTS = {
 
 # What ``tripid`` is the hash of. Grouping by these is the same, and far narrower to shuffle.
 TRIP_KEY = ("vendorid", "pickup_datetime")
+ROWS_PER_TASK = 500_000
 
 
 def check_staged_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
@@ -40,19 +44,35 @@ def check_staged_trips(staged: DataFrame, zones: DataFrame) -> DataFrame:
     return results.selectExpr("test_name", "rows_checked", "failures", "failures = 0 AS passed")
 
 
-def shared_trip_keys(trips: DataFrame) -> DataFrame:
-    """The ``tripid`` values of several rows of a service. ``distinct_rows`` of 1 means that those are mere copies."""
+def shared_trip_keys(trips: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The ``tripid`` values of several rows of a service. ``distinct_rows`` of 1 means that those are mere copies.
+
+    Records are compared in tasks of about ``rows_per_task`` rows. Spark would size those tasks by compressed bytes,
+    which leaves millions of keys in the memory of one. A key with more rows than that is shared out among tasks.
+    """
     key = ["service", *TRIP_KEY]
-    trips = narrow_down(trips, trips.groupBy(key).count().where("count > 1").select(key))
-    deliveries = trips.groupBy(*key, "file_month").agg(F.count("*").alias("row_count"))
-    records = trips.drop("file_month").distinct().selectExpr(*key, "1 AS record")
-    counts = {
-        "row_count": F.sum("row_count"),
-        "distinct_rows": F.count("record"),
-        "file_months": F.count("file_month"),
-    }
-    per_key = union_all([deliveries, records]).groupBy(key).agg(*[count.alias(name) for name, count in counts.items()])
-    return per_key.where("row_count > 1").selectExpr("service", f"{trip_key(*TRIP_KEY)} AS tripid", *counts)
+    record = [name for name in trips.columns if name != "file_month"]
+    tasks = max(math.ceil(trips.count() / rows_per_task), trips.sparkSession.sparkContext.defaultParallelism)
+    shared = written(trips.groupBy(key).count().where("count > 1"))
+    # Rows dealt out by the key itself are shuffled again if a part of it is constant, such as the only service.
+    trips = narrow_down(trips, shared.select(key)).withColumn("_key_hash", F.hash(*key))
+    # There are fewer of these keys than tasks.
+    hot = F.broadcast(shared.where(F.col("count") > rows_per_task).select(key))
+    hot_trips = join_null_safe(trips, hot, key, "left_semi")
+    dealt = join_null_safe(trips, hot, key, "left_anti").repartition(tasks, "_key_hash")
+    # Ranking keeps the rows in their task, where a second distinct count would shuffle them again.
+    ranked = dealt.withColumn("_rank", F.dense_rank().over(Window.partitionBy("_key_hash", *key).orderBy(record)))
+
+    def tally(rows: DataFrame, distinct_rows: Column) -> DataFrame:
+        counts = {
+            "row_count": F.count("*"),
+            "distinct_rows": distinct_rows.cast("bigint"),
+            "file_months": F.count_distinct("file_month"),
+        }
+        per_key = rows.groupBy("_key_hash", *key).agg(*[count.alias(name) for name, count in counts.items()])
+        return per_key.where("row_count > 1").selectExpr("service", f"{trip_key(*TRIP_KEY)} AS tripid", *counts)
+
+    return union_all([tally(ranked, F.max("_rank")), tally(hot_trips, F.count_distinct(F.struct(record)))])
 
 
 def unlisted_locations(trips: DataFrame, zones: DataFrame) -> DataFrame:
